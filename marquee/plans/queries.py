@@ -17,7 +17,20 @@ from marquee.operators import extract as X
 from marquee.operators import ratings as R
 from marquee.operators import report as RP
 from marquee.operators import views as V
+from marquee.functions.columns import chart_key
+from marquee.plans import jobs
 from marquee.plans.data import FilmData
+from marquee.session import fresh_dir
+from marquee.sources.files import (DUMP_HEADERS, read_chart_csv, read_dump_tsv,
+                                   write_chart_csv, write_dump_tsv)
+from marquee.sources.serving import chart_cells_to_rows, rows_to_cells
+from marquee.sources.store import materialize
+from marquee.sources.tables import table_path
+from marquee.streaming.reviews import (StreamFolders, message_file_stream, read_receipts,
+                                       read_review_totals, run_until_caught_up,
+                                       start_review_quarantine, start_review_receipts,
+                                       start_review_totals)
+from marquee.streaming.reviews import live_ratings as stream_live_ratings
 
 
 # -- catalog ---------------------------------------------------------------
@@ -247,3 +260,170 @@ def week_chart_lookup(spark: SparkSession, base_dir: str,
     keys = V.chart_keys(d.enriched)
     w = F.lit(week) if week is not None else d.chart.agg(F.min("yr_week")).scalar()
     return RP.week_chart_lookup(keys, w)
+
+
+# -- jobs that write -------------------------------------------------------
+
+def _raw_tables(d: FilmData) -> dict[str, DataFrame]:
+    return {n: d.raw(n) for n in ("chart_pages", *jobs.CATALOG_TABLES)}
+
+
+def weekend_chart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top-ten rows of every weekend page with film ids; unreadable rows are
+    written aside as rejects."""
+    d = FilmData(spark, base_dir)
+    return jobs.extract_weekend_chart(d.raw("chart_pages"), fresh_dir(spark, "weekend-chart"))
+
+
+def lifetime_chart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All-time gross chart rows of the used lifetime pages; unreadable rows
+    are written aside as rejects."""
+    d = FilmData(spark, base_dir)
+    return jobs.extract_lifetime_chart(d.raw("chart_pages"), fresh_dir(spark, "lifetime-chart"))
+
+
+def load_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type and write the four catalog tables; (table, rows)."""
+    d = FilmData(spark, base_dir)
+    return jobs.load_catalog(spark, _raw_tables(d), fresh_dir(spark, "catalog"))
+
+
+def land_charts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extract, stage and write the weekly and lifetime chart tables;
+    (table, rows, rejects)."""
+    d = FilmData(spark, base_dir)
+    return jobs.land_charts(spark, d.raw("chart_pages"), fresh_dir(spark, "charts"))
+
+
+def build_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest, then build and write the three views and the key rejects; (view, rows)."""
+    d = FilmData(spark, base_dir)
+    root = fresh_dir(spark, "batch")
+    jobs.load_catalog(spark, _raw_tables(d), f"{root}/catalog")
+    jobs.land_charts(spark, d.raw("chart_pages"), f"{root}/charts")
+    weekly, lifetime = jobs.read_charts(spark, f"{root}/charts")
+    return jobs.build_views(spark, weekly, lifetime, jobs.read_catalog(spark, f"{root}/catalog"),
+                            f"{root}/views")
+
+
+def publish_serving_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the views and publish them as key-sorted serving tables into an
+    empty serving folder; (table, rows)."""
+    d = FilmData(spark, base_dir)
+    root = fresh_dir(spark, "serving")
+    views = jobs.batch_build(spark, _raw_tables(d), f"{root}/batch")
+    published = jobs.publish_views(spark, views, f"{root}/tables")
+    return jobs._union([df.agg(F.count(F.lit(1)).alias("rows"))
+                        .select(F.lit(name).alias("table"), "rows")
+                        for name, df in published.items()])
+
+
+def enriched_weekly_chart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every weekly chart row with lifetime figures, catalog facts and crew
+    names, written as the combined chart view."""
+    return materialize(FilmData(spark, base_dir).enriched, "box-office-combined")
+
+
+def film_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published film keys with their opening week, written as a view; openings
+    without a key are written aside as rejects."""
+    d = FilmData(spark, base_dir)
+    root = fresh_dir(spark, "film-keys")
+    keyed = materialize(d.keyed_openings, "keyed-openings", f"{root}/keyed_openings")
+    winners = V.key_winners(keyed)
+    V.film_key_rejects(keyed, winners).write.mode("overwrite").parquet(f"{root}/rejects")
+    return materialize(V.film_keys(winners), "film-keys", f"{root}/film_keys")
+
+
+def rating_seed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Additive rating counters of every published film, written as a view."""
+    return materialize(FilmData(spark, base_dir).seed, "ratings")
+
+
+def _chart_rows_for_cells(d: FilmData) -> DataFrame:
+    return d.enriched.withColumn("chart_key", chart_key("yr_week", "rank")).select(
+        "chart_key", *V.ENRICHED_COLUMNS)
+
+
+def export_serving_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chart, film key and rating views as sparse family:column cells."""
+    d = FilmData(spark, base_dir)
+    chart = rows_to_cells(_chart_rows_for_cells(d), "chart", "chart_key", "films",
+                          counters=("num_votes",))
+    keys = rows_to_cells(d.film_keys, "film_keys", "film_key", "titles")
+    seed = rows_to_cells(d.seed, "ratings", "film_key", "ratings",
+                         counters=("total_score", "num_votes"))
+    return chart.unionByName(keys).unionByName(seed)
+
+
+def cells_to_chart_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chart rows rebuilt from the exported chart cells, one per chart key."""
+    d = FilmData(spark, base_dir)
+    rows = _chart_rows_for_cells(d)
+    cells = rows_to_cells(rows, "chart", "chart_key", "films", counters=("num_votes",))
+    schema = rows.drop("chart_key").schema
+    return chart_cells_to_rows(cells, schema).select("chart_key", *V.ENRICHED_COLUMNS)
+
+
+def chart_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weekly chart written as headerless quoted CSV and read back."""
+    chart = FilmData(spark, base_dir).chart
+    path = fresh_dir(spark, "weekly-csv")
+    write_chart_csv(chart, path)
+    return read_chart_csv(spark, path, jobs.WEEKLY_SCHEMA)
+
+
+def catalog_tsv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed titles written as a tab-separated dump and read back typed."""
+    titles = FilmData(spark, base_dir).titles
+    as_text = titles.select(
+        "filmid", "titletype", "primarytitle", "originaltitle",
+        F.when(F.col("adult"), "1").when(~F.col("adult"), "0").alias("adult"),
+        F.col("startyear").cast("string"), "endyear",
+        F.col("runtime_min").cast("string"), "genres")
+    path = fresh_dir(spark, "title-dump")
+    write_dump_tsv(as_text, path, DUMP_HEADERS["title_basics"])
+    raw = read_dump_tsv(spark, path, len(DUMP_HEADERS["title_basics"]))
+    return C.typed_title_basics(raw)
+
+
+def encode_review_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counted reviews encoded as the web form's JSON messages and appended to
+    a topic folder."""
+    reviews = FilmData(spark, base_dir).reviews
+    path = fresh_dir(spark, "review-topic")
+    R.encode_reviews(reviews).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+# -- streams ---------------------------------------------------------------
+
+def _message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    # A glob, so that a table stored as one file or as a folder both stream.
+    return message_file_stream(spark, table_path(base_dir, "review_messages") + "*")
+
+
+def running_review_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running review totals per film key, kept by a checkpointed stream over
+    the review topic; the totals after all messages are processed."""
+    folders = StreamFolders(fresh_dir(spark, "review-stream"))
+    run_until_caught_up([start_review_totals(_message_stream(spark, base_dir), folders)])
+    return read_review_totals(spark, folders)
+
+
+def live_ratings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live rating counters: the published seed plus streamed review totals,
+    with rejected messages quarantined; the counters after all messages."""
+    folders = StreamFolders(fresh_dir(spark, "live-ratings"))
+    stream = _message_stream(spark, base_dir)
+    run_until_caught_up([start_review_totals(stream, folders),
+                         start_review_quarantine(stream, folders)])
+    seed = materialize(FilmData(spark, base_dir).seed, "ratings", f"{folders.root}/seed")
+    return stream_live_ratings(spark, seed, folders)
+
+
+def review_receipts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A receipt line per counted review, written and printed batch by batch."""
+    folders = StreamFolders(fresh_dir(spark, "review-receipts"))
+    run_until_caught_up([start_review_receipts(_message_stream(spark, base_dir), folders)])
+    return read_receipts(spark, folders)
