@@ -52,11 +52,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     reason = (F.when(~is_object, "malformed")
               .when(~has_film, "no_film")
               .when(~good_score, "bad_score"))
-    return messages.select(
+    decoded = messages.select(
         "*",
         F.when(has_film, film).alias("film_key"),
         F.when(good_score, score).alias("review"),
         reason.alias("reason"))
+    # Passing the decoded row through a generator keeps later filters on
+    # reason from being rewritten into copies of the JSON parse; the parse
+    # runs once per message.
+    return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
 
 
 def unique_messages(messages: DataFrame) -> DataFrame:
@@ -65,20 +69,23 @@ def unique_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(list(MESSAGE_ID))
 
 
-def parsed_reviews(messages: DataFrame) -> DataFrame:
-    """Countable reviews: msg_partition, msg_offset, film_key, review, sent_at.
+def decoded_unique_messages(messages: DataFrame) -> DataFrame:
+    """Each message once, decoded.  Copies are dropped first, so every message
+    is decoded once, in parallel over the de-duplicating shuffle's partitions
+    however few files the topic was stored in."""
+    return decode_messages(unique_messages(messages.select(*MESSAGE_ID, "sent_at", "value")))
 
-    Decoding runs before the de-duplicating shuffle, so only the small
-    decoded columns travel.
-    """
-    decoded = decode_messages(messages).where(F.col("reason").isNull())
-    return unique_messages(decoded.select(*MESSAGE_ID, "film_key", "review", "sent_at"))
+
+def parsed_reviews(messages: DataFrame) -> DataFrame:
+    """Countable reviews: msg_partition, msg_offset, film_key, review, sent_at."""
+    return (decoded_unique_messages(messages).where(F.col("reason").isNull())
+            .select(*MESSAGE_ID, "film_key", "review", "sent_at"))
 
 
 def review_rejects(messages: DataFrame) -> DataFrame:
     """Messages that cannot be counted: msg_partition, msg_offset, value, reason."""
-    decoded = decode_messages(messages).where(F.col("reason").isNotNull())
-    return unique_messages(decoded.select(*MESSAGE_ID, "value", "reason"))
+    return (decoded_unique_messages(messages).where(F.col("reason").isNotNull())
+            .select(*MESSAGE_ID, "value", "reason"))
 
 
 def review_totals(reviews: DataFrame) -> DataFrame:

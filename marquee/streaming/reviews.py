@@ -76,7 +76,7 @@ def message_topic_stream(spark: SparkSession, servers: str, topic: str) -> DataF
 
 def decoded_stream(messages: DataFrame) -> DataFrame:
     """Each message once (by id), decoded; stored copies are dropped."""
-    return R.decode_messages(R.unique_messages(messages))
+    return R.decoded_unique_messages(messages)
 
 
 def running_review_totals(messages: DataFrame) -> DataFrame:
