@@ -1,9 +1,9 @@
 """The film data of one folder of input tables, as lazily built DataFrames.
 
 Each property is a plan, built once per ``FilmData`` and shared by the
-queries that use it, so a report that needs the chart three times holds one
-chart subplan and Spark reuses its exchanges.  Nothing is computed until an
-action runs.
+queries that use it.  Nothing is computed until an action runs, except the
+weekly chart, which is landed on first use so that plans reading it several
+times extract the pages once.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from marquee.operators import extract as X
 from marquee.operators import ratings as R
 from marquee.operators import views as V
 from marquee.operators.pages import current_pages
+from marquee.sources.store import materialize
 from marquee.sources.tables import read_table
 
 
@@ -44,7 +45,12 @@ class FilmData:
 
     @cached_property
     def resolved_rows(self) -> DataFrame:
-        return X.resolve_weekend_rows(self.weekend_rows, self.release_ids)
+        """Readable weekend rows with film ids, landed once below the shared
+        folder: the chart feeds several branches of most plans (openings,
+        keys, enrichment), and each would otherwise cut the pages again with
+        its own column pruning."""
+        return materialize(X.resolve_weekend_rows(self.weekend_rows, self.release_ids),
+                           "weekend-chart")
 
     @cached_property
     def chart(self) -> DataFrame:
