@@ -70,6 +70,11 @@ def opening_weeks(chart: DataFrame) -> DataFrame:
     return chart.groupBy("title", "filmid").agg(F.min("yr_week").alias("yr_week"))
 
 
+def sort_openings(openings: DataFrame) -> DataFrame:
+    """Openings ordered by title, then film id (for listing; joins need no order)."""
+    return openings.orderBy("title", "filmid")
+
+
 def keyed_openings(openings: DataFrame, rated: DataFrame) -> DataFrame:
     """Openings with the film key formed from the chart title and the rated
     title's start year (NULL when no key can be formed)."""

@@ -63,6 +63,21 @@ def read_dumps(spark: SparkSession, dump_paths: dict[str, str],
             for name, path in dump_paths.items()}
 
 
+def stage_dumps(spark: SparkSession, dump_paths: dict[str, str], target_dir: str,
+                partitions: int) -> dict[str, DataFrame]:
+    """Stage (gzipped) dump files as Parquet string tables, one folder each.
+
+    A gzip file is read by one task, so the lines are spread over
+    ``partitions`` before anything else touches them; every later read of
+    the staged table is split and column-pruned.
+    """
+    staged = {}
+    for name, df in read_dumps(spark, dump_paths, partitions).items():
+        df.write.mode("overwrite").parquet(f"{target_dir}/{name}")
+        staged[name] = spark.read.parquet(f"{target_dir}/{name}")
+    return staged
+
+
 def read_catalog(spark: SparkSession, target_dir: str) -> dict[str, DataFrame]:
     return {n: spark.read.parquet(f"{target_dir}/{n}") for n in CATALOG_TABLES}
 
@@ -91,10 +106,11 @@ def extract_lifetime_chart(pages: DataFrame, target_dir: str) -> DataFrame:
     return X.lifetime_chart(rows)
 
 
-def land_charts(spark: SparkSession, pages: DataFrame, target_dir: str) -> DataFrame:
+def land_charts(spark: SparkSession, pages: DataFrame, target_dir: str,
+                table_format: str = "parquet") -> DataFrame:
     """Extract both charts from stored pages, stage them as headerless CSV and
-    (re)write typed tables ``weekly_box_office`` and ``lifetime_box_office``;
-    returns (table, rows, rejects)."""
+    (re)write typed tables ``weekly_box_office`` and ``lifetime_box_office``
+    (Parquet, or ORC with ``table_format="orc"``); returns (table, rows, rejects)."""
     charts = {
         "weekly_box_office": (extract_weekend_chart(pages, target_dir), WEEKLY_SCHEMA, "weekend"),
         "lifetime_box_office": (extract_lifetime_chart(pages, target_dir), LIFETIME_SCHEMA,
@@ -104,17 +120,28 @@ def land_charts(spark: SparkSession, pages: DataFrame, target_dir: str) -> DataF
     for table, (chart, schema, source) in charts.items():
         staged = f"{target_dir}/staging/{table}_csv"
         write_chart_csv(chart, staged)
-        read_chart_csv(spark, staged, schema).write.mode("overwrite").parquet(
+        read_chart_csv(spark, staged, schema).write.mode("overwrite").format(table_format).save(
             f"{target_dir}/{table}")
         rejects = spark.read.parquet(f"{target_dir}/rejects/{source}").agg(F.count(F.lit(1)))
-        rows = _count_of(spark, f"{target_dir}/{table}", "table", table)
+        rows = (spark.read.format(table_format).load(f"{target_dir}/{table}")
+                .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "rows"))
         out.append(rows.withColumn("rejects", rejects.scalar()))
     return _union(out)
 
 
-def read_charts(spark: SparkSession, target_dir: str) -> tuple[DataFrame, DataFrame]:
-    return (spark.read.parquet(f"{target_dir}/weekly_box_office"),
-            spark.read.parquet(f"{target_dir}/lifetime_box_office"))
+def read_charts(spark: SparkSession, target_dir: str,
+                table_format: str = "parquet") -> tuple[DataFrame, DataFrame]:
+    return (spark.read.format(table_format).load(f"{target_dir}/weekly_box_office"),
+            spark.read.format(table_format).load(f"{target_dir}/lifetime_box_office"))
+
+
+def register_tables(spark: SparkSession, tables: dict[str, str],
+                    table_format: str = "parquet") -> None:
+    """Declare each written folder as a catalog table (dropping an earlier
+    declaration first), so loads can be repeated and queried by name."""
+    for name, path in tables.items():
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        spark.catalog.createTable(name, path=path, source=table_format)
 
 
 # -- views -----------------------------------------------------------------

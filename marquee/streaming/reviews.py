@@ -74,6 +74,20 @@ def message_topic_stream(spark: SparkSession, servers: str, topic: str) -> DataF
                       F.col("value").cast("string").alias("value"))
 
 
+def publish_reviews(reviews: DataFrame, path: str | None = None,
+                    servers: str | None = None, topic: str | None = None) -> None:
+    """Append reviews (film_key, review) to the review topic as the web form's
+    JSON messages with no key: to a Kafka topic, or to a folder of files."""
+    value = R.encode_reviews(reviews).select("value")
+    if servers and topic:
+        (value.write.format("kafka").option("kafka.bootstrap.servers", servers)
+         .option("topic", topic).save())
+    elif path:
+        value.write.mode("append").parquet(path)
+    else:
+        raise ValueError("name a folder or a Kafka topic")
+
+
 def decoded_stream(messages: DataFrame) -> DataFrame:
     """Each message once (by id), decoded; stored copies are dropped."""
     return R.decoded_unique_messages(messages)

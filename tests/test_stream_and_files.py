@@ -124,3 +124,22 @@ def test_publish_upserts_and_keeps_other_keys(spark):
     assert sorted(tuple(r) for r in current.collect()) == [("a", 1), ("b", 20), ("c", 3)]
     rejects = spark.read.parquet(f"{root}/_rejects/t/v=1").collect()
     assert [(r.k, r.reason) for r in rejects] == [(None, "null_key")]
+
+
+def test_stage_gzipped_dump_and_register(spark):
+    import gzip
+    import os
+
+    from marquee.plans import jobs
+
+    folder = tempfile.mkdtemp(prefix="dumps-", dir="/tmp")
+    path = os.path.join(folder, "title.ratings.tsv.gz")
+    # Catalog lines made up for the test, with a header line and a null marker.
+    with gzip.open(path, "wt", encoding="utf-8") as f:
+        f.write("tconst\taverageRating\tnumVotes\ntt1\t8.2\t100\ntt2\t\\N\t7\n")
+    staged = jobs.stage_dumps(spark, {"title_ratings": path}, folder + "/staged", partitions=2)
+    typed = Q.C.typed_title_ratings(staged["title_ratings"])
+    assert sorted((r.filmid, str(r.avg_rating), r.num_votes) for r in typed.collect()) == [
+        ("tt1", "8.2", 100), ("tt2", "None", 7)]
+    jobs.register_tables(spark, {"staged_title_ratings": folder + "/staged/title_ratings"})
+    assert spark.table("staged_title_ratings").count() == 3
