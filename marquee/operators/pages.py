@@ -17,16 +17,22 @@ def url_path(url):
     return F.regexp_extract(url, URL_PATH, 1)
 
 
-def current_pages(pages: DataFrame) -> DataFrame:
+def current_pages(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per url, the fetch with the latest ``fetched_at``.
 
     Rows equal in url and fetched_at are stored copies of one fetch, so any
-    of them stands for it.  The top-1 filter is planned as a partial window
-    group limit before the shuffle by url, so copies and older fetches are
-    dropped map-side and only one html per url and map task is shuffled.
+    of them stands for it.  Pages are hash-partitioned by url into
+    ``partitions`` (default: the session's shuffle partitions) and the
+    window reuses that partitioning.  The count is fixed rather than left to
+    adaptive coalescing because cutting HTML costs far more CPU per byte
+    than the shuffle measures: coalescing by bytes would put a whole crawl's
+    parsing into a handful of tasks.  Filters on the url (page kind) are
+    pushed below the shuffle, so each job moves only its own pages.
     """
+    n = partitions or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     latest = Window.partitionBy("url").orderBy(F.col("fetched_at").desc())
-    return (pages.withColumn("_fetch_order", F.row_number().over(latest))
+    return (pages.repartition(n, "url")
+            .withColumn("_fetch_order", F.row_number().over(latest))
             .where(F.col("_fetch_order") == 1)
             .drop("_fetch_order"))
 
