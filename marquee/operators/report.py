@@ -15,6 +15,7 @@ from marquee.functions.columns import chart_key, film_key, name_list, week_label
 from marquee.operators.catalog import DIRECTOR_SLOTS, WRITER_SLOTS
 from marquee.operators.joins import left_join_on_key
 from marquee.operators.ratings import rating_display
+from marquee.sources.serving import lookup_key, read_serving, scan_prefix
 from marquee.sources.store import materialize
 
 REPORT_COLUMNS = ("filmname", "week", "rank", "title", "directors", "writers",
@@ -99,3 +100,23 @@ def week_chart_lookup(keys: DataFrame, week: str | Column) -> DataFrame:
     """Chart rows whose chart key starts with the week label."""
     w = week if isinstance(week, Column) else F.lit(week)
     return keys.where(F.col("chart_key").startswith(w))
+
+
+def served_report_for_film(spark, serving_root: str, live: DataFrame, film: str) -> DataFrame:
+    """The opening-weekend report of one film from the published serving
+    tables: a key lookup for the film's week, a prefix scan of that week's
+    chart rows, and the live counters of each row's own film key.  Both
+    lookups are pushed to the scans of the key-sorted tables."""
+    week_rows = lookup_key(spark, serving_root, "film_keys", "film_key", film).select(
+        "film_key", "yr_week")
+    week = week_rows.first()
+    if week is None:
+        return opening_weekend_report(week_rows, week_rows, _empty_chart(spark, serving_root),
+                                      live)
+    chart = scan_prefix(spark, serving_root, "chart", "chart_key", week.yr_week)
+    return opening_weekend_report(week_rows, week_rows, chart.drop("chart_key"), live)
+
+
+def _empty_chart(spark, serving_root: str) -> DataFrame:
+    schema = read_serving(spark, serving_root, "chart").drop("chart_key").schema
+    return spark.createDataFrame([], schema)

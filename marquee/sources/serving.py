@@ -134,3 +134,24 @@ def chart_cells_to_rows(cells: DataFrame, schema: StructType) -> DataFrame:
     (its last seven digits minus 1,000,000), for ranks of 100 and more too."""
     rows = cells_to_rows(cells, "films", schema, "chart_key", counters=("num_votes",))
     return rows.withColumn("rank", chart_key_rank("chart_key"))
+
+
+# -- lookups ---------------------------------------------------------------
+
+def lookup_key(spark: SparkSession, root: str, table: str, key: str, value: str) -> DataFrame:
+    """Rows of the current serving table whose ``key`` equals ``value``.  The
+    equality reaches the Parquet scan, and the key-sorted files let it skip
+    row groups by their min/max statistics."""
+    current = read_serving(spark, root, table)
+    if current is None:
+        raise ValueError(f"serving table {table} has not been published under {root}")
+    return current.where(F.col(key) == F.lit(value))
+
+
+def scan_prefix(spark: SparkSession, root: str, table: str, key: str, prefix: str) -> DataFrame:
+    """Rows of the current serving table whose ``key`` starts with ``prefix``
+    (pushed to the scan as a string prefix filter)."""
+    current = read_serving(spark, root, table)
+    if current is None:
+        raise ValueError(f"serving table {table} has not been published under {root}")
+    return current.where(F.col(key).startswith(prefix))
