@@ -2,6 +2,7 @@
 page_cells checked against a plain Python HTML parser over the stored pages."""
 
 import datetime as dt
+import os
 
 from html.parser import HTMLParser
 
@@ -135,8 +136,12 @@ class CellParser(HTMLParser):
             self.cell["text"] += data
 
 
-def test_page_cells_match_python_parser(spark, sf0001):
-    current = current_pages(read_table(spark, sf0001, "chart_pages"))
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_page_cells_match_python_parser(spark, data_root, scale):
+    base = os.path.join(data_root, scale)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {scale} tables")
+    current = current_pages(read_table(spark, base, "chart_pages"))
     expected = []
     for r in current.select("url", "html").collect():
         parser = CellParser()
@@ -148,3 +153,71 @@ def test_page_cells_match_python_parser(spark, sf0001):
     assert len(got) == len(expected) > 0
     assert as_bag(got) == as_bag(expected)
 
+
+
+class AnchorParser(HTMLParser):
+    """Every <a href> of a page in document order."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.hrefs = []
+
+    def handle_starttag(self, tag, attrs):
+        href = dict(attrs).get("href")
+        if tag == "a" and href is not None:
+            self.hrefs.append(href)
+
+
+def python_weekly_chart(pages):
+    """The weekly chart computed row by row in Python from current pages."""
+    import re
+
+    def path(url):
+        return re.sub(r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*", "", url).split("?")[0].split("#")[0]
+
+    film_of = {}
+    for url, html in pages:
+        m = re.fullmatch(r"/release/([^/]+)/", path(url))
+        if m:
+            parser = AnchorParser()
+            parser.feed(html)
+            ids = [re.search(r"title/([^/?]+)/", h) for h in parser.hrefs]
+            ids = [i.group(1) for i in ids if i]
+            film_of.setdefault(m.group(1), set()).add(ids[0] if ids else None)
+    film_of = {k: min((v for v in vs if v is not None), default=None) for k, vs in film_of.items()}
+
+    def integer(text, lo, hi):
+        return int(text) if re.fullmatch(r"\s*[+-]?[0-9]+\s*", text) and lo <= int(text) <= hi \
+            else None
+
+    rows = []
+    for url, html in pages:
+        m = re.fullmatch(r"/weekend/([0-9]{4}W[0-9]{2})/", path(url))
+        if not m:
+            continue
+        parser = CellParser()
+        parser.feed(html)
+        for row in parser.rows[:10]:
+            cells = [c for c in row if "hidden" not in c["classes"]]
+            if len(cells) != 11:
+                continue
+            t = [c["text"] for c in cells]
+            link = re.search(r"release/([^/?]+)", cells[2]["href"] or "")
+            rows.append((integer(t[0], -2**63, 2**63 - 1), t[1],
+                         film_of.get(link.group(1)) if link else None, t[2], t[3], t[4], t[5],
+                         t[6], t[7], t[8], integer(t[9], -2**15, 2**15 - 1),
+                         t[10].replace("\n", ""), m.group(1)))
+    return rows
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_weekly_chart_matches_python(spark, data_root, scale):
+    base = os.path.join(data_root, scale)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {scale} tables")
+    current = current_pages(read_table(spark, base, "chart_pages"))
+    expected = python_weekly_chart([(r.url, r.html) for r in current.collect()])
+    chart = X.chart_columns(X.resolve_weekend_rows(X.weekend_rows(current),
+                                                   X.release_film_ids(current)))
+    assert len(expected) > 0
+    assert as_bag(chart.collect()) == as_bag(expected)
