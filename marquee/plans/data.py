@@ -87,8 +87,10 @@ class FilmData:
 
     @cached_property
     def details(self) -> DataFrame:
-        """Title details of the whole catalog."""
-        return C.title_details(self.rated, C.crew_names(self.crew, self.names))
+        """Title details of every rated non-adult title; crew rows of other
+        titles are cut before the person join."""
+        crew = self.crew.join(self.rated.select("filmid"), "filmid", "left_semi")
+        return C.title_details(self.rated, C.crew_names(crew, self.names))
 
     @cached_property
     def charted_details(self) -> DataFrame:
