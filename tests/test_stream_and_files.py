@@ -143,3 +143,27 @@ def test_stage_gzipped_dump_and_register(spark):
         ("tt1", "8.2", 100), ("tt2", "None", 7)]
     jobs.register_tables(spark, {"staged_title_ratings": folder + "/staged/title_ratings"})
     assert spark.table("staged_title_ratings").count() == 3
+
+
+def test_replayed_batch_changes_nothing(spark):
+    import os
+
+    topic = tempfile.mkdtemp(prefix="topic-", dir="/tmp")
+    folders = StreamFolders(tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
+    for part in range(3):
+        rows = [review(part * 10 + i, f"Film {i % 2} (2000)", 1 + i) for i in range(10)]
+        spark.createDataFrame(rows, MESSAGES).coalesce(1).write.mode("append").parquet(topic)
+    stream = message_file_stream(spark, topic, max_files_per_trigger=1)
+    run_until_caught_up([start_review_totals(stream, folders, interval=None)])
+    before = as_bag(read_review_totals(spark, folders).collect())
+    # Forget that the last batch committed, as after a crash between its
+    # write and its commit; the restart must run it again.
+    commits = os.path.join(folders.checkpoint("totals"), "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    run_until_caught_up([start_review_totals(message_file_stream(spark, topic, max_files_per_trigger=1), folders,
+                                             interval=None)])
+    assert as_bag(read_review_totals(spark, folders).collect()) == before
+    assert sum(r[2] for r in before) == 30
