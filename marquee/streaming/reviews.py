@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators import ratings as R
+from marquee.sources.serving import publish, read_serving
 
 MESSAGE_SCHEMA = ("msg_partition INT, msg_offset BIGINT, sent_at TIMESTAMP, value STRING")
 RECEIPT_PREFIX = "Updated speed layer for review for "
 DEFAULT_INTERVAL = "2 seconds"
+TOTALS_TABLE = "review_totals"
 
 
 @dataclass
@@ -44,6 +46,10 @@ class StreamFolders:
     def rejects(self) -> str:
         return f"{self.root}/rejects"
 
+    @property
+    def compacted(self) -> str:
+        return f"{self.root}/compacted"
+
     @property
     def receipts(self) -> str:
         return f"{self.root}/receipts"
@@ -160,9 +166,20 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_review_totals(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Current totals per film key: each film's row from its highest batch."""
+    """Current totals per film key: each film's row from its highest batch.
+
+    When the batches have been compacted, the newest snapshot stands for
+    every batch up to the one it covers, and only later batch folders are
+    read (the batch id is a partition column, so older folders are pruned).
+    """
     batches = _read_batches(spark, folders.totals,
                             "film_key STRING, total_score BIGINT, num_votes BIGINT")
+    snapshot = read_serving(spark, folders.compacted, TOTALS_TABLE)
+    if snapshot is not None:
+        upto = snapshot.agg(F.max("upto_batch")).scalar()
+        batches = snapshot.select("film_key", "total_score", "num_votes",
+                                  F.col("upto_batch").alias("batch_id")).unionByName(
+            batches.where(F.col("batch_id") > upto))
     latest = batches.groupBy("film_key").agg(
         F.max_by(F.struct("total_score", "num_votes"), "batch_id").alias("t"))
     return latest.select("film_key", "t.total_score", "t.num_votes")
@@ -178,12 +195,18 @@ def read_rejects(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return spark.read.parquet(folders.rejects)
 
 
-def compact_review_totals(spark: SparkSession, folders: StreamFolders, target: str) -> DataFrame:
-    """Write the current totals (one row per film) to ``target``, so that old
-    batch folders can be retired by the operator of the stream."""
-    current = read_review_totals(spark, folders)
-    current.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+def compact_review_totals(spark: SparkSession, folders: StreamFolders) -> DataFrame | None:
+    """Fold the totals of every batch so far into a new key-sorted snapshot
+    version, so readers stop reading old batch folders; returns the snapshot.
+    Batch folders up to the snapshot's ``upto_batch`` may then be retired."""
+    batches = _read_batches(spark, folders.totals,
+                            "film_key STRING, total_score BIGINT, num_votes BIGINT")
+    upto = batches.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    current = read_review_totals(spark, folders).withColumn(
+        "upto_batch", F.lit(upto).cast("bigint"))
+    return publish(spark, current, folders.compacted, TOTALS_TABLE, "film_key")
 
 
 def live_ratings(spark: SparkSession, seed: DataFrame, folders: StreamFolders) -> DataFrame:

@@ -167,3 +167,29 @@ def test_replayed_batch_changes_nothing(spark):
                                              interval=None)])
     assert as_bag(read_review_totals(spark, folders).collect()) == before
     assert sum(r[2] for r in before) == 30
+
+
+def test_compaction_keeps_totals(spark):
+    from marquee.streaming.reviews import compact_review_totals
+
+    topic = tempfile.mkdtemp(prefix="topic-", dir="/tmp")
+    folders = StreamFolders(tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
+
+    def add(rows):
+        spark.createDataFrame(rows, MESSAGES).coalesce(1).write.mode("append").parquet(topic)
+        run_until_caught_up([start_review_totals(
+            message_file_stream(spark, topic, max_files_per_trigger=1), folders, interval=None)])
+
+    add([review(i, f"Film {i % 3} (2000)", 1 + i % 10) for i in range(12)])
+    add([review(100 + i, "Film 0 (2000)", 5) for i in range(4)])
+    before = as_bag(read_review_totals(spark, folders).collect())
+    compact_review_totals(spark, folders)
+    assert as_bag(read_review_totals(spark, folders).collect()) == before
+    add([review(200, "Film 1 (2000)", 10), review(201, "Film 9 (2000)", 2)])
+    after = {r.film_key: (r.total_score, r.num_votes)
+             for r in read_review_totals(spark, folders).collect()}
+    expected = {k: (t, v) for k, t, v in before}
+    expected["Film 1 (2000)"] = (expected["Film 1 (2000)"][0] + 10,
+                                 expected["Film 1 (2000)"][1] + 1)
+    expected["Film 9 (2000)"] = (2, 1)
+    assert after == expected
