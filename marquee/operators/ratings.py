@@ -123,3 +123,14 @@ def encode_reviews(reviews: DataFrame) -> DataFrame:
     value = F.to_json(F.struct(F.col("film_key").alias("film"),
                                F.col("review").cast("string").alias("review")))
     return reviews.select(*MESSAGE_ID, value.alias("value"))
+
+
+def review_activity_daily(reviews: DataFrame) -> DataFrame:
+    """Per film key and day (UTC date of sent_at): number of reviews, their
+    score total and mean (one decimal, half up), to watch ratings drift after
+    a film opens."""
+    daily = reviews.groupBy("film_key", F.to_date("sent_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum("review").cast("bigint").alias("total_score"))
+    return daily.select("film_key", "day", "reviews", "total_score",
+                        average_rating("total_score", "reviews").alias("avg_rating"))

@@ -170,3 +170,23 @@ def unmatched_chart_films(chart: DataFrame, titles: DataFrame,
               .when(F.col("_rated").isNull(), "unrated"))
     return (joined.select("filmid", "chart_rows", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def money(text):
+    """Whole dollars of a money text like '$42,600,832'; NULL if not one."""
+    digits = F.regexp_replace(text, r"^\s*\$|,", "")
+    return F.when(digits.rlike(r"^[0-9]+$"), digits.try_cast("bigint"))
+
+
+def distributor_weekly_share(chart: DataFrame) -> DataFrame:
+    """Per week and distributor: charted films, their weekend gross and its
+    share of the week's charted gross (4 decimals; NULL without gross)."""
+    rows = chart.select("yr_week", "distributor", money(F.col("gross")).alias("g"))
+    per = rows.groupBy("yr_week", "distributor").agg(
+        F.count(F.lit(1)).alias("films"), F.sum("g").alias("gross"))
+    weeks = rows.groupBy("yr_week").agg(F.sum("g").alias("week_gross"))
+    share = F.round(F.col("gross").cast("decimal(38,6)")
+                    / F.nullif(F.col("week_gross"), F.lit(0)).cast("decimal(38,6)"), 4)
+    return per.join(weeks, "yr_week").select(
+        "yr_week", "distributor", "films", "gross", "week_gross",
+        share.cast("decimal(7,4)").alias("share"))

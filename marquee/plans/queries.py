@@ -427,3 +427,15 @@ def review_receipts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     folders = StreamFolders(fresh_dir(spark, "review-receipts"))
     run_until_caught_up([start_review_receipts(_message_stream(spark, base_dir), folders)])
     return read_receipts(spark, folders)
+
+
+# -- added analyses --------------------------------------------------------
+
+def review_activity_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews, score total and mean per film key and day."""
+    return R.review_activity_daily(FilmData(spark, base_dir).reviews)
+
+
+def distributor_weekly_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distributor's share of every week's charted weekend gross."""
+    return V.distributor_weekly_share(FilmData(spark, base_dir).chart)

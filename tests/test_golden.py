@@ -153,3 +153,16 @@ def test_chart_key_sorts_by_week_then_rank(spark):
                                "yr_week string, rank bigint")
     keys = [r.k for r in df.select(chart_key("yr_week", "rank").alias("k")).collect()]
     assert keys == ["1999W211000003", "1999W211000101", None]
+
+
+def test_distributor_weekly_share(spark):
+    rows = [("1999W21", "A", "$600"), ("1999W21", "A", "$100"), ("1999W21", "B", "$300"),
+            ("1999W22", "B", "n/a"), ("1999W22", None, "$1,000")]
+    chart = spark.createDataFrame(rows, "yr_week string, distributor string, gross string")
+    got = sorted((r.yr_week, r.distributor or "", r.films, r.gross, r.week_gross,
+                  None if r.share is None else str(r.share))
+                 for r in V.distributor_weekly_share(chart).collect())
+    assert got == [("1999W21", "A", 2, 700, 1000, "0.7000"),
+                   ("1999W21", "B", 1, 300, 1000, "0.3000"),
+                   ("1999W22", "", 1, 1000, 1000, "1.0000"),
+                   ("1999W22", "B", 1, None, 1000, None)]
