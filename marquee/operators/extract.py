@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import integer_of
+from marquee.functions.columns import integer_of, week_key
 from marquee.functions.html import (anchor_hrefs, decode_text, decode_texts,
                                     link_segment, row_cells, table_rows)
-from marquee.functions.columns import week_key
 from marquee.operators.joins import left_join_on_key
 from marquee.operators.pages import lifetime_pages, release_pages, weekend_pages
 

@@ -42,7 +42,8 @@ def _count_of(spark: SparkSession, path: str, label_col: str, label: str) -> Dat
             .select(F.lit(label).alias(label_col), "rows"))
 
 
-def _union(dfs: list[DataFrame]) -> DataFrame:
+def union_all(dfs: list[DataFrame]) -> DataFrame:
+    """Rows of all DataFrames, matched by column name."""
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
@@ -53,7 +54,7 @@ def load_catalog(spark: SparkSession, raw: dict[str, DataFrame], target_dir: str
     ``target_dir``; returns (table, rows) of the written tables."""
     for name in CATALOG_TABLES:
         TYPERS[name](raw[name]).write.mode("overwrite").parquet(f"{target_dir}/{name}")
-    return _union([_count_of(spark, f"{target_dir}/{n}", "table", n) for n in CATALOG_TABLES])
+    return union_all([_count_of(spark, f"{target_dir}/{n}", "table", n) for n in CATALOG_TABLES])
 
 
 def read_dumps(spark: SparkSession, dump_paths: dict[str, str],
@@ -126,7 +127,7 @@ def land_charts(spark: SparkSession, pages: DataFrame, target_dir: str,
         rows = (spark.read.format(table_format).load(f"{target_dir}/{table}")
                 .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "rows"))
         out.append(rows.withColumn("rejects", rejects.scalar()))
-    return _union(out)
+    return union_all(out)
 
 
 def read_charts(spark: SparkSession, target_dir: str,
@@ -167,7 +168,7 @@ def build_views(spark: SparkSession, weekly: DataFrame, lifetime: DataFrame,
     V.rating_seed(winners, rated).write.mode("overwrite").parquet(f"{target_dir}/ratings")
     V.film_key_rejects(keyed, winners).write.mode("overwrite").parquet(
         f"{target_dir}/film_key_rejects")
-    return _union([_count_of(spark, f"{target_dir}/{v}", "view", v) for v in VIEW_NAMES])
+    return union_all([_count_of(spark, f"{target_dir}/{v}", "view", v) for v in VIEW_NAMES])
 
 
 def read_views(spark: SparkSession, target_dir: str) -> dict[str, DataFrame]:

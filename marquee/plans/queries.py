@@ -313,7 +313,7 @@ def publish_serving_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     root = fresh_dir(spark, "serving")
     views = jobs.batch_build(spark, _raw_tables(d), f"{root}/batch")
     published = jobs.publish_views(spark, views, f"{root}/tables")
-    return jobs._union([df.agg(F.count(F.lit(1)).alias("rows"))
+    return jobs.union_all([df.agg(F.count(F.lit(1)).alias("rows"))
                         .select(F.lit(name).alias("table"), "rows")
                         for name, df in published.items()])
 
