@@ -121,8 +121,12 @@ def cells_to_rows(cells: DataFrame, family: str, schema: StructType, key_name: s
     """Fold cells back into one row per key with ``schema``'s columns (NULL
     where a cell is absent).  Grouping is by the whole key."""
     names = [f.name for f in schema.fields]
-    wide = (cells.where(F.col("column").startswith(f"{family}:"))
-            .withColumn("field", F.substring(F.col("column"), len(family) + 2, 1 << 20))
+    prefix = f"{family}:"
+    # A cell outside the family means the input is not one table's cells.
+    field = F.when(F.col("column").startswith(prefix),
+                   F.substring(F.col("column"), len(prefix) + 1, 1 << 20)).otherwise(
+        F.raise_error(F.concat(F.lit(f"cell column without '{prefix}': "), F.col("column"))))
+    wide = (cells.withColumn("field", field)
             .groupBy("key").pivot("field", names).agg(F.min("value")))
     return wide.select(F.col("key").alias(key_name), *[
         _decode_cell(F.col(f.name), f.dataType, f.name in counters).alias(f.name)

@@ -193,3 +193,14 @@ def test_compaction_keeps_totals(spark):
                                  expected["Film 1 (2000)"][1] + 1)
     expected["Film 9 (2000)"] = (2, 1)
     assert after == expected
+
+
+def test_cells_of_another_family_are_an_error(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    cells = spark.createDataFrame([("1999W211000001", "titles:yr_week", b"1999W21")],
+                                  "key string, column string, value binary")
+    schema = spark.createDataFrame([], "yr_week string").schema
+    with pytest.raises(PySparkException):
+        chart_cells_to_rows(cells, schema).collect()
