@@ -127,8 +127,14 @@ def start_review_totals(messages: DataFrame, folders: StreamFolders,
 def start_review_quarantine(messages: DataFrame, folders: StreamFolders,
                             interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
     """Append every message that cannot be counted, with its reason, to the
-    rejects folder (a file sink: exactly once through its own log)."""
-    rejects = (decoded_stream(messages).where(F.col("reason").isNotNull())
+    rejects folder (a file sink: exactly once through its own log).
+
+    This query keeps no state: a stored copy of a rejected message is
+    appended again and dropped when the folder is read (``read_rejects``),
+    which is cheap because rejects are a small share of the topic.
+    """
+    rejects = (R.decode_messages(messages.select(*R.MESSAGE_ID, "sent_at", "value"))
+               .where(F.col("reason").isNotNull())
                .select(*R.MESSAGE_ID, "value", "reason"))
     return (rejects.writeStream.format("parquet").outputMode("append")
             .option("path", folders.rejects)
@@ -192,7 +198,8 @@ def read_receipts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 
 def read_rejects(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return spark.read.parquet(folders.rejects)
+    """Quarantined messages, each message id once."""
+    return R.unique_messages(spark.read.parquet(folders.rejects))
 
 
 def compact_review_totals(spark: SparkSession, folders: StreamFolders) -> DataFrame | None:

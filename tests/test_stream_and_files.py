@@ -204,3 +204,16 @@ def test_cells_of_another_family_are_an_error(spark):
     schema = spark.createDataFrame([], "yr_week string").schema
     with pytest.raises(PySparkException):
         chart_cells_to_rows(cells, schema).collect()
+
+
+def test_quarantine_holds_each_reject_once(spark, sf001):
+    from marquee.streaming.reviews import read_rejects, start_review_quarantine
+
+    messages = read_table(spark, sf001, "review_messages")
+    topic = tempfile.mkdtemp(prefix="topic-", dir="/tmp")
+    messages.repartition(3).write.mode("overwrite").parquet(topic)
+    folders = StreamFolders(tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
+    stream = message_file_stream(spark, topic, max_files_per_trigger=1)
+    run_until_caught_up([start_review_quarantine(stream, folders, interval=None)])
+    got = read_rejects(spark, folders).select("msg_partition", "msg_offset", "value", "reason")
+    assert as_bag(got.collect()) == as_bag(R.review_rejects(messages).collect())
