@@ -190,3 +190,21 @@ def distributor_weekly_share(chart: DataFrame) -> DataFrame:
     return per.join(weeks, "yr_week").select(
         "yr_week", "distributor", "films", "gross", "week_gross",
         share.cast("decimal(7,4)").alias("share"))
+
+
+def chart_run_gross(chart: DataFrame, lifetime: DataFrame) -> DataFrame:
+    """Per chart title and film id: weeks charted, weekend gross summed over
+    its chart rows, the highest running total shown on the chart, and the
+    film's all-time gross with the share of it the chart rows account for."""
+    runs = chart.groupBy("title", "filmid").agg(
+        F.countDistinct("yr_week").alias("weeks_charted"),
+        F.sum(money(F.col("gross"))).alias("charted_gross"),
+        F.max(money(F.col("total_gross"))).alias("last_total_gross"))
+    all_time = lifetime_by_film(lifetime).select(
+        "filmid", money(F.col("lifetime_gross")).alias("lifetime_gross"))
+    joined = left_join_on_key(runs, all_time, "filmid", spread_by=["title"])
+    share = F.round(F.col("charted_gross").cast("decimal(38,6)")
+                    / F.nullif(F.col("lifetime_gross"), F.lit(0)).cast("decimal(38,6)"), 4)
+    return joined.select("title", "filmid", "weeks_charted", "charted_gross",
+                         "last_total_gross", "lifetime_gross",
+                         share.cast("decimal(12,4)").alias("share_of_lifetime"))

@@ -439,3 +439,9 @@ def review_activity_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def distributor_weekly_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distributor's share of every week's charted weekend gross."""
     return V.distributor_weekly_share(FilmData(spark, base_dir).chart)
+
+
+def chart_run_gross(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekend gross over each film's charted weeks next to its all-time gross."""
+    d = FilmData(spark, base_dir)
+    return V.chart_run_gross(d.chart, d.lifetime)

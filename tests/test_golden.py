@@ -166,3 +166,19 @@ def test_distributor_weekly_share(spark):
                    ("1999W21", "B", 1, 300, 1000, "0.3000"),
                    ("1999W22", "", 1, 1000, 1000, "1.0000"),
                    ("1999W22", "B", 1, None, 1000, None)]
+
+
+def test_chart_run_gross(spark):
+    chart = spark.createDataFrame(
+        [("A", "tt1", "1999W01", "$100", "$100"), ("A", "tt1", "1999W02", "$50", "$150"),
+         ("A", "tt1", "1999W02", "$50", "$150"), ("B", None, "1999W01", "$7", "$7"),
+         ("C", "tt3", "1999W01", "n/a", "$9")],
+        "title string, filmid string, yr_week string, gross string, total_gross string")
+    lifetime = spark.createDataFrame(
+        [("2", "tt1", "A", "$400", 1999), ("1", "tt1", "A", "$500", 1999)],
+        "rank string, filmid string, title string, lifetimegross string, year bigint")
+    got = sorted((r.title, r.weeks_charted, r.charted_gross, r.last_total_gross,
+                  r.lifetime_gross, None if r.share_of_lifetime is None else str(r.share_of_lifetime))
+                 for r in V.chart_run_gross(chart, lifetime).collect())
+    assert got == [("A", 2, 200, 150, 500, "0.4000"), ("B", 1, 7, 7, None, None),
+                   ("C", 1, None, 9, None, None)]
