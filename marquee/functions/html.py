@@ -21,18 +21,29 @@ from pyspark.sql import types as T
 
 from marquee.functions.columns import col
 
+# The inside of a start tag: attribute text, where quoted values may hold
+# '>'.  Possessive runs keep the match linear and shallow on long tags.
+_TAG_BODY = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 # A <tr> element's inner markup; a row also ends where the next row or the
 # table section begins, for markup that leaves </tr> out.
-ROW_PATTERN = (r"(?is)<tr\b[^>]*>(.*?)"
+ROW_PATTERN = (rf"(?is)<tr\b{_TAG_BODY}>(.*?)"
                r"(?:</tr\s*>|(?=<tr\b)|(?=</?t(?:able|body|head|foot)\b)|$)")
 # A whole <td> element within a row, also when </td> is left out.
-CELL_PATTERN = r"(?is)<td\b[^>]*>.*?(?:</td\s*>|(?=<t[dh]\b)|$)"
-CELL_OPEN_TAG = r"(?is)^<td\b([^>]*)>"
-CELL_WRAPPER = r"(?is)^<td\b[^>]*>|</td\s*>$"
+CELL_PATTERN = rf"(?is)<td\b{_TAG_BODY}>.*?(?:</td\s*>|(?=<t[dh]\b)|$)"
+CELL_OPEN_TAG = rf"(?is)^<td\b({_TAG_BODY})>"
+CELL_WRAPPER = rf"(?is)^<td\b{_TAG_BODY}>|</td\s*>$"
 HAS_CELL = r"(?i)<td\b"
-ANY_TAG = r"(?s)<[^>]*>"
-ANCHOR_OPEN_TAG = r"(?is)<a\b[^>]*>"
+# Markup starts with a letter, '/', '!' or '?' after '<'; '5 < 6' is text.
+ANY_TAG = rf"(?s)<[A-Za-z/!?]{_TAG_BODY}>"
+ANCHOR_OPEN_TAG = rf"(?is)<a\b{_TAG_BODY}>"
 HAS_ANCHOR = r"(?i)<a\b"
+# Comments, and script or style bodies, hold no table cells.
+NOT_CONTENT = r"(?is)<!--.*?-->|<(script|style)\b[^>]*>.*?</\1\s*>"
+
+
+def content(html_col: str | Column) -> Column:
+    """The page without comments and script or style bodies."""
+    return F.regexp_replace(col(html_col), NOT_CONTENT, "")
 
 
 def attribute(tag_attrs: str | Column, name: str) -> Column:
@@ -49,7 +60,7 @@ def attribute(tag_attrs: str | Column, name: str) -> Column:
 
 def table_rows(html_col: str | Column) -> Column:
     """The inner markup of every <tr> that holds a <td>, in page order."""
-    rows = F.regexp_extract_all(col(html_col), F.lit(ROW_PATTERN), F.lit(1))
+    rows = F.regexp_extract_all(content(html_col), F.lit(ROW_PATTERN), F.lit(1))
     return F.filter(rows, lambda r: r.rlike(HAS_CELL))
 
 
@@ -78,7 +89,7 @@ def row_cells(row_markup: str | Column) -> Column:
 
 def anchor_hrefs(html_col: str | Column) -> Column:
     """The href of every <a> start tag that has one, in document order."""
-    tags = F.regexp_extract_all(col(html_col), F.lit(ANCHOR_OPEN_TAG), F.lit(0))
+    tags = F.regexp_extract_all(content(html_col), F.lit(ANCHOR_OPEN_TAG), F.lit(0))
     hrefs = F.transform(tags, lambda t: attribute(t, "href"))
     return F.filter(hrefs, lambda h: h.isNotNull())
 

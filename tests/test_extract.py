@@ -221,3 +221,14 @@ def test_weekly_chart_matches_python(spark, data_root, scale):
                                                    X.release_film_ids(current)))
     assert len(expected) > 0
     assert as_bag(chart.collect()) == as_bag(expected)
+
+
+def test_markup_edge_cases(spark):
+    html = ('<table><!-- <tr><td>commented</td></tr> -->'
+            '<tr><td class="x" title="a > b">5 &lt; 6 < 7</td>'
+            '<td><a title="go > there" href="/release/rl9/">T</a></td></tr></table>')
+    df = spark.createDataFrame([(f"{SITE}/other/", T0, 200, html)],
+                               "url string, fetched_at timestamp, status int, html string")
+    cells = [(r.row_pos, r.cell_pos, r.text, r.href, r.classes)
+             for r in X.page_cells(current_pages(df)).orderBy("cell_pos").collect()]
+    assert cells == [(1, 1, "5 < 6 < 7", None, ["x"]), (1, 2, "T", "/release/rl9/", [])]
