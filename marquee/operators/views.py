@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import chart_key, film_key, total_score
+from marquee.functions.columns import chart_key, film_key, integer_of, total_score
 from marquee.operators.catalog import CREW_NAME_COLUMNS
 from marquee.operators.extract import WEEKLY_COLUMNS
 from marquee.operators.joins import left_join_on_key
@@ -208,3 +208,17 @@ def chart_run_gross(chart: DataFrame, lifetime: DataFrame) -> DataFrame:
     return joined.select("title", "filmid", "weeks_charted", "charted_gross",
                          "last_total_gross", "lifetime_gross",
                          share.cast("decimal(12,4)").alias("share_of_lifetime"))
+
+
+def weekly_holdovers(chart: DataFrame) -> DataFrame:
+    """Per week: chart rows, new entries and holdovers (rows whose last-week
+    rank is a number, so the film charted the week before), and the weekend
+    gross of each group, to follow how fast the chart turns over."""
+    held = integer_of(F.col("last_week")).isNotNull()
+    g = money(F.col("gross"))
+    return chart.groupBy("yr_week").agg(
+        F.count(F.lit(1)).alias("films"),
+        F.count(F.when(~held, 1)).alias("new_entries"),
+        F.count(F.when(held, 1)).alias("holdovers"),
+        F.sum(F.when(~held, g)).alias("new_gross"),
+        F.sum(F.when(held, g)).alias("holdover_gross"))

@@ -445,3 +445,8 @@ def chart_run_gross(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekend gross over each film's charted weeks next to its all-time gross."""
     d = FilmData(spark, base_dir)
     return V.chart_run_gross(d.chart, d.lifetime)
+
+
+def weekly_holdovers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New entries and holdovers of every weekly chart, with their gross."""
+    return V.weekly_holdovers(FilmData(spark, base_dir).chart)

@@ -182,3 +182,12 @@ def test_chart_run_gross(spark):
                  for r in V.chart_run_gross(chart, lifetime).collect())
     assert got == [("A", 2, 200, 150, 500, "0.4000"), ("B", 1, 7, 7, None, None),
                    ("C", 1, None, 9, None, None)]
+
+
+def test_weekly_holdovers(spark):
+    chart = spark.createDataFrame(
+        [("1999W21", "-", "$100"), ("1999W21", "3", "$50"), ("1999W21", " 1 ", "n/a"),
+         ("1999W22", "-", "$7")],
+        "yr_week string, last_week string, gross string")
+    got = sorted(tuple(r) for r in V.weekly_holdovers(chart).collect())
+    assert got == [("1999W21", 3, 1, 2, 100, 50), ("1999W22", 1, 1, 0, 7, None)]
