@@ -222,3 +222,18 @@ def weekly_holdovers(chart: DataFrame) -> DataFrame:
         F.count(F.when(held, 1)).alias("holdovers"),
         F.sum(F.when(~held, g)).alias("new_gross"),
         F.sum(F.when(held, g)).alias("holdover_gross"))
+
+
+def film_weekly_trajectory(chart: DataFrame) -> DataFrame:
+    """Each chart row of a (title, filmid) run with the previous charted week's
+    rank and gross and the gross change.  A window per run: a run has at most
+    one row per charted week (a few more if rows are stored twice), so its
+    group is bounded by the number of weeks, not by the data."""
+    run = Window.partitionBy("title", "filmid").orderBy("yr_week", "rank")
+    g = money(F.col("gross"))
+    rows = chart.select("title", "filmid", "yr_week", "rank", g.alias("gross"))
+    return rows.select(
+        "title", "filmid", "yr_week", "rank", "gross",
+        F.lag("yr_week").over(run).alias("previous_week"),
+        F.lag("rank").over(run).alias("previous_rank"),
+        (F.col("gross") - F.lag("gross").over(run)).alias("gross_change"))

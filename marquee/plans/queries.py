@@ -450,3 +450,8 @@ def chart_run_gross(spark: SparkSession, base_dir: str) -> DataFrame:
 def weekly_holdovers(spark: SparkSession, base_dir: str) -> DataFrame:
     """New entries and holdovers of every weekly chart, with their gross."""
     return V.weekly_holdovers(FilmData(spark, base_dir).chart)
+
+
+def film_weekly_trajectory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each film's weekly rank and gross next to its previous charted week."""
+    return V.film_weekly_trajectory(FilmData(spark, base_dir).chart)

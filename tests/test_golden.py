@@ -191,3 +191,15 @@ def test_weekly_holdovers(spark):
         "yr_week string, last_week string, gross string")
     got = sorted(tuple(r) for r in V.weekly_holdovers(chart).collect())
     assert got == [("1999W21", 3, 1, 2, 100, 50), ("1999W22", 1, 1, 0, 7, None)]
+
+
+def test_film_weekly_trajectory(spark):
+    chart = spark.createDataFrame(
+        [("A", "tt1", "1999W21", 3, "$100"), ("A", "tt1", "1999W22", 1, "$150"),
+         ("A", "tt1", "1999W24", 5, "n/a"), ("B", None, "1999W21", 2, "$7")],
+        "title string, filmid string, yr_week string, rank bigint, gross string")
+    got = sorted(tuple(r) for r in V.film_weekly_trajectory(chart).collect())
+    assert got == [("A", "tt1", "1999W21", 3, 100, None, None, None),
+                   ("A", "tt1", "1999W22", 1, 150, "1999W21", 3, 50),
+                   ("A", "tt1", "1999W24", 5, None, "1999W22", 1, None),
+                   ("B", None, "1999W21", 2, 7, None, None, None)]
