@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, packing
+from marquee.llm import bpe, langid, packing, quality, secrets, toxicity
 from marquee.sources.tables import read_table
 
 
@@ -34,3 +34,50 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bpe.decode_ids(encoded, ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def remainder(of: int) -> Column:
+    """crc32 of the document id as text, modulo ``of``: how documents are dealt to folds."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % of, F.lit(-1))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document; remainder 2 of 4 is kept out of learning."""
+    docs = read_table(spark, sf_dir, "documents")
+    prototypes = langid.fit(docs.filter(remainder(4) != 2))
+    return langid.identify(docs, prototypes).select(
+        "doc_id", (remainder(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of every document; remainder 0 of 5 is kept out of learning."""
+    docs = read_table(spark, sf_dir, "documents")
+    labels = read_table(spark, sf_dir, "labels").filter(remainder(5) != 0)
+    scored = toxicity.score(docs, toxicity.fit(docs, labels))
+    return scored.select("doc_id", (remainder(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                         "direct", "misspelled", "quoted")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality of every document; remainder 0 of 5 is kept out of learning."""
+    docs = read_table(spark, sf_dir, "documents")
+    labels = read_table(spark, sf_dir, "labels").filter(remainder(5) != 0)
+    scored = quality.score(docs, quality.fit(docs.filter(remainder(5) != 0), labels))
+    return scored.select("doc_id", (remainder(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                         "content_score", "page_score")
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The secrets of every document: counts of the base kinds, a digest and all spans."""
+    found = secrets.find_secrets(read_table(spark, sf_dir, "documents"))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    base = [r.kind for r in secrets.BASE_RULES]
+    return found.select(
+        "doc_id", *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in base),
+        F.sha2(secrets.spans_text(of(*base)), 256).alias("base_sha256"),
+        secrets.spans_text(F.col("spans")).alias("spans"))

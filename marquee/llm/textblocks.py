@@ -25,6 +25,7 @@ LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 0
 # The code points with the Unicode property White_Space.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(
     map(chr, range(0x2000, 0x200B)))
+ONE = np.uint64(1)
 HASH_BASE = 0x9E3779B97F4A7C15
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
 ASCII_LOWER[65:91] += 32
@@ -83,9 +84,11 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """Polynomial hashes of all prefixes; ``range_hashes`` takes substrings from them."""
+    """Polynomial hashes of all prefixes of bytes, or of wider numbers such as code
+    points; ``range_hashes`` takes substrings from them."""
+    values = _byte_values()[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64) + ONE)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values()[data] * _powers(len(data))[0], out=total[1:])
+    np.cumsum(values * _powers(len(data) + 1)[0][:-1], out=total[1:])
     return total
 
 
@@ -115,12 +118,36 @@ def character_classes() -> np.ndarray:
     return table
 
 
+@cache
+def lower_case() -> np.ndarray:
+    """The lower-case code point of every code point, where that is a single one."""
+    return np.fromiter((ord(low) if len(low := chr(c).lower()) == 1 else c
+                        for c in range(sys.maxunicode + 1)), np.uint32, sys.maxunicode + 1)
+
+
 def code_points(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The code points of UTF-8 bytes and the byte at which each starts."""
     points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
     return points, np.flatnonzero((data & 0xC0) != 0x80)
 
 
+def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of letters and digits, lowered: the text's code points, the first and the
+    end of each run among them, and each row's first run (one more for the end)."""
+    points, at = code_points(data)
+    bounds = np.searchsorted(at, offsets)
+    inside = np.zeros(len(points) + 2, bool)
+    kind = character_classes()[points]
+    inside[1:-1] = (kind == LETTER) | (kind == NUMBER)
+    step = inside[1:] != inside[:-1]
+    begins, ends = step & inside[1:], step & inside[:-1]
+    cut = bounds[1:-1]
+    cut = cut[inside[cut] & inside[cut + 1]]
+    begins[cut] = ends[cut] = True
+    starts = np.flatnonzero(begins)
+    return lower_case()[points], starts, np.flatnonzero(ends), np.searchsorted(starts, bounds)
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word (a run without ASCII white space) and each
     row's first word, with one more entry for the end."""
