@@ -166,7 +166,7 @@ def count_hits(docs: DataFrame, terms: dict[str, float], *keep: str) -> DataFram
             columns = [np.bincount(doc[chosen], minlength=n).astype(float) for chosen in (
                 (kind == TermAutomaton.EXACT) & ~quoted,
                 (kind == TermAutomaton.MISSPELLED) & ~quoted, quoted)]
-            columns.append(np.bincount(doc, weights[entry[hit]] * ~quoted, n))
+            columns.append(np.bincount(doc, weights[entry[hit]] * ~quoted, n).astype(float))
             columns.append(np.diff(first).astype(float))
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), *map(pa.array, columns), *rows.columns[2:]],
