@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, langid, packing, quality, secrets, toxicity
+from marquee.llm import bpe, langid, packing, quality, repeats, secrets, toxicity
 from marquee.sources.tables import read_table
 
 
@@ -81,3 +81,11 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in base),
         F.sha2(secrets.spans_text(of(*base)), 256).alias("base_sha256"),
         secrets.spans_text(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occur earlier."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
