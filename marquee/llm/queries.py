@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, langid, packing, quality, repeats, secrets, toxicity
+from marquee.llm import (
+    bpe,
+    langid,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    secrets,
+    toxicity,
+    vectors,
+)
 from marquee.sources.tables import read_table
 
 
@@ -89,3 +99,19 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repeats.remove_repeats(docs).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word runs."""
+    return near_duplicates.join_similar(read_table(spark, sf_dir, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that are linked by a cosine of at least 0.93."""
+    return vectors.link_similar(read_table(spark, sf_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    rows = read_table(spark, sf_dir, "embeddings")
+    return vectors.nearest(rows, rows.filter("vec_id % 100 = 0"))

@@ -56,7 +56,7 @@ def test_frequent_anchors_give_the_same_result(docs):
 
 
 def test_rows_without_id_and_repeated_rows(docs):
-    text = "".join(chr(97 + i * i % 23) for i in range(160)) + "é" * 60
+    text = "".join(random.Random(8).choices("abcdefghé", k=300))
     rows = repeats.remove_repeats(docs([(None, text), (1, text), (1, text), (2, text)]),
                                   whole_characters=True).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [
