@@ -96,7 +96,9 @@ def rating_tenths(total_score: str | Column, num_votes: str | Column) -> Column:
     t = col(total_score).cast("decimal(38,0)")
     v = col(num_votes).cast("decimal(38,0)")
     den = F.nullif(v * 2, F.lit(0).cast("decimal(38,0)"))
-    return F.floor((t * 20 + v) / den).cast("bigint")
+    num = t * 20 + v
+    # Without its remainder the division is exact; decimals would round it otherwise.
+    return ((num - F.pmod(num, den)) / den).cast("bigint")
 
 
 def rating_text(tenths: str | Column) -> Column:

@@ -11,6 +11,7 @@ Nested tables are not supported.
 from __future__ import annotations
 
 import html
+import re
 import sys
 
 import pandas as pd
@@ -123,6 +124,18 @@ def decode_text(texts: pd.Series) -> pd.Series:
     return out
 
 
+# In a link, '&' and a name without ';' start the next parameter, not a character.
+_PLAIN_AMPERSAND = re.compile(r"&(?=[A-Za-z][A-Za-z0-9]*(?:=|$|[^A-Za-z0-9;=]))")
+
+
+@F.pandas_udf(T.StringType())
+def decode_href(hrefs: pd.Series) -> pd.Series:
+    """Decode character references in attribute values, such as ``&amp;`` between the
+    parameters of a link; a bare ``&region=`` stays as it is."""
+    return hrefs.map(lambda h: h if h is None or "&" not in h else
+                     html.unescape(_PLAIN_AMPERSAND.sub("&amp;", h)))
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def decode_texts(arrays: pd.Series) -> pd.Series:
     """Decode HTML character references in every string of each array."""

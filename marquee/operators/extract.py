@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import integer_of, week_key
-from marquee.functions.html import (anchor_hrefs, decode_text, decode_texts,
+from marquee.functions.html import (anchor_hrefs, decode_href, decode_text, decode_texts,
                                     link_segment, row_cells, table_rows)
 from marquee.operators.joins import left_join_on_key
 from marquee.operators.pages import lifetime_pages, release_pages, weekend_pages
@@ -51,7 +51,7 @@ def page_cells(current: DataFrame) -> DataFrame:
         "url", "row_pos",
         (F.col("_pos") + 1).cast("int").alias("cell_pos"),
         decode_text(F.col("cell.text")).alias("text"),
-        decode_text(F.col("cell.href")).alias("href"),
+        decode_href(F.col("cell.href")).alias("href"),
         F.col("cell.classes").alias("classes"),
     )
 
@@ -66,7 +66,7 @@ def visible_weekend_cells(current: DataFrame) -> DataFrame:
             .select("url", "yr_week", "row_pos",
                     (F.col("_pos") + 1).cast("int").alias("cell_pos"),
                     decode_text(F.col("cell.text")).alias("text"),
-                    decode_text(F.col("cell.href")).alias("href")))
+                    decode_href(F.col("cell.href")).alias("href")))
 
 
 def weekend_page_index(current: DataFrame, first_year: int = FIRST_YEAR,
@@ -78,7 +78,10 @@ def weekend_page_index(current: DataFrame, first_year: int = FIRST_YEAR,
     weeks = years.select("year", F.explode(F.sequence(F.lit(1), F.lit(WEEKS_PER_YEAR)))
                          .alias("week"))
     labels = weeks.select(week_key("year", "week").alias("yr_week"))
-    stored = weekend_pages(current).select("yr_week", "url", "fetched_at", "status")
+    # A week can be stored under several urls; its latest fetch counts.
+    stored = weekend_pages(current).groupBy("yr_week").agg(
+        F.max(F.struct("fetched_at", "url", "status")).alias("page")).select(
+        "yr_week", "page.url", "page.fetched_at", "page.status")
     return labels.join(stored, "yr_week", "left").select(
         "yr_week", "url", "fetched_at", "status")
 
@@ -87,10 +90,11 @@ def release_film_ids(current: DataFrame) -> DataFrame:
     """Film id named by each current release page: the id in the first link
     to ``title/<id>/``; NULL when there is none."""
     pages = release_pages(current)
-    title_links = F.filter(anchor_hrefs("html"), lambda h: h.rlike(r"title/[^/?]+/"))
+    title_link = r"title/([^/?]+)/"
+    title_links = F.filter(anchor_hrefs("html"), lambda h: h.rlike(title_link))
     return pages.select(
         "release_id",
-        link_segment(F.get(title_links, 0), "title/").alias("filmid"))
+        F.regexp_extract(F.get(title_links, 0), title_link, 1).alias("filmid"))
 
 
 def weekend_rows(current: DataFrame, top_n: int | None = WEEKEND_TOP_N) -> DataFrame:

@@ -26,12 +26,18 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     reason is NULL for a countable review, else the first that applies:
     'malformed' (not one JSON object), 'no_film' (film missing, not a string
     or empty) or 'bad_score' (review not an integer, or a string spelling
-    one, from 1 to 10).  JSON is parsed on the JVM into a variant; wrapping the
-    text in brackets makes trailing text after the object a parse error.
+    one, from 1 to 10).  JSON is parsed on the JVM into a variant.  The text
+    becomes the first item of an array that ends with the text's digest: text
+    after the object cannot close that array early and still end in the digest.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
+    # A repeated member is no error, also in sessions that were set up elsewhere.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    digest = F.sha2("value", 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(',"'), digest,
+                                        F.lit('"]')))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
-    obj = F.when(F.size(items) == 1, F.get(items, 0))
+    ends_well = F.try_variant_get(F.get(items, 1), "$", "string") == digest
+    obj = F.when((F.size(items) == 2) & ends_well, F.get(items, 0))
     is_object = F.coalesce(F.schema_of_variant(obj).startswith("OBJECT<"), F.lit(False))
 
     film_v = F.try_variant_get(obj, "$.film", "variant")

@@ -225,13 +225,16 @@ def weekly_holdovers(chart: DataFrame) -> DataFrame:
 
 
 def film_weekly_trajectory(chart: DataFrame) -> DataFrame:
-    """Each chart row of a (title, filmid) run with the previous charted week's
+    """Each chart row of a (title, filmid) run, one a week, with the previous charted week's
     rank and gross and the gross change.  A window per run: a run has at most
     one row per charted week (a few more if rows are stored twice), so its
     group is bounded by the number of weeks, not by the data."""
     run = Window.partitionBy("title", "filmid").orderBy("yr_week", "rank")
     g = money(F.col("gross"))
-    rows = chart.select("title", "filmid", "yr_week", "rank", g.alias("gross"))
+    # A film charts once a week: of repeated rows the best rank counts.
+    rows = chart.groupBy("title", "filmid", "yr_week").agg(
+        F.min(F.struct("rank", g.alias("gross"))).alias("row")).select(
+        "title", "filmid", "yr_week", "row.rank", "row.gross")
     return rows.select(
         "title", "filmid", "yr_week", "rank", "gross",
         F.lag("yr_week").over(run).alias("previous_week"),

@@ -29,8 +29,8 @@ DUMP_HEADERS = {
 }
 
 # Marks NULL when reading staged CSV; unquoted empty fields read as it,
-# while a quoted empty field stays an empty string.
-_CSV_READ_NULL = "\u0001"
+# while a quoted empty field stays an empty string.  No chart cell holds it.
+_CSV_READ_NULL = "\u0001\\N\u0001"
 CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
                "ignoreTrailingWhiteSpace": False}
 
@@ -42,7 +42,7 @@ def read_dump_tsv(spark: SparkSession, path: str, n_columns: int,
     The header line comes through as data and is dropped by the typing step
     (by value), as are header lines of concatenated dumps.
     """
-    lines = spark.read.text(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
     if partitions:
         lines = lines.repartition(partitions)
     fields = F.split(F.regexp_replace("value", "\r$", ""), "\t", -1)
@@ -52,14 +52,11 @@ def read_dump_tsv(spark: SparkSession, path: str, n_columns: int,
 def write_dump_tsv(df: DataFrame, path: str, header: tuple[str, ...]) -> None:
     """Write string-valued columns as a dump: header line, tabs, ``\\N`` for
     NULL and no quoting.  Fields must not hold tabs or line breaks, which the
-    format cannot carry."""
-    named = df.toDF(*header)
-    (named.write.mode("overwrite")
-     .option("sep", "\t").option("header", True).option("quote", "")
-     .option("escapeQuotes", False).option("nullValue", NULL_MARKER)
-     .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    format cannot carry; a carriage return within a field stays."""
+    fields = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(NULL_MARKER)) for c in df.columns]
+    lines = df.select(F.concat_ws("\t", *fields).alias("value"))
+    first = df.sparkSession.createDataFrame([("\t".join(header),)], "value string")
+    first.unionByName(lines).write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
 def write_chart_csv(df: DataFrame, path: str) -> None:
@@ -69,7 +66,8 @@ def write_chart_csv(df: DataFrame, path: str) -> None:
 
 def read_chart_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read staged chart rows back with a fixed schema.  Quoted fields may span
-    lines; each staged file is one task."""
+    lines; each staged file is one task.  Rows end with a line feed alone, so
+    carriage returns in a field stay part of it."""
     return (spark.read.options(**CSV_OPTIONS)
-            .option("multiLine", True).option("nullValue", _CSV_READ_NULL)
+            .option("multiLine", True).option("lineSep", "\n").option("nullValue", _CSV_READ_NULL)
             .schema(schema).csv(path))

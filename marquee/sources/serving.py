@@ -16,6 +16,7 @@ counters as 8-byte big-endian integers.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,10 +43,10 @@ def current_version(spark: SparkSession, root: str, table: str) -> int | None:
 
 
 def read_serving(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    version = current_version(spark, root, table)
-    if version is None:
+    if current_version(spark, root, table) is None:
         return None
-    return spark.read.parquet(f"{root}/{table}/v={version}")
+    log = spark.read.parquet(_log_path(root)).where(F.col("table") == table)
+    return spark.read.parquet(log.agg(F.max_by("path", "version")).first()[0])
 
 
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
@@ -65,16 +66,18 @@ def publish(spark: SparkSession, incoming: DataFrame, root: str, table: str, key
     """Upsert ``incoming`` into serving table ``table`` by ``key`` and return
     the newly published version."""
     version = (current_version(spark, root, table) or 0) + 1
+    # A publish that stopped before it was logged leaves its folder; the next takes another.
+    attempt = uuid.uuid4().hex[:12]
     (incoming.where(F.col(key).isNull())
      .withColumn("reason", F.lit("null_key"))
-     .write.mode("overwrite").parquet(f"{root}/_rejects/{table}/v={version}"))
+     .write.parquet(f"{root}/_rejects/{table}/v={version}-{attempt}"))
     fresh = one_row_per_key(incoming, key)
     current = read_serving(spark, root, table)
     if current is not None:
         kept = current.join(fresh.select(key), key, "left_anti")
         fresh = kept.unionByName(fresh)
     n = partitions or spark.sparkContext.defaultParallelism
-    target = f"{root}/{table}/v={version}"
+    target = f"{root}/{table}/v={version}-{attempt}"
     (fresh.repartitionByRange(n, key).sortWithinPartitions(key)
      .write.mode("errorifexists").parquet(target))
     stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)

@@ -83,13 +83,21 @@ def message_topic_stream(spark: SparkSession, servers: str, topic: str) -> DataF
 def publish_reviews(reviews: DataFrame, path: str | None = None,
                     servers: str | None = None, topic: str | None = None) -> None:
     """Append reviews (film_key, review) to the review topic as the web form's
-    JSON messages with no key: to a Kafka topic, or to a folder of files."""
-    value = R.encode_reviews(reviews).select("value")
+    JSON messages with no key: to a Kafka topic, or to a folder of files.
+
+    Kafka numbers the messages itself.  In a folder each gets a random id of its
+    own when it is written, so that two equal reviews stay two messages.
+    """
+    none = F.lit(None)
+    value = R.encode_reviews(reviews.select(
+        none.alias("msg_partition"), none.alias("msg_offset"), "film_key", "review")).select("value")
     if servers and topic:
         (value.write.format("kafka").option("kafka.bootstrap.servers", servers)
          .option("topic", topic).save())
     elif path:
-        value.write.mode("append").parquet(path)
+        value.select(
+            F.lit(-1).alias("msg_partition"), F.xxhash64(F.expr("uuid()")).alias("msg_offset"),
+            F.current_timestamp().alias("sent_at"), "value").write.mode("append").parquet(path)
     else:
         raise ValueError("name a folder or a Kafka topic")
 
