@@ -70,7 +70,7 @@ def publish(spark: SparkSession, incoming: DataFrame, root: str, table: str, key
     attempt = uuid.uuid4().hex[:12]
     (incoming.where(F.col(key).isNull())
      .withColumn("reason", F.lit("null_key"))
-     .write.parquet(f"{root}/_rejects/{table}/v={version}-{attempt}"))
+     .write.mode("append").parquet(f"{root}/_rejects/{table}/v={version}"))
     fresh = one_row_per_key(incoming, key)
     current = read_serving(spark, root, table)
     if current is not None:
