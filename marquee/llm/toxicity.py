@@ -186,7 +186,7 @@ def _document_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             found = {text[s:e] for s, e in spans[first[i]:first[i + 1]]}
             found |= {w[:k] + "*" for w in found for k in PREFIX_LENGTHS if len(w) >= k}
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.string()), pa.array([float(label)] * len(found))],
+                [pa.array(list(found), pa.string()), pa.array([float(label)] * len(found), pa.float64())],
                 ["term", "toxic"])
 
 
