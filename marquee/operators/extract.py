@@ -8,14 +8,15 @@ get their film id through the release pages by one join on the release id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import integer_of, week_key
 from marquee.functions.html import (anchor_hrefs, decode_href, decode_text, decode_texts,
                                     link_segment, row_cells, table_rows)
 from marquee.operators.joins import left_join_on_key
-from marquee.operators.pages import lifetime_pages, release_pages, weekend_pages
+from marquee.operators.pages import (LIFETIME_PATH, lifetime_pages, release_pages, url_path,
+                                     weekend_pages)
 
 # Fields of a weekend chart row, one per visible cell in page order.
 WEEKEND_FIELDS = ("rank", "last_week", "title", "gross", "change_lastweek", "theaters",
@@ -31,6 +32,9 @@ LIFETIME_COLUMNS = ("rank", "filmid", "title", "lifetimegross", "year")
 WEEKEND_TOP_N = 10
 FIRST_YEAR, LAST_YEAR = 1977, 2020
 WEEKS_PER_YEAR = 53
+LIFETIME_PAGE_ROWS = 200
+# Answers that settle a page: it was fetched, or the site has none.
+SETTLED_STATUS = (200, 404)
 
 
 def _exploded_rows(pages: DataFrame, keep: list[str], top_n: int | None = None) -> DataFrame:
@@ -69,15 +73,20 @@ def visible_weekend_cells(current: DataFrame) -> DataFrame:
                     decode_href(F.col("cell.href")).alias("href")))
 
 
+def week_labels(spark: SparkSession, first_year: int = FIRST_YEAR,
+                last_year: int = LAST_YEAR) -> DataFrame:
+    """``yr_week`` of weeks 1 to 53 of every year."""
+    years = spark.range(first_year, last_year + 1).select(F.col("id").alias("year"))
+    weeks = years.select("year", F.explode(F.sequence(F.lit(1), F.lit(WEEKS_PER_YEAR)))
+                         .alias("week"))
+    return weeks.select(week_key("year", "week").alias("yr_week"))
+
+
 def weekend_page_index(current: DataFrame, first_year: int = FIRST_YEAR,
                        last_year: int = LAST_YEAR) -> DataFrame:
     """Every week label of the year range (weeks 1..53), with the url, fetch
     time and status of its current weekend page, or NULLs."""
-    spark = current.sparkSession
-    years = spark.range(first_year, last_year + 1).select(F.col("id").alias("year"))
-    weeks = years.select("year", F.explode(F.sequence(F.lit(1), F.lit(WEEKS_PER_YEAR)))
-                         .alias("week"))
-    labels = weeks.select(week_key("year", "week").alias("yr_week"))
+    labels = week_labels(current.sparkSession, first_year, last_year)
     # A week can be stored under several urls; its latest fetch counts.
     stored = weekend_pages(current).groupBy("yr_week").agg(
         F.max(F.struct("fetched_at", "url", "status")).alias("page")).select(
@@ -205,3 +214,37 @@ def missing_release_pages(current: DataFrame) -> DataFrame:
                    F.count(F.lit(1)).alias("links")))
     stored = release_pages(current).select("release_id")
     return linked.join(stored, "release_id", "left_anti")
+
+
+def crawl_queue(current: DataFrame) -> DataFrame:
+    """Pages still to fetch: path and reason ('failed' if any fetch is stored, else 'new').
+
+    Wanted are the weekend page of every week, the release page of every linked
+    release, and the lifetime pages up to the first that is missing or empty.
+    """
+    page = F.lit(f"{LIFETIME_PATH}?offset=")
+    settled = F.max(F.coalesce(F.col("status").isin(*SETTLED_STATUS), F.lit(False)))
+    lifetime = lifetime_pages(current).groupBy("offset").agg(
+        settled.alias("settled"),
+        F.min(F.size(table_rows("html")) > 0).alias("has_rows"))
+    read = lifetime.where("settled and has_rows").select("offset")
+    # The next page to read is the first one that follows a read page and is not read itself.
+    start = current.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("offset"))
+    following = start.unionByName(read.where(F.col("offset") % LIFETIME_PAGE_ROWS == 0)
+                                  .select((F.col("offset") + LIFETIME_PAGE_ROWS).alias("offset")))
+    next_page = following.join(read, "offset", "left_anti").agg(F.min("offset").alias("offset"))
+
+    linked = weekend_rows(current, top_n=None).where(F.col("release_id").isNotNull())
+    wanted = (
+        week_labels(current.sparkSession)
+        .select(F.concat(F.lit("/weekend/"), "yr_week", F.lit("/")).alias("path"))
+        .unionByName(linked.select("release_id").distinct().select(
+            F.concat(F.lit("/release/"), "release_id", F.lit("/")).alias("path")))
+        .unionByName(next_page.select(F.concat(page, F.col("offset").cast("string")).alias("path"))))
+    stored = (current.groupBy(url_path(F.col("url")).alias("path")).agg(settled.alias("settled"))
+              .unionByName(lifetime.select(
+                  F.concat(page, F.col("offset").cast("string")).alias("path"), "settled")))
+    return (wanted.join(stored, "path", "left")
+            .where(~F.coalesce("settled", F.lit(False)))
+            .select("path", F.when(F.col("settled").isNull(), "new").otherwise("failed")
+                    .alias("reason")))

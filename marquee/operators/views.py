@@ -70,11 +70,6 @@ def opening_weeks(chart: DataFrame) -> DataFrame:
     return chart.groupBy("title", "filmid").agg(F.min("yr_week").alias("yr_week"))
 
 
-def sort_openings(openings: DataFrame) -> DataFrame:
-    """Openings ordered by title, then film id (for listing; joins need no order)."""
-    return openings.orderBy("title", "filmid")
-
-
 def keyed_openings(openings: DataFrame, rated: DataFrame) -> DataFrame:
     """Openings with the film key formed from the chart title and the rated
     title's start year (NULL when no key can be formed)."""
@@ -240,3 +235,84 @@ def film_weekly_trajectory(chart: DataFrame) -> DataFrame:
         F.lag("yr_week").over(run).alias("previous_week"),
         F.lag("rank").over(run).alias("previous_rank"),
         (F.col("gross") - F.lag("gross").over(run)).alias("gross_change"))
+
+
+def number_one_reigns(chart: DataFrame) -> DataFrame:
+    """Every unbroken run of charted weeks that a title spent at rank 1: title,
+    first_week, last_week and weeks.
+
+    Weeks are numbered in order, so a week without a chart breaks no run.  Both
+    windows sort weeks, of which there are 53 a year however large the data.
+    """
+    weeks = (chart.where(F.col("yr_week").isNotNull()).select("yr_week").distinct()
+             .withColumn("_week_no", F.row_number().over(Window.orderBy("yr_week"))))
+    held = (chart.where((F.col("rank") == 1) & F.col("title").isNotNull())
+            .select("title", "yr_week").distinct().join(weeks, "yr_week"))
+    place = F.row_number().over(Window.partitionBy("title").orderBy("_week_no"))
+    # Within one run the week number and the place in the title's list grow alike.
+    return (held.withColumn("_run", F.col("_week_no") - place)
+            .groupBy("title", "_run")
+            .agg(F.min("yr_week").alias("first_week"), F.max("yr_week").alias("last_week"),
+                 F.count(F.lit(1)).alias("weeks"))
+            .drop("_run"))
+
+
+def recovered_film_ids(chart: DataFrame, lifetime: DataFrame) -> DataFrame:
+    """Chart titles without a film id, with the id that stands beside the same
+    title in either chart within a year: yr_week, title, candidates and filmid.
+
+    ``filmid`` is NULL unless there is exactly one candidate.
+    """
+    year = F.substring("yr_week", 1, 4).try_cast("bigint")
+    lacking = chart.where(F.col("filmid").isNull()).select("yr_week", "title").distinct()
+    known = (chart.select("title", "filmid", year.alias("year"))
+             .unionByName(lifetime.select("title", "filmid", "year"))
+             .where("title is not null and filmid is not null and year is not null").distinct())
+    near = known.select("title", "filmid", F.explode(F.array(
+        F.col("year") - 1, F.col("year"), F.col("year") + 1)).alias("_year"))
+    found = near.groupBy("title", "_year").agg(
+        F.countDistinct("filmid").alias("candidates"), F.min("filmid").alias("filmid"))
+    joined = lacking.withColumn("_year", year).join(found, ["title", "_year"], "left")
+    return joined.select("yr_week", "title",
+                         F.coalesce("candidates", F.lit(0)).alias("candidates"),
+                         F.when(F.col("candidates") == 1, F.col("filmid")).alias("filmid"))
+
+
+def director_filmographies(winners: DataFrame, crew: DataFrame, names: DataFrame,
+                           chart: DataFrame, lifetime: DataFrame) -> DataFrame:
+    """Every director's published films in order of opening, with opening rank
+    and lifetime gross.
+
+    A film published under several keys counts once, under its earliest.  All
+    listed directors count; the window sorts one person's films.
+    """
+    films = winners.where(F.col("filmid").isNotNull()).groupBy("filmid").agg(
+        F.min(F.struct("yr_week", "film_key")).alias("k")).select(
+        "filmid", "k.film_key", "k.yr_week")
+    people = F.array_distinct(F.filter(F.split("directors", ",", -1), lambda p: p != ""))
+    directed = crew.select("filmid", F.explode(people).alias("person_id")).distinct()
+    ranks = opening_ranks(winners, chart).select("film_key", "rank")
+    gross = lifetime_by_film(lifetime).select("filmid", "lifetime_gross")
+    credits = (films.join(gross, "filmid", "left").join(directed, "filmid")
+               .join(ranks, "film_key", "left")
+               .join(names.select(F.col("id").alias("person_id"), "name"), "person_id", "left"))
+    career = Window.partitionBy("person_id").orderBy("yr_week", "film_key")
+    return credits.select(
+        "person_id", "name", F.row_number().over(career).cast("bigint").alias("film_no"),
+        "film_key", "yr_week", "rank", "lifetime_gross")
+
+
+def misnamed_review_films(totals: DataFrame, film_keys: DataFrame) -> DataFrame:
+    """Review totals of unpublished film keys, with the published key that differs
+    only in letter case or white space: film_key, total_score, num_votes, matches
+    (how many published keys are alike) and published_key (if it is one)."""
+    space = " \\t\\r\\n"
+    alike = F.lower(F.regexp_replace(
+        F.regexp_replace("film_key", f"^[{space}]+|[{space}]+$", ""), f"[{space}]+", " "))
+    published = film_keys.groupBy(alike.alias("_alike")).agg(
+        F.count(F.lit(1)).alias("matches"), F.min("film_key").alias("published_key"))
+    astray = totals.join(film_keys.select("film_key"), "film_key", "left_anti")
+    return astray.withColumn("_alike", alike).join(published, "_alike", "left").select(
+        "film_key", "total_score", "num_votes",
+        F.coalesce("matches", F.lit(0)).alias("matches"),
+        F.when(F.col("matches") == 1, F.col("published_key")).alias("published_key"))

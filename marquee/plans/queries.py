@@ -136,6 +136,11 @@ def missing_release_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.missing_release_pages(FilmData(spark, base_dir).pages)
 
 
+def crawl_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chart pages that a crawl must still fetch, or fetch again."""
+    return X.crawl_queue(FilmData(spark, base_dir).pages)
+
+
 # -- views -----------------------------------------------------------------
 
 def chart_with_lifetime(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,6 +186,24 @@ def film_list(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.film_list(FilmData(spark, base_dir).film_keys)
 
 
+def number_one_reigns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unbroken runs of weeks that a title spent at number one."""
+    return V.number_one_reigns(FilmData(spark, base_dir).chart)
+
+
+def recovered_film_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Film ids of chart rows without one, from the same title elsewhere in the charts."""
+    d = FilmData(spark, base_dir, weekend_top_n=None)
+    return V.recovered_film_ids(d.chart, d.lifetime)
+
+
+def director_filmographies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every director's charted films in order of opening."""
+    d = FilmData(spark, base_dir)
+    winners = materialize(d.key_winners, "key-winners")
+    return V.director_filmographies(winners, d.crew, d.names, d.chart, d.lifetime)
+
+
 # -- reviews and ratings ---------------------------------------------------
 
 def parsed_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,6 +221,12 @@ def review_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return FilmData(spark, base_dir).review_totals
 
 
+def misnamed_review_films(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews that miss their film's key only by letter case or spaces."""
+    d = FilmData(spark, base_dir)
+    return V.misnamed_review_films(d.review_totals, materialize(d.film_keys, "film-keys"))
+
+
 def live_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seed counters plus all counted reviews, per film key."""
     return FilmData(spark, base_dir).live
