@@ -71,8 +71,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def unique_messages(messages: DataFrame) -> DataFrame:
     """One row per message id: stored copies of a message count once, while
-    the same value under another offset stays a separate message."""
-    return messages.dropDuplicates(list(MESSAGE_ID))
+    the same value under another offset stays a separate message, and so does
+    every message without an id."""
+    no_id = F.col("msg_partition").isNull() | F.col("msg_offset").isNull()
+    own = messages.withColumn("_own", F.when(no_id, F.monotonically_increasing_id()))
+    return own.dropDuplicates([*MESSAGE_ID, "_own"]).drop("_own")
 
 
 def decoded_unique_messages(messages: DataFrame) -> DataFrame:

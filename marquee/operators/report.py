@@ -8,16 +8,18 @@ over films and no per-row lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import chart_key, film_key, name_list, week_label
 from marquee.operators.catalog import DIRECTOR_SLOTS, WRITER_SLOTS
 from marquee.operators.joins import left_join_on_key
-from marquee.operators.ratings import rating_display
-from marquee.sources.serving import lookup_key, read_serving, scan_prefix
+from marquee.operators.ratings import live_ratings, rating_display
+from marquee.sources.serving import read_published
 from marquee.sources.store import materialize
 
+# The serving table of review totals, kept beside the published views.
+REVIEW_TOTALS = "review_totals"
 REPORT_COLUMNS = ("filmname", "week", "rank", "title", "directors", "writers",
                   "lifetime_gross", "lifetime_rank", "thtr_avg", "runtime_min",
                   "avg_rating", "num_votes", "startyear", "genres", "distributor")
@@ -102,21 +104,28 @@ def week_chart_lookup(keys: DataFrame, week: str | Column) -> DataFrame:
     return keys.where(F.col("chart_key").startswith(w))
 
 
-def served_report_for_film(spark, serving_root: str, live: DataFrame, film: str) -> DataFrame:
-    """The opening-weekend report of one film from the published serving
-    tables: a key lookup for the film's week, a prefix scan of that week's
-    chart rows, and the live counters of each row's own film key.  Both
-    lookups are pushed to the scans of the key-sorted tables."""
-    week_rows = lookup_key(spark, serving_root, "film_keys", "film_key", film).select(
-        "film_key", "yr_week")
-    week = week_rows.first()
-    if week is None:
-        return opening_weekend_report(week_rows, week_rows, _empty_chart(spark, serving_root),
-                                      live)
-    chart = scan_prefix(spark, serving_root, "chart", "chart_key", week.yr_week)
-    return opening_weekend_report(week_rows, week_rows, chart.drop("chart_key"), live)
-
+def served_report_for_film(spark: SparkSession, serving_root: str, film: str,
+                           totals: DataFrame | None = None) -> DataFrame:
+    """The opening-weekend report of one film from published tables alone.
 
-def _empty_chart(spark, serving_root: str) -> DataFrame:
-    schema = read_serving(spark, serving_root, "chart").drop("chart_key").schema
-    return spark.createDataFrame([], schema)
+    A key lookup gives the film's week, a prefix scan that week's chart rows,
+    and only the counters of those rows' own film keys are added up: the
+    published seed and the review totals, which are the published ones unless
+    given.
+    """
+    tables = read_published(spark, serving_root)
+    totals = tables.get(REVIEW_TOTALS) if totals is None else totals
+    week_rows = lookup(tables["film_keys"], "film_key", film).select("film_key", "yr_week")
+    week = week_rows.first()
+    chart = tables["chart"].where(F.col("chart_key").startswith(week.yr_week) if week
+                                  else F.lit(False)).drop("chart_key")
+    return opening_weekend_report(week_rows, week_rows, chart,
+                                  live_of(chart, tables["ratings"], totals))
+
+
+def live_of(chart: DataFrame, seed: DataFrame, totals: DataFrame | None) -> DataFrame:
+    """Live counters of the film keys of a few chart rows."""
+    keys = chart.select(film_key("title", "startyear").alias("film_key")).distinct()
+    seed = seed.join(keys, "film_key", "left_semi")
+    return live_ratings(seed, seed.limit(0) if totals is None
+                        else totals.join(keys, "film_key", "left_semi"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import catalog as C
 from marquee.operators import extract as X
@@ -92,11 +93,10 @@ class FilmData:
         crew = self.crew.join(self.rated.select("filmid"), "filmid", "left_semi")
         return C.title_details(self.rated, C.crew_names(crew, self.names))
 
-    @cached_property
-    def charted_details(self) -> DataFrame:
-        """Title details of charted films only: the catalog is cut to the
+    def details_of(self, chart: DataFrame) -> DataFrame:
+        """Title details of a chart's films only: the catalog is cut to the
         chart's film ids before crew names are looked up."""
-        ids = V.charted_film_ids(self.chart)
+        ids = V.charted_film_ids(chart)
         rated = self.rated.join(ids, "filmid", "left_semi")
         crew = self.crew.join(ids, "filmid", "left_semi")
         return C.title_details(rated, C.crew_names(crew, self.names))
@@ -104,7 +104,15 @@ class FilmData:
     # -- views -------------------------------------------------------------
     @cached_property
     def enriched(self) -> DataFrame:
-        return V.enriched_weekly_chart(self.chart, self.lifetime, self.charted_details)
+        return self.enriched_of(self.chart)
+
+    def enriched_of(self, chart: DataFrame) -> DataFrame:
+        """Rows of the weekly chart, enriched."""
+        return V.enriched_weekly_chart(chart, self.lifetime, self.details_of(chart))
+
+    def week(self, yr_week: str | Column) -> DataFrame:
+        """The enriched chart of one week; other weeks are left out before any join."""
+        return self.enriched_of(self.chart.where(F.col("yr_week") == yr_week))
 
     @cached_property
     def openings(self) -> DataFrame:

@@ -8,6 +8,7 @@ DataFrame of row counts read back from what it wrote.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 from marquee.operators import catalog as C
 from marquee.operators import extract as X
 from marquee.operators import views as V
-from marquee.operators.pages import current_pages
+from marquee.operators.pages import current_pages, release_pages, weekend_pages
+from marquee.session import fresh_dir
 from marquee.sources.files import (DUMP_HEADERS, read_chart_csv, read_dump_tsv,
                                    write_chart_csv)
 from marquee.functions.columns import chart_key
-from marquee.sources.serving import publish
+from marquee.sources.serving import Publication, publish_together, read_published
 from marquee.sources.store import materialize
 
 CATALOG_TABLES = ("name_basics", "title_basics", "title_crew", "title_ratings")
@@ -34,6 +36,8 @@ WEEKLY_SCHEMA = ("rank BIGINT, last_week STRING, filmid STRING, title STRING, gr
                  "change_lastweek STRING, theaters STRING, thtr_chg STRING, thtr_avg STRING, "
                  "total_gross STRING, weeks SMALLINT, distributor STRING, yr_week STRING")
 LIFETIME_SCHEMA = "rank STRING, filmid STRING, title STRING, lifetimegross STRING, year BIGINT"
+# Of chart rows that share week and rank, the smallest by these columns is published.
+CHART_ROW_ORDER = ("title", "filmid", "thtr_avg", "distributor")
 VIEW_NAMES = ("box_office_combined", "film_keys", "ratings", "film_key_rejects")
 
 
@@ -64,19 +68,35 @@ def read_dumps(spark: SparkSession, dump_paths: dict[str, str],
             for name, path in dump_paths.items()}
 
 
-def stage_dumps(spark: SparkSession, dump_paths: dict[str, str], target_dir: str,
-                partitions: int) -> dict[str, DataFrame]:
-    """Stage (gzipped) dump files as Parquet string tables, one folder each.
+def load_dumps(spark: SparkSession, dump_paths: dict[str, str], target_dir: str,
+               partitions: int | None = None) -> DataFrame:
+    """Load (gzipped) dump files as named, typed tables and report their columns.
 
-    A gzip file is read by one task, so the lines are spread over
-    ``partitions`` before anything else touches them; every later read of
-    the staged table is split and column-pruned.
+    A gzip file is read by one task, so its lines are spread over
+    ``partitions`` before they are typed.  Each load writes a new folder below
+    ``target_dir`` and then points the table's name at it, so loading again
+    replaces the rows.  Returns (table, column, pos, type, rows, filled).
     """
-    staged = {}
-    for name, df in read_dumps(spark, dump_paths, partitions).items():
-        df.write.mode("overwrite").parquet(f"{target_dir}/{name}")
-        staged[name] = spark.read.parquet(f"{target_dir}/{name}")
-    return staged
+    n = partitions or spark.sparkContext.defaultParallelism
+    load = uuid.uuid4().hex[:12]
+    report = []
+    for name, raw in read_dumps(spark, dump_paths, n).items():
+        path = f"{target_dir}/{name}/{load}"
+        TYPERS[name](raw).write.parquet(path)
+        register_tables(spark, {name: path})
+        report.append(_column_report(spark.table(name), name))
+    return union_all(report)
+
+
+def _column_report(table: DataFrame, name: str) -> DataFrame:
+    counts = table.agg(F.count(F.lit(1)).alias("rows"),
+                       *[F.count(F.col(f.name)).alias(f"_{f.name}") for f in table.schema])
+    columns = F.array(*[
+        F.struct(F.lit(f.name).alias("column"), F.lit(i).alias("pos"),
+                 F.lit(f.dataType.simpleString()).alias("type"), F.col("rows"),
+                 F.col(f"_{f.name}").alias("filled"))
+        for i, f in enumerate(table.schema, 1)])
+    return counts.select(F.lit(name).alias("table"), F.inline(columns))
 
 
 def read_catalog(spark: SparkSession, target_dir: str) -> dict[str, DataFrame]:
@@ -141,6 +161,9 @@ def register_tables(spark: SparkSession, tables: dict[str, str],
     """Declare each written folder as a catalog table (dropping an earlier
     declaration first), so loads can be repeated and queried by name."""
     for name, path in tables.items():
+        # Dropping a declaration leaves its files; a table that owns its files is not ours.
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"table {name} exists and was not declared by this job")
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")
         spark.catalog.createTable(name, path=path, source=table_format)
 
@@ -189,13 +212,42 @@ def batch_build(spark: SparkSession, base_dir_tables: dict[str, DataFrame],
 
 # -- serving ---------------------------------------------------------------
 
-def publish_views(spark: SparkSession, views: dict[str, DataFrame],
-                   root: str) -> dict[str, DataFrame]:
-    """Publish (upsert) the three views as serving tables under ``root``."""
+def publish_views(spark: SparkSession, views: dict[str, DataFrame], root: str,
+                  replace: bool = True) -> dict[str, DataFrame]:
+    """Publish (upsert) the three views as serving tables under ``root``, all at once."""
     chart = views["box_office_combined"].withColumn(
         "chart_key", chart_key("yr_week", "rank")).select("chart_key", *V.ENRICHED_COLUMNS)
-    return {
-        "chart": publish(spark, chart, root, "chart", "chart_key"),
-        "film_keys": publish(spark, views["film_keys"], root, "film_keys", "film_key"),
-        "ratings": publish(spark, views["ratings"], root, "ratings", "film_key"),
-    }
+    return publish_together(spark, {
+        "chart": Publication(chart, "chart_key", CHART_ROW_ORDER),
+        "film_keys": Publication(views["film_keys"], "film_key"),
+        "ratings": Publication(views["ratings"], "film_key"),
+    }, root, replace=replace)
+
+
+def add_weekend(spark: SparkSession, tables: dict[str, DataFrame], root: str,
+                week: str) -> DataFrame:
+    """Add the chart of one newly stored weekend to the published serving tables.
+
+    Only that week's page and the releases it links are read as charts.  Keys
+    published before keep their rows: a film that charted earlier keeps its
+    opening week.  Returns the added keys as (table, key); adding a week again
+    adds none.
+    """
+    pages = current_pages(tables["chart_pages"])
+    work = fresh_dir(spark, "new-weekend")
+    rows = materialize(X.weekend_rows(weekend_pages(pages).where(F.col("yr_week") == week)),
+                       "weekend-rows", f"{work}/rows")
+    releases = release_pages(pages).join(rows.select("release_id"), "release_id", "left_semi")
+    chart = materialize(X.chart_columns(X.resolve_weekend_rows(rows, X.release_film_ids(releases))),
+                        "weekend-chart", f"{work}/chart")
+    catalog = {n: TYPERS[n](tables[n]) for n in CATALOG_TABLES}
+    build_views(spark, chart, X.lifetime_chart(X.lifetime_rows(pages)), catalog, f"{work}/views")
+    before = read_published(spark, root)
+    after = publish_views(spark, read_views(spark, f"{work}/views"), root, replace=False)
+    added = []
+    for table, key in (("chart", "chart_key"), ("film_keys", "film_key"), ("ratings", "film_key")):
+        keys = after[table].select(key)
+        if table in before:
+            keys = keys.join(before[table].select(key), key, "left_anti")
+        added.append(keys.select(F.lit(table).alias("table"), F.col(key).alias("key")))
+    return union_all(added)

@@ -23,9 +23,9 @@ from marquee.plans.data import FilmData
 from marquee.session import fresh_dir
 from marquee.sources.files import (DUMP_HEADERS, read_chart_csv, read_dump_tsv,
                                    write_chart_csv, write_dump_tsv)
-from marquee.sources.serving import chart_cells_to_rows, rows_to_cells
+from marquee.sources.serving import chart_cells_to_rows, publish, rows_to_cells
 from marquee.sources.store import materialize
-from marquee.sources.tables import table_path
+from marquee.sources.tables import table_glob
 from marquee.streaming.reviews import (StreamFolders, message_file_stream, read_receipts,
                                        read_review_totals, run_until_caught_up,
                                        start_review_quarantine, start_review_receipts,
@@ -259,11 +259,33 @@ def first_film_key(d: FilmData):
 
 def opening_weekend_report_for_film(spark: SparkSession, base_dir: str,
                                     film: str | None = None) -> DataFrame:
-    """Opening-weekend report for one film key (default: the first listed)."""
+    """Opening-weekend report for one film key (default: the first listed).
+
+    The film's week comes first; only that week's chart rows are enriched, and
+    only the counters of their films are added up."""
     d = FilmData(spark, base_dir)
-    key = F.lit(film) if film is not None else first_film_key(d)
-    requests = d.film_keys.where(F.col("film_key") == key).select("film_key")
-    return RP.opening_weekend_report(requests, d.film_keys, d.enriched, d.live)
+    winners = materialize(d.key_winners, "key-winners")
+    keys = V.film_keys(winners)
+    key = F.lit(film) if film is not None else keys.agg(F.min("film_key")).scalar()
+    request = keys.where(F.col("film_key") == key)
+    found = request.first()
+    chart = materialize(d.week(F.lit(found.yr_week if found else None)), "week-chart")
+    live = RP.live_of(chart, V.rating_seed(winners, d.rated), d.review_totals)
+    return RP.opening_weekend_report(request, request, chart, live)
+
+
+def published_film_report(spark: SparkSession, base_dir: str,
+                          film: str | None = None) -> DataFrame:
+    """Opening-weekend report for one film key (default: the first listed) from
+    the published serving tables alone, after publishing them."""
+    d = FilmData(spark, base_dir)
+    root = fresh_dir(spark, "serving")
+    tables = jobs.publish_views(spark, jobs.batch_build(spark, _raw_tables(d), f"{root}/batch"),
+                                f"{root}/tables")
+    publish(spark, d.review_totals, f"{root}/tables", RP.REVIEW_TOTALS, "film_key")
+    if film is None:
+        film = tables["film_keys"].agg(F.min("film_key")).first()[0]
+    return RP.served_report_for_film(spark, f"{root}/tables", film)
 
 
 def film_week_lookup(spark: SparkSession, base_dir: str,
@@ -286,9 +308,9 @@ def week_chart_lookup(spark: SparkSession, base_dir: str,
                       week: str | None = None) -> DataFrame:
     """Enriched chart rows of one week by key prefix (default: the first week)."""
     d = FilmData(spark, base_dir)
-    keys = V.chart_keys(d.enriched)
-    w = F.lit(week) if week is not None else d.chart.agg(F.min("yr_week")).scalar()
-    return RP.week_chart_lookup(keys, w)
+    if week is None:
+        week = d.chart.agg(F.min("yr_week")).first()[0]
+    return RP.week_chart_lookup(V.chart_keys(d.week(F.lit(week))), week)
 
 
 # -- jobs that write -------------------------------------------------------
@@ -428,8 +450,7 @@ def encode_review_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- streams ---------------------------------------------------------------
 
 def _message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    # A glob, so that a table stored as one file or as a folder both stream.
-    return message_file_stream(spark, table_path(base_dir, "review_messages") + "*")
+    return message_file_stream(spark, table_glob(base_dir, "review_messages"))
 
 
 def running_review_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:

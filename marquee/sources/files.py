@@ -40,12 +40,13 @@ def read_dump_tsv(spark: SparkSession, path: str, n_columns: int,
     """Raw dump lines split on tabs into string columns ``c0..c{n-1}``.
 
     The header line comes through as data and is dropped by the typing step
-    (by value), as are header lines of concatenated dumps.
+    (by value), as are header lines of concatenated dumps.  Lines end with a
+    line feed alone; a carriage return is part of its field.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
     if partitions:
         lines = lines.repartition(partitions)
-    fields = F.split(F.regexp_replace("value", "\r$", ""), "\t", -1)
+    fields = F.split("value", "\t", -1)
     return lines.select([F.get(fields, i).alias(f"c{i}") for i in range(n_columns)])
 
 

@@ -3,10 +3,10 @@
 A serving table holds one row per key, range-partitioned and sorted by key,
 so a lookup by key or key prefix reads few row groups.  Publishing upserts:
 incoming rows replace whole rows with equal keys and all other keys stay.
-Every publish writes a complete new version folder and only then appends
-the version to a small log; readers take the newest logged version, so
-they never see a half-written table and the files being read are never
-overwritten.  Rows with a NULL key are written aside as rejects.
+Every publish writes complete new version folders and only then appends
+the versions to a small log; readers take the newest logged versions, so
+they never see a half-written table, nor new and old tables mixed, and the
+files being read are never overwritten.  Rows with a NULL key are written aside as rejects.
 
 The cell form is the sparse (key, family:column, value) layout of a wide
 key-value store: one cell per non-NULL field, text as UTF-8 bytes and
@@ -17,74 +17,109 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, DecimalType, LongType, StructType
 
 from marquee.functions.columns import chart_key_rank
+from marquee.sources.store import read_if_written
 
 LOG = "_versions"
+LOG_SCHEMA = "table string, version int, path string, published_at timestamp"
 
 
 def _log_path(root: str) -> str:
     return f"{root.rstrip('/')}/{LOG}"
 
 
-def current_version(spark: SparkSession, root: str, table: str) -> int | None:
-    """Newest published version of ``table`` (a single number), or None."""
-    try:
-        log = spark.read.parquet(_log_path(root))
-    except AnalysisException:
-        return None
-    row = log.where(F.col("table") == table).agg(F.max("version")).first()
-    return row[0] if row else None
+def published_paths(spark: SparkSession, root: str) -> dict[str, tuple[int, str]]:
+    """Newest version and its folder of every table published under ``root``.
+
+    All come from one reading of the log, so tables published together are
+    seen together.
+    """
+    log = read_if_written(spark, _log_path(root), LOG_SCHEMA)
+    if log is None:
+        return {}
+    newest = log.groupBy("table").agg(F.max("version").alias("version"),
+                                      F.max_by("path", "version").alias("path"))
+    return {r.table: (r.version, r.path) for r in newest.collect()}
+
+
+def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Every table published under ``root``, in its newest version."""
+    return {t: spark.read.parquet(path) for t, (_, path) in published_paths(spark, root).items()}
 
 
 def read_serving(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    if current_version(spark, root, table) is None:
-        return None
-    log = spark.read.parquet(_log_path(root)).where(F.col("table") == table)
-    return spark.read.parquet(log.agg(F.max_by("path", "version")).first()[0])
+    newest = published_paths(spark, root).get(table)
+    return None if newest is None else spark.read.parquet(newest[1])
 
 
-def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
+def one_row_per_key(df: DataFrame, key: str, prefer: tuple[str, ...] = ()) -> DataFrame:
     """One row per non-NULL key; among rows sharing a key the smallest whole
-    row (in column order) is kept, by aggregation rather than a sort of the
-    whole group."""
-    others = [c for c in df.columns if c != key]
+    row is kept (by the ``prefer`` columns, then in column order), by
+    aggregation rather than a sort of the whole group."""
+    others = [*prefer, *(c for c in df.columns if c != key and c not in prefer)]
     if not others:
         return df.where(F.col(key).isNotNull()).distinct()
     best = (df.where(F.col(key).isNotNull())
             .groupBy(key).agg(F.min(F.struct(*others)).alias("_row")))
-    return best.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
+    return best.select(*[key if c == key else F.col(f"_row.{c}").alias(c) for c in df.columns])
+
+
+@dataclass
+class Publication:
+    """Rows for one serving table, its key, and the columns that choose among
+    rows with equal keys."""
+    rows: DataFrame
+    key: str
+    prefer: tuple[str, ...] = ()
+
+
+def publish_together(spark: SparkSession, tables: dict[str, Publication], root: str,
+                     replace: bool = True, partitions: int | None = None) -> dict[str, DataFrame]:
+    """Upsert rows into several serving tables, which readers then see all at once.
+
+    Incoming rows replace published rows with equal keys; with ``replace=False``
+    the published ones stay.  Returns the new versions.
+    """
+    before = published_paths(spark, root)
+    n = partitions or spark.sparkContext.defaultParallelism
+    stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    # A publish that stopped before it was logged leaves its folders; the next takes others.
+    attempt = uuid.uuid4().hex[:12]
+    log = []
+    for table, new in tables.items():
+        last, path = before.get(table, (0, None))
+        (new.rows.where(F.col(new.key).isNull())
+         .withColumn("reason", F.lit("null_key"))
+         .write.mode("append").parquet(f"{root}/_rejects/{table}/v={last + 1}"))
+        rows = one_row_per_key(new.rows, new.key, new.prefer)
+        if path is not None:
+            current = spark.read.parquet(path)
+            if replace:
+                current = current.join(rows.select(new.key), new.key, "left_anti")
+            else:
+                rows = rows.join(current.select(new.key), new.key, "left_anti")
+            rows = current.unionByName(rows)
+        target = f"{root}/{table}/v={last + 1}-{attempt}"
+        (rows.repartitionByRange(n, new.key).sortWithinPartitions(new.key)
+         .write.mode("errorifexists").parquet(target))
+        log.append((table, last + 1, target, stamp))
+    # One file holds the entries of all tables, and it appears as a whole.
+    spark.createDataFrame(log, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
+    return {table: spark.read.parquet(target) for table, _, target, _ in log}
 
 
 def publish(spark: SparkSession, incoming: DataFrame, root: str, table: str, key: str,
             partitions: int | None = None) -> DataFrame:
     """Upsert ``incoming`` into serving table ``table`` by ``key`` and return
     the newly published version."""
-    version = (current_version(spark, root, table) or 0) + 1
-    # A publish that stopped before it was logged leaves its folder; the next takes another.
-    attempt = uuid.uuid4().hex[:12]
-    (incoming.where(F.col(key).isNull())
-     .withColumn("reason", F.lit("null_key"))
-     .write.mode("append").parquet(f"{root}/_rejects/{table}/v={version}"))
-    fresh = one_row_per_key(incoming, key)
-    current = read_serving(spark, root, table)
-    if current is not None:
-        kept = current.join(fresh.select(key), key, "left_anti")
-        fresh = kept.unionByName(fresh)
-    n = partitions or spark.sparkContext.defaultParallelism
-    target = f"{root}/{table}/v={version}-{attempt}"
-    (fresh.repartitionByRange(n, key).sortWithinPartitions(key)
-     .write.mode("errorifexists").parquet(target))
-    stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    (spark.createDataFrame([(table, version, target, stamp)],
-                           "table string, version int, path string, published_at timestamp")
-     .write.mode("append").parquet(_log_path(root)))
-    return spark.read.parquet(target)
+    return publish_together(spark, {table: Publication(incoming, key)}, root,
+                            partitions=partitions)[table]
 
 
 # -- cells -----------------------------------------------------------------

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from marquee.session import fresh_dir
 
@@ -17,3 +18,20 @@ def materialize(df: DataFrame, label: str, path: str | None = None) -> DataFrame
     target = path or fresh_dir(df.sparkSession, label)
     df.write.mode("overwrite").parquet(target)
     return df.sparkSession.read.parquet(target)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet.
+    Every other fault, such as missing rights, stays an error."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

@@ -1,36 +1,45 @@
 """Keeping rating counters current from the review topic with Structured Streaming.
 
 The topic is read from its earliest retained message.  Stored copies of a
-message (same partition and offset) are dropped by streaming
-de-duplication on the message id; the decoded reviews are summed per film
-key in keyed state that never expires (update mode), and every micro-batch
-writes the films it changed to its own folder ``batch_id=N``, overwriting
-that folder if the batch is replayed.  Readers take each film's row from
-its highest batch, so a replay or a restart from the checkpoint neither
-loses nor double-counts a review.  Seeds are published separately and added
-at read time, so republishing a seed never erases review totals.
-
-State is one row per message id (for de-duplication) and one per film key;
-the RocksDB state store keeps both on local disk with changelog checkpoints
-in the checkpoint folder.
+message (same partition and offset) are told apart by one bit for each offset,
+kept as state per topic partition and block of offsets, so state grows by one
+bit a message.  Every micro-batch sums its new reviews per topic partition and
+film and writes the sums to its own folder ``batch_id=N``, overwriting that
+folder if the batch is replayed; a replay or a restart from the checkpoint
+neither loses nor double-counts a review.  Readers add the sums up.
+
+The running job folds its batches into a snapshot from time to time and removes
+the folders that the snapshot before it already covered.  Seeds are published
+separately and added at read time, so republishing a seed never erases totals.
 """
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marquee.operators import ratings as R
-from marquee.sources.serving import publish, read_serving
+from marquee.sources.store import read_if_written, remove_folder
 
 MESSAGE_SCHEMA = ("msg_partition INT, msg_offset BIGINT, sent_at TIMESTAMP, value STRING")
 RECEIPT_PREFIX = "Updated speed layer for review for "
 DEFAULT_INTERVAL = "2 seconds"
-TOTALS_TABLE = "review_totals"
+RECEIPT_SCHEMA = "msg_partition INT, msg_offset BIGINT, message STRING, batch_id BIGINT"
+# Sums of one batch: one row per topic partition and film key, and one with a
+# NULL key for what was not counted.
+SUM_COLUMNS = ("total_score", "num_votes", "rejected", "redelivered")
+TOTALS_SCHEMA = ("msg_partition INT, film_key STRING, total_score BIGINT, num_votes BIGINT, "
+                 "rejected BIGINT, redelivered BIGINT, first_offset BIGINT, last_offset BIGINT")
+# Offsets that share one state row, of one bit each.
+BLOCK_OFFSETS = 1 << 14
+BATCHES_PER_SNAPSHOT = 500
 
 
 @dataclass
@@ -74,10 +83,15 @@ def message_topic_stream(spark: SparkSession, servers: str, topic: str) -> DataF
            .option("subscribe", topic)
            .option("startingOffsets", "earliest")
            .load())
-    return raw.select(F.col("partition").alias("msg_partition"),
-                      F.col("offset").alias("msg_offset"),
-                      F.col("timestamp").alias("sent_at"),
-                      F.col("value").cast("string").alias("value"))
+    return broker_messages(raw)
+
+
+def broker_messages(records: DataFrame) -> DataFrame:
+    """Review messages out of a broker's records (partition, offset, timestamp, value)."""
+    return records.select(F.col("partition").alias("msg_partition"),
+                          F.col("offset").alias("msg_offset"),
+                          F.col("timestamp").alias("sent_at"),
+                          F.col("value").cast("string").alias("value"))
 
 
 def publish_reviews(reviews: DataFrame, path: str | None = None,
@@ -85,8 +99,8 @@ def publish_reviews(reviews: DataFrame, path: str | None = None,
     """Append reviews (film_key, review) to the review topic as the web form's
     JSON messages with no key: to a Kafka topic, or to a folder of files.
 
-    Kafka numbers the messages itself.  In a folder each gets a random id of its
-    own when it is written, so that two equal reviews stay two messages.
+    Kafka numbers the messages itself.  In a folder they have no id, and the file
+    stream delivers each once, so that two equal reviews stay two messages.
     """
     none = F.lit(None)
     value = R.encode_reviews(reviews.select(
@@ -96,21 +110,70 @@ def publish_reviews(reviews: DataFrame, path: str | None = None,
          .option("topic", topic).save())
     elif path:
         value.select(
-            F.lit(-1).alias("msg_partition"), F.xxhash64(F.expr("uuid()")).alias("msg_offset"),
+            none.cast("int").alias("msg_partition"), none.cast("bigint").alias("msg_offset"),
             F.current_timestamp().alias("sent_at"), "value").write.mode("append").parquet(path)
     else:
         raise ValueError("name a folder or a Kafka topic")
 
 
-def decoded_stream(messages: DataFrame) -> DataFrame:
-    """Each message once (by id), decoded; stored copies are dropped."""
-    return R.decoded_unique_messages(messages)
+# The function below travels to the Python workers by value, so executors need
+# only pandas and numpy, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _mark_copies(key, chunks, state):
+    """Rows of one block of offsets, each marked if its offset was seen before."""
+    seen = np.zeros(BLOCK_OFFSETS, bool)
+    if state.exists:
+        seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)).astype(bool)
+    for rows in chunks:
+        place = rows.pop("place").to_numpy()
+        known = place >= 0
+        rows["is_copy"] = known & (seen[place] | rows["msg_offset"].duplicated().to_numpy())
+        seen[place[known]] = True
+        yield rows
+    if key[0] is not None:
+        state.update((np.packbits(seen).tobytes(),))
+
 
+def decoded_stream(messages: DataFrame) -> DataFrame:
+    """Each stored message decoded, with ``is_copy`` for those delivered before.
 
-def running_review_totals(messages: DataFrame) -> DataFrame:
-    """Streaming sum of scores and count of reviews per film key."""
-    valid = decoded_stream(messages).where(F.col("reason").isNull())
-    return R.review_totals(valid.select("film_key", "review"))
+    A message without a partition or offset has no copies: each is its own.
+    """
+    decoded = R.decode_messages(messages.select(*R.MESSAGE_ID, "sent_at", "value"))
+    has_id = F.col("msg_partition").isNotNull() & F.col("msg_offset").isNotNull()
+    size = F.lit(BLOCK_OFFSETS).cast("bigint")
+    placed = decoded.select(
+        F.when(has_id, F.concat_ws(":", "msg_partition", F.floor(F.col("msg_offset") / size)))
+        .alias("block"),
+        F.when(~has_id, F.pmod(F.xxhash64("value"), F.lit(64))).alias("spread"),
+        # As text, since missing numbers would turn large offsets into fractions.
+        *[F.col(c).cast("string").alias(c) for c in R.MESSAGE_ID],
+        F.when(has_id, F.pmod("msg_offset", size)).otherwise(-1).cast("int").alias("place"),
+        "film_key", F.coalesce("review", F.lit(0)).alias("review"), "reason")
+    marked = placed.groupBy("block", "spread").applyInPandasWithState(
+        lambda key, chunks, state: _mark_copies(
+            key, (c.drop(columns=["block", "spread"]) for c in chunks), state),
+        "msg_partition string, msg_offset string, film_key string, review bigint, "
+        "reason string, is_copy boolean",
+        "seen binary", "append", GroupStateTimeout.NoTimeout)
+    return marked.withColumns({"msg_partition": F.col("msg_partition").cast("int"),
+                               "msg_offset": F.col("msg_offset").cast("bigint")})
+
+
+def batch_sums(decoded: DataFrame) -> DataFrame:
+    """Scores, votes, rejects and copies per topic partition and film key."""
+    new = ~F.col("is_copy")
+    counted = new & F.col("reason").isNull()
+    return (decoded.withColumn("film_key", F.when(counted, F.col("film_key")))
+            .groupBy("msg_partition", "film_key").agg(
+                F.coalesce(F.sum(F.when(counted, F.col("review"))), F.lit(0)).alias("total_score"),
+                F.count_if(counted).alias("num_votes"),
+                F.count_if(new & F.col("reason").isNotNull()).alias("rejected"),
+                F.count_if("is_copy").alias("redelivered"),
+                F.min("msg_offset").alias("first_offset"),
+                F.max("msg_offset").alias("last_offset")))
 
 
 def _trigger(interval: str | None) -> dict:
@@ -118,14 +181,31 @@ def _trigger(interval: str | None) -> dict:
 
 
 def start_review_totals(messages: DataFrame, folders: StreamFolders,
-                        interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+                        interval: str | None = DEFAULT_INTERVAL,
+                        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT) -> StreamingQuery:
     """Start the running totals; each batch overwrites ``totals/batch_id=N``
-    with the films it changed (their cumulative totals)."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folders.totals}/batch_id={batch_id}")
+    with the sums of its new reviews.
 
-    return (running_review_totals(messages).writeStream
-            .outputMode("update")
+    Every ``batches_per_snapshot`` batches a snapshot is written.  Folders of
+    this run that the snapshot before it covers are then removed: readers that
+    started from that one never open them.
+    """
+    covered: list[str] = []
+    open_folders: list[str] = []
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        target = f"{folders.totals}/batch_id={batch_id}"
+        batch_sums(batch).write.mode("overwrite").parquet(target)
+        open_folders.append(target)
+        if (batch_id + 1) % batches_per_snapshot == 0:
+            snapshot = compact_review_totals(batch.sparkSession, folders)
+            while covered:
+                remove_folder(batch.sparkSession, covered.pop())
+            covered.extend([*open_folders, *([snapshot] if snapshot else [])])
+            open_folders.clear()
+
+    return (decoded_stream(messages).writeStream
+            .outputMode("append")
             .foreachBatch(write_batch)
             .option("checkpointLocation", folders.checkpoint("totals"))
             .trigger(**_trigger(interval))
@@ -156,7 +236,7 @@ def start_review_receipts(messages: DataFrame, folders: StreamFolders,
                           show_rows: int = 10) -> StreamingQuery:
     """A receipt line per counted review; each batch writes its receipts to
     ``receipts/batch_id=N`` and prints its first rows."""
-    receipts = (decoded_stream(messages).where(F.col("reason").isNull())
+    receipts = (decoded_stream(messages).where(~F.col("is_copy") & F.col("reason").isNull())
                 .select(*R.MESSAGE_ID,
                         F.concat(F.lit(RECEIPT_PREFIX), F.col("film_key")).alias("message")))
 
@@ -172,37 +252,56 @@ def start_review_receipts(messages: DataFrame, folders: StreamFolders,
             .start())
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema + ", batch_id BIGINT")
+def _all_sums(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """The newest snapshot's sums and those of later batches, with ``batch_id``.
+
+    Snapshots are folders ``upto=N`` that cover every batch up to N.  One counts
+    when its success marker, written last, is there.
+    """
+    schema = f"{TOTALS_SCHEMA}, batch_id BIGINT"
+    sums = read_if_written(spark, folders.totals, schema)
+    if sums is None:
+        sums = spark.createDataFrame([], schema)
+    upto = _newest_snapshot(spark, folders)
+    if upto is None:
+        return sums
+    snapshot = spark.read.schema(TOTALS_SCHEMA).parquet(f"{folders.compacted}/upto={upto}")
+    return snapshot.withColumn("batch_id", F.lit(upto).cast("bigint")).unionByName(
+        sums.where(F.col("batch_id") > upto))
+
+
+def _newest_snapshot(spark: SparkSession, folders: StreamFolders) -> int | None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folders.compacted}/upto=*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found or []),
+               default=None)
 
 
 def read_review_totals(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Current totals per film key: each film's row from its highest batch.
+    """Current sum of scores and number of reviews per film key."""
+    return (_all_sums(spark, folders).where(F.col("num_votes") > 0).groupBy("film_key")
+            .agg(F.sum("total_score").alias("total_score"), F.sum("num_votes").alias("num_votes")))
 
-    When the batches have been compacted, the newest snapshot stands for
-    every batch up to the one it covers, and only later batch folders are
-    read (the batch id is a partition column, so older folders are pruned).
-    """
-    batches = _read_batches(spark, folders.totals,
-                            "film_key STRING, total_score BIGINT, num_votes BIGINT")
-    snapshot = read_serving(spark, folders.compacted, TOTALS_TABLE)
-    if snapshot is not None:
-        upto = snapshot.agg(F.max("upto_batch")).scalar()
-        batches = snapshot.select("film_key", "total_score", "num_votes",
-                                  F.col("upto_batch").alias("batch_id")).unionByName(
-            batches.where(F.col("batch_id") > upto))
-    latest = batches.groupBy("film_key").agg(
-        F.max_by(F.struct("total_score", "num_votes"), "batch_id").alias("t"))
-    return latest.select("film_key", "t.total_score", "t.num_votes")
+
+def read_topic_account(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """What became of every offset, per topic partition: messages (counted and
+    rejected), offsets without a message (missing) and copies (redelivered)."""
+    sums = _all_sums(spark, folders).groupBy("msg_partition").agg(
+        F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"),
+        F.sum("redelivered").alias("redelivered"), F.sum("num_votes").alias("counted"),
+        F.sum("rejected").alias("rejected"))
+    messages = F.col("counted") + F.col("rejected")
+    return sums.select(
+        "msg_partition", "first_offset", "last_offset", messages.alias("messages"),
+        (F.col("last_offset") - F.col("first_offset") + 1 - messages).alias("missing"),
+        "redelivered", "counted", "rejected")
 
 
 def read_receipts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    batches = _read_batches(spark, folders.receipts,
-                            "msg_partition INT, msg_offset BIGINT, message STRING")
-    return batches.select(*R.MESSAGE_ID, "message")
+    receipts = read_if_written(spark, folders.receipts, RECEIPT_SCHEMA)
+    if receipts is None:
+        receipts = spark.createDataFrame([], RECEIPT_SCHEMA)
+    return receipts.select(*R.MESSAGE_ID, "message")
 
 
 def read_rejects(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -210,18 +309,19 @@ def read_rejects(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return R.unique_messages(spark.read.parquet(folders.rejects))
 
 
-def compact_review_totals(spark: SparkSession, folders: StreamFolders) -> DataFrame | None:
-    """Fold the totals of every batch so far into a new key-sorted snapshot
-    version, so readers stop reading old batch folders; returns the snapshot.
-    Batch folders up to the snapshot's ``upto_batch`` may then be retired."""
-    batches = _read_batches(spark, folders.totals,
-                            "film_key STRING, total_score BIGINT, num_votes BIGINT")
-    upto = batches.agg(F.max("batch_id")).first()[0]
-    if upto is None:
+def compact_review_totals(spark: SparkSession, folders: StreamFolders) -> str | None:
+    """Fold the sums of every batch so far into a new snapshot, so readers stop
+    reading old batch folders; returns its folder, or None without a new batch."""
+    sums = _all_sums(spark, folders)
+    upto = sums.agg(F.max("batch_id")).first()[0]
+    if upto is None or upto == _newest_snapshot(spark, folders):
         return None
-    current = read_review_totals(spark, folders).withColumn(
-        "upto_batch", F.lit(upto).cast("bigint"))
-    return publish(spark, current, folders.compacted, TOTALS_TABLE, "film_key")
+    target = f"{folders.compacted}/upto={upto}"
+    (sums.groupBy("msg_partition", "film_key")
+     .agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS],
+          F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"))
+     .write.mode("overwrite").parquet(target))
+    return target
 
 
 def live_ratings(spark: SparkSession, seed: DataFrame, folders: StreamFolders) -> DataFrame:
@@ -235,3 +335,18 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
         q.processAllAvailable()
     for q in queries:
         q.stop()
+
+
+def count_topic(spark: SparkSession, messages: DataFrame, folders: StreamFolders) -> None:
+    """Count and quarantine every message of a topic's stream that is there now."""
+    run_until_caught_up([start_review_totals(messages, folders),
+                         start_review_quarantine(messages, folders)])
+
+
+def submit_and_count(spark: SparkSession, submissions: DataFrame, root: str) -> DataFrame:
+    """Publish submissions (film_key, review) to a topic folder below ``root`` and
+    return the totals that the stream counts from it."""
+    publish_reviews(submissions, path=f"{root}/topic")
+    folders = StreamFolders(f"{root}/stream")
+    count_topic(spark, message_file_stream(spark, f"{root}/topic"), folders)
+    return read_review_totals(spark, folders)

@@ -7,8 +7,9 @@ import pytest
 
 from marquee.operators import report as RP
 from marquee.plans import jobs
+from marquee.plans import queries as Q
 from marquee.plans.data import FilmData
-from marquee.sources.serving import lookup_key, scan_prefix
+from marquee.sources.serving import lookup_key, publish, read_published, scan_prefix
 from tests.conftest import as_bag
 
 
@@ -19,6 +20,7 @@ def served(spark, sf0001):
     tables = {n: d.raw(n) for n in ("chart_pages",) + jobs.CATALOG_TABLES}
     views = jobs.batch_build(spark, tables, f"{root}/batch")
     jobs.publish_views(spark, views, f"{root}/tables")
+    publish(spark, d.review_totals, f"{root}/tables", RP.REVIEW_TOTALS, "film_key")
     return d, f"{root}/tables"
 
 
@@ -35,12 +37,14 @@ def test_lookups_are_pushed_to_the_scan(spark, served):
 def test_served_report_equals_computed_report(spark, served):
     d, root = served
     film = d.film_keys.orderBy("film_key").first().film_key
-    served_rows = RP.served_report_for_film(spark, root, d.live, film)
+    served_rows = RP.served_report_for_film(spark, root, film)
     requests = d.film_keys.where(d.film_keys.film_key == film)
     computed = RP.opening_weekend_report(requests, d.film_keys, d.enriched, d.live)
     assert served_rows.count() > 0
     assert as_bag(served_rows.collect()) == as_bag(computed.collect())
-    assert RP.served_report_for_film(spark, root, d.live, "No Such Film (1900)").count() == 0
+    assert as_bag(Q.opening_weekend_report_for_film(spark, d.base_dir, film).collect()) == as_bag(
+        computed.collect())
+    assert RP.served_report_for_film(spark, root, "No Such Film (1900)").count() == 0
 
 
 def test_published_keys_are_unique_and_sorted(spark, served):
@@ -50,3 +54,18 @@ def test_published_keys_are_unique_and_sorted(spark, served):
     keys = [r.chart_key for r in chart.select("chart_key").collect()]
     assert len(keys) == len(set(keys)) and None not in keys
     assert keys == sorted(keys)
+
+
+def test_adding_the_newest_weekend_equals_publishing_all_pages(spark, served):
+    d, whole = served
+    newest = d.chart.agg({"yr_week": "max"}).first()[0]
+    tables = {n: d.raw(n) for n in ("chart_pages",) + jobs.CATALOG_TABLES}
+    earlier = tables | {"chart_pages": tables["chart_pages"].where(f"url not like '%{newest}%'")}
+    root = tempfile.mkdtemp(prefix="weekly-", dir="/tmp")
+    jobs.publish_views(spark, jobs.batch_build(spark, earlier, f"{root}/batch"), f"{root}/tables")
+    added = jobs.add_weekend(spark, tables, f"{root}/tables", newest)
+    assert added.where("table = 'chart'").count() > 0
+    assert jobs.add_weekend(spark, tables, f"{root}/tables", newest).count() == 0
+    expected = read_published(spark, whole)
+    for name, table in read_published(spark, f"{root}/tables").items():
+        assert as_bag(table.collect()) == as_bag(expected[name].collect())

@@ -126,7 +126,7 @@ def test_publish_upserts_and_keeps_other_keys(spark):
     assert [(r.k, r.reason) for r in rejects] == [(None, "null_key")]
 
 
-def test_stage_gzipped_dump_and_register(spark):
+def test_gzipped_dump_is_loaded_as_a_named_table(spark):
     import gzip
     import os
 
@@ -137,12 +137,15 @@ def test_stage_gzipped_dump_and_register(spark):
     # Catalog lines made up for the test, with a header line and a null marker.
     with gzip.open(path, "wt", encoding="utf-8") as f:
         f.write("tconst\taverageRating\tnumVotes\ntt1\t8.2\t100\ntt2\t\\N\t7\n")
-    staged = jobs.stage_dumps(spark, {"title_ratings": path}, folder + "/staged", partitions=2)
-    typed = Q.C.typed_title_ratings(staged["title_ratings"])
-    assert sorted((r.filmid, str(r.avg_rating), r.num_votes) for r in typed.collect()) == [
+    for _ in range(2):  # a second load replaces the first
+        report = jobs.load_dumps(spark, {"title_ratings": path}, folder + "/tables")
+        assert sorted(tuple(r) for r in report.collect()) == [
+            ("title_ratings", "avg_rating", 2, "decimal(3,1)", 2, 1),
+            ("title_ratings", "filmid", 1, "string", 2, 2),
+            ("title_ratings", "num_votes", 3, "bigint", 2, 2)]
+    assert sorted((r.filmid, str(r.avg_rating), r.num_votes)
+                  for r in spark.table("title_ratings").collect()) == [
         ("tt1", "8.2", 100), ("tt2", "None", 7)]
-    jobs.register_tables(spark, {"staged_title_ratings": folder + "/staged/title_ratings"})
-    assert spark.table("staged_title_ratings").count() == 3
 
 
 def test_replayed_batch_changes_nothing(spark):
@@ -217,3 +220,41 @@ def test_quarantine_holds_each_reject_once(spark, sf001):
     run_until_caught_up([start_review_quarantine(stream, folders, interval=None)])
     got = read_rejects(spark, folders).select("msg_partition", "msg_offset", "value", "reason")
     assert as_bag(got.collect()) == as_bag(R.review_rejects(messages).collect())
+
+
+def test_messages_without_an_id_all_count(spark):
+    topic = tempfile.mkdtemp(prefix="topic-", dir="/tmp")
+    folders = StreamFolders(tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
+    big = (1 << 62) + 1
+    rows = [(None, None, None, review(0, "A (2000)", 3)[3])] * 3 + [
+        review(big, "A (2000)", 5), review(big, "A (2000)", 5), review(big + 1, "A (2000)", 6),
+        review(-5, "A (2000)", 2, partition=None)]
+    spark.createDataFrame(rows, MESSAGES).write.mode("append").parquet(topic)
+    run_until_caught_up([start_review_totals(message_file_stream(spark, topic), folders,
+                                             interval=None)])
+    assert [(r.total_score, r.num_votes) for r in read_review_totals(spark, folders).collect()] == [
+        (22, 6)]
+
+
+def test_running_job_removes_folders_that_snapshots_cover(spark):
+    import os
+
+    from marquee.streaming.reviews import read_topic_account
+
+    topic = tempfile.mkdtemp(prefix="topic-", dir="/tmp")
+    folders = StreamFolders(tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
+    for part in range(7):
+        # Every second offset, the first one of each file also in the file before.
+        rows = [review(part * 20 + 2 * i, "Film (2000)", 5) for i in range(11)]
+        rows.append((0, part * 20 + 1, None, "not json"))
+        spark.createDataFrame(rows, MESSAGES).coalesce(1).write.mode("append").parquet(topic)
+    stream = message_file_stream(spark, topic, max_files_per_trigger=1)
+    run_until_caught_up([start_review_totals(stream, folders, interval=None,
+                                             batches_per_snapshot=2)])
+    left = [f for f in os.listdir(folders.totals) if f.startswith("batch_id")]
+    assert sorted(left) == ["batch_id=4", "batch_id=5", "batch_id=6"]
+    assert [f for f in os.listdir(folders.compacted)] == ["upto=5"]
+    assert [tuple(r) for r in read_review_totals(spark, folders).collect()] == [
+        ("Film (2000)", 71 * 5, 71)]
+    assert [tuple(r) for r in read_topic_account(spark, folders).collect()] == [
+        (0, 0, 140, 78, 63, 6, 71, 7)]
