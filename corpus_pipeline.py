@@ -40,9 +40,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages out of the texts that occur in earlier ones."""
-    cut = repeats.remove_repeats(docs, whole_characters=True)
-    text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
-    return _with_text(cut.withColumn("text", text), docs.columns)
+    # Other columns keep their values even if they bear the names of results.
+    own = {c: f"own_{c}" for c in docs.columns if c not in ("doc_id", "text")}
+    cut = repeats.remove_repeats(docs.withColumnsRenamed(own), whole_characters=True)
+    text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string")).alias("text")
+    cut = cut.select("doc_id", text, *(F.col(new).alias(c) for c, new in own.items()))
+    return _with_text(cut, docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -160,8 +160,10 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 4000) -> Quali
     chosen, counts = per_class(everyone, "label", rows_per_class)
     if not counts.get(0) or not counts.get(1):
         return None
-    sample = docs.join(F.broadcast(chosen), "doc_id")  # three bounded classes of two numbers
-    tags = len([c for c in ("source", "lang") if c in docs.columns])
+    tags = [c for c in ("source", "lang") if c in docs.columns]
+    # Three bounded classes of two numbers each.
+    sample = docs.select("doc_id", "text", *tags).join(F.broadcast(chosen), "doc_id")
+    tags = len(tags)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in tb.blocks(batches):

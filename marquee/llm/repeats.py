@@ -288,18 +288,20 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
     (``kept`` is empty).  Repeated rows are one document and lose the same
     bytes; so do different texts under one id, none of which is earlier than
     the other at the same place.  Rows without an id are neither searched nor
-    cut.
+    cut.  Columns of ``docs`` that bear the results' names give way to them.
     """
-    docs = docs.withColumn("version", F.pmod(F.xxhash64("text"), F.lit(2**31 - 1)).cast("int"))
+    columns = [c for c in docs.columns if c not in ("kept", "n_removed", "n_spans")]
+    docs = docs.select(*columns, F.pmod(F.xxhash64("text"), F.lit(2**31 - 1)).cast("int").alias(
+        "_text_version"))
     known = docs.filter("doc_id is not null")
     spans = repeated_spans(known.select(
-        "doc_id", "version", F.coalesce("text", F.lit("")).alias("text")), length)
-    by_document = spans.groupBy("doc_id", "version").agg(
-        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    joined = known.join(by_document, ["doc_id", "version"], "left").unionByName(
+        "doc_id", F.col("_text_version").alias("version"),
+        F.coalesce("text", F.lit("")).alias("text")), length)
+    by_document = spans.groupBy("doc_id", F.col("version").alias("_text_version")).agg(
+        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_text_spans"))
+    joined = known.join(by_document, ["doc_id", "_text_version"], "left").unionByName(
         docs.filter("doc_id is null"), allowMissingColumns=True)
-    columns = [c for c in docs.columns if c != "version"]
-    joined = joined.select(*columns, "spans")
+    joined = joined.select(*columns, "_text_spans")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
