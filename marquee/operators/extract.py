@@ -229,7 +229,7 @@ def crawl_queue(current: DataFrame) -> DataFrame:
         F.min(F.size(table_rows("html")) > 0).alias("has_rows"))
     read = lifetime.where("settled and has_rows").select("offset")
     # The next page to read is the first one that follows a read page and is not read itself.
-    start = current.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("offset"))
+    start = current.sparkSession.range(1).select(F.col("id").alias("offset"))
     following = start.unionByName(read.where(F.col("offset") % LIFETIME_PAGE_ROWS == 0)
                                   .select((F.col("offset") + LIFETIME_PAGE_ROWS).alias("offset")))
     next_page = following.join(read, "offset", "left_anti").agg(F.min("offset").alias("offset"))
