@@ -5,7 +5,8 @@ regular expressions on the JVM side cut them into rows and cells without a
 per-row parser.  Only the decoding of character references (``&amp;``,
 ``&#39;`` ...) runs in Python, as an Arrow-batched pandas UDF over the
 standard library's HTML5 decoder, and only for text that holds an ``&``.
-Nested tables are not supported.
+Pages with tables inside table cells, which regular expressions cannot cut,
+are first rewritten in Python as flat rows.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ HAS_CELL = r"(?i)<td\b"
 ANY_TAG = rf"(?s)<[A-Za-z/!?]{_TAG_BODY}>"
 ANCHOR_OPEN_TAG = rf"(?is)<a\b{_TAG_BODY}>"
 HAS_ANCHOR = r"(?i)<a\b"
+# A table that begins before the one around it ends.
+NESTED_TABLE = r"(?i)<table\b[^<]*+(?:<(?!/?table\b)[^<]*+)*+<table\b"
 # Comments, and script or style bodies, hold no table cells.
 NOT_CONTENT = r"(?is)<!--.*?-->|<(script|style)\b[^>]*>.*?</\1\s*>"
 
@@ -60,8 +63,14 @@ def attribute(tag_attrs: str | Column, name: str) -> Column:
 
 
 def table_rows(html_col: str | Column) -> Column:
-    """The inner markup of every <tr> that holds a <td>, in page order."""
-    rows = F.regexp_extract_all(content(html_col), F.lit(ROW_PATTERN), F.lit(1))
+    """The inner markup of every <tr> that holds a <td>, in page order.
+
+    The rows of a table within a cell follow the row around them, whose cell
+    keeps their text too.
+    """
+    page = content(html_col)
+    flat = flat_rows(F.when(col(html_col).rlike(NESTED_TABLE), page))
+    rows = F.regexp_extract_all(F.coalesce(flat, page), F.lit(ROW_PATTERN), F.lit(1))
     return F.filter(rows, lambda r: r.rlike(HAS_CELL))
 
 
@@ -107,6 +116,43 @@ def link_segment(href: str | Column, after: str, stop: str = "/?") -> Column:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+_TABLE_TAG = re.compile(rf"(?is)<(/?)(table|tr|td|th)\b{_TAG_BODY}>")
+
+
+def _flattened(page):
+    rows = []
+    tables = [{"row": None, "cell": None}]  # the open ones, innermost last
+    end = 0
+    for tag in _TABLE_TAG.finditer(page):
+        for table in tables:
+            if table["cell"] is not None:
+                table["cell"].append(page[end:tag.start()])
+        end = tag.end()
+        closing, name = tag[1], tag[2].lower()
+        if name == "table":
+            if not closing:
+                tables.append({"row": None, "cell": None})
+            elif len(tables) > 1:
+                tables.pop()
+            continue
+        table = tables[-1]
+        table["cell"] = None
+        if name == "tr":
+            table["row"] = None if closing else []
+            if not closing:
+                rows.append(table["row"])
+        elif name == "td" and not closing and table["row"] is not None:
+            table["cell"] = [tag[0]]
+            table["row"].append(table["cell"])
+    return "".join("<tr>" + "".join("".join(c) + "</td>" for c in row) + "</tr>" for row in rows)
+
+
+@F.pandas_udf(T.StringType())
+def flat_rows(pages: pd.Series) -> pd.Series:
+    """The table rows of each page, with those of nested tables after the row around them."""
+    return pages.map(lambda p: None if p is None else _flattened(p))
+
+
 def _decode_one(value):
     if value is None or "&" not in value:
         return value

@@ -110,7 +110,7 @@ def crew_names(crew: DataFrame, names: DataFrame) -> DataFrame:
     long = slots.select("filmid", F.explode_outer(filled).alias("s")).select(
         "filmid", "s.slot", "s.id")
     people = names.select("id", "name").where(F.col("id").isNotNull())
-    named = left_join_on_key(long, people, "id", spread_by=["filmid", "slot"])
+    named = left_join_on_key(long, people, key="id", spread_by=["filmid", "slot"])
     return named.groupBy("filmid").agg(*[
         F.max(F.when(F.col("slot") == s, F.col("name"))).alias(s) for s in CREW_NAME_COLUMNS])
 

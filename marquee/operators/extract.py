@@ -8,7 +8,7 @@ get their film id through the release pages by one join on the release id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import integer_of, week_key
@@ -47,6 +47,12 @@ def _exploded_rows(pages: DataFrame, keep: list[str], top_n: int | None = None)
         *keep, (F.col("_pos") + 1).cast("int").alias("row_pos"), "tr")
 
 
+def _parsed_once(rows: DataFrame, cells: Column, *keep: str) -> DataFrame:
+    """``keep`` and the row's ``_cells``.  They pass through a generator, so that
+    each use of the cells reads them instead of parsing the row again."""
+    return rows.select(*keep, F.explode(F.array(cells)).alias("_cells"))
+
+
 def page_cells(current: DataFrame) -> DataFrame:
     """Every <td> of every current page: url, row_pos, cell_pos, text, href, classes."""
     rows = _exploded_rows(current, ["url"])
@@ -115,11 +121,11 @@ def weekend_rows(current: DataFrame, top_n: int | None = WEEKEND_TOP_N) -> DataF
     """
     rows = _exploded_rows(weekend_pages(current), ["url", "yr_week"], top_n)
     visible = F.filter(row_cells("tr"), lambda c: ~c["hidden"])
-    parsed = rows.select(
+    parsed = _parsed_once(rows, visible, "url", "yr_week", "row_pos").select(
         "url", "yr_week", "row_pos",
-        F.size(visible).cast("int").alias("cells"),
-        F.transform(visible, lambda c: c["text"]).alias("_raw_texts"),
-        link_segment(F.get(visible, 2)["href"], "release/").alias("release_id"),
+        F.size("_cells").cast("int").alias("cells"),
+        F.col("_cells.text").alias("_raw_texts"),
+        link_segment(F.get("_cells", 2)["href"], "release/").alias("release_id"),
     )
     decoded = parsed.withColumn("_texts", decode_texts("_raw_texts"))
     fields = [F.get(F.col("_texts"), i).alias(name) for i, name in enumerate(WEEKEND_FIELDS)]
@@ -136,7 +142,7 @@ def resolve_weekend_rows(rows: DataFrame, release_ids: DataFrame) -> DataFrame:
     """
     ids = release_ids.groupBy("release_id").agg(F.min("filmid").alias("filmid"))
     good = rows.where(F.col("cells") == len(WEEKEND_FIELDS))
-    joined = left_join_on_key(good, ids, "release_id", spread_by=["url", "row_pos"])
+    joined = left_join_on_key(good, ids, key="release_id", spread_by=["url", "row_pos"])
     return joined.select(
         "url", "row_pos", "release_id",
         integer_of("rank").alias("rank"),
@@ -178,12 +184,11 @@ def lifetime_rows(current: DataFrame) -> DataFrame:
                    .agg(F.min("offset")))
     used = pages.where(F.coalesce(F.col("offset") < first_empty.scalar(), F.lit(True)))
     rows = _exploded_rows(used, ["url"])
-    cells = row_cells("tr")
-    parsed = rows.select(
+    parsed = _parsed_once(rows, row_cells("tr"), "url", "row_pos").select(
         "url", "row_pos",
-        F.size(cells).cast("int").alias("cells"),
-        F.transform(cells, lambda c: c["text"]).alias("_raw_texts"),
-        link_segment(F.get(cells, 1)["href"], "title/", "/").alias("filmid"),
+        F.size("_cells").cast("int").alias("cells"),
+        F.col("_cells.text").alias("_raw_texts"),
+        link_segment(F.get("_cells", 1)["href"], "title/", "/").alias("filmid"),
     )
     decoded = parsed.withColumn("_texts", decode_texts("_raw_texts"))
     fields = [F.get(F.col("_texts"), i).alias(n) for i, n in enumerate(LIFETIME_FIELDS)]

@@ -23,16 +23,17 @@ def spread_null_key(key: str | Column, *spread_by: str | Column) -> Column:
     return F.coalesce(k.cast("string"), stand_in)
 
 
-def left_join_on_key(left: DataFrame, right: DataFrame, key: str,
+def left_join_on_key(left: DataFrame, *rights: DataFrame, key: str,
                      spread_by: list[str | Column]) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` USING (key), with one row per left row when
-    ``right`` is unique on ``key``.
+    """``left`` LEFT JOIN each of ``rights`` USING (key), with one row per left
+    row when these are unique on ``key``.  ``left`` is shuffled by the key once.
 
     Left rows whose key is NULL cannot match; they get a spread stand-in key
     so that a large NULL group is not one task.  A hot non-NULL key is left
     to adaptive execution, which splits skewed join partitions.
     """
     jk = "_join_key"
-    l2 = left.withColumn(jk, spread_null_key(key, *spread_by))
-    r2 = right.withColumnRenamed(key, jk)
-    return l2.join(r2, jk, "left").drop(jk)
+    joined = left.withColumn(jk, spread_null_key(key, *spread_by))
+    for right in rights:
+        joined = joined.join(right.withColumnRenamed(key, jk), jk, "left")
+    return joined.drop(jk)

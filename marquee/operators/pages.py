@@ -17,26 +17,21 @@ def url_path(url):
     return F.regexp_extract(url, URL_PATH, 1)
 
 
-def current_pages(pages: DataFrame, partitions: int | None = None) -> DataFrame:
+def current_pages(pages: DataFrame) -> DataFrame:
     """Per url, the fetch with the latest ``fetched_at``.
 
     Rows equal in url and fetched_at are stored copies of one fetch, so any
     of them stands for it.  The top-1 filter is planned as a partial window
     group limit before the shuffle by url, so copies and older fetches of a
     url are dropped map-side: a url holding a large share of all fetches
-    costs one row per map task, not one task.  The current pages (one per
-    url, so hashing by url is even) are then spread over ``partitions``
-    (default: the session's shuffle partitions).  That count is fixed rather
-    than left to adaptive coalescing because cutting HTML costs far more CPU
-    per byte than the shuffle measures.  Filters on the url (page kind) are
-    pushed below both shuffles, so each job moves only its own pages.
+    costs one row per map task, not one task.  Pages are cut where this one
+    shuffle leaves them.  Filters on the url (page kind) are pushed below it,
+    so each job moves only its own pages.
     """
-    n = partitions or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     latest = Window.partitionBy("url").orderBy(F.col("fetched_at").desc())
     return (pages.withColumn("_fetch_order", F.row_number().over(latest))
             .where(F.col("_fetch_order") == 1)
-            .drop("_fetch_order")
-            .repartition(n, "url"))
+            .drop("_fetch_order"))
 
 
 def weekend_pages(current: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def with_live_rating(enriched: DataFrame, live: DataFrame) -> DataFrame:
     rows = enriched.withColumn("own_key", film_key("title", "startyear"))
     spread = ["yr_week", "rank", "title", "filmid", "gross"]
     joined = left_join_on_key(rows.withColumn("film_key", F.col("own_key")), shown,
-                              "film_key", spread_by=spread)
+                              key="film_key", spread_by=spread)
     return joined.drop("avg_rating", "num_votes").withColumnsRenamed(
         {"live_avg_rating": "avg_rating", "live_num_votes": "num_votes"})
 
@@ -46,14 +46,13 @@ def chart_with_live_ratings(enriched: DataFrame, live: DataFrame) -> DataFrame:
                         "title", "own_key", "avg_rating", "num_votes")
 
 
-def opening_weekend_report(requests: DataFrame, film_keys: DataFrame,
-                           enriched: DataFrame, live: DataFrame) -> DataFrame:
-    """For each requested film key: every chart row of its opening week, with
-    crew lists, lifetime figures and live rating.  ``requests`` has a
-    ``film_key`` column; an unknown key gives no rows."""
-    weeks = requests.select("film_key").join(film_keys, "film_key", "inner")
+def opening_weekend_report(requests: DataFrame, enriched: DataFrame,
+                           live: DataFrame) -> DataFrame:
+    """For each requested film: every chart row of its opening week, with crew
+    lists, lifetime figures and live rating.  ``requests`` are rows of the
+    published film keys (film_key, yr_week)."""
     rows = with_live_rating(enriched, live).drop("film_key")
-    report = weeks.join(rows, "yr_week", "inner")
+    report = requests.select("film_key", "yr_week").join(rows, "yr_week", "inner")
     return report.select(
         F.col("film_key").alias("filmname"),
         week_label("yr_week").alias("week"),
@@ -119,7 +118,7 @@ def served_report_for_film(spark: SparkSession, serving_root: str, film: str,
     week = week_rows.first()
     chart = tables["chart"].where(F.col("chart_key").startswith(week.yr_week) if week
                                   else F.lit(False)).drop("chart_key")
-    return opening_weekend_report(week_rows, week_rows, chart,
+    return opening_weekend_report(week_rows, chart,
                                   live_of(chart, tables["ratings"], totals))
 
 

@@ -46,7 +46,7 @@ def lifetime_by_film(lifetime: DataFrame) -> DataFrame:
 def chart_with_lifetime(chart: DataFrame, lifetime: DataFrame) -> DataFrame:
     """Each weekly chart row with its film's all-time rank and gross."""
     spread = [F.col(c) for c in WEEKLY_COLUMNS]
-    joined = left_join_on_key(chart, lifetime_by_film(lifetime), "filmid", spread_by=spread)
+    joined = left_join_on_key(chart, lifetime_by_film(lifetime), key="filmid", spread_by=spread)
     return joined.select(*WEEKLY_COLUMNS, "lifetime_rank", "lifetime_gross")
 
 
@@ -55,13 +55,12 @@ def enriched_weekly_chart(chart: DataFrame, lifetime: DataFrame,
     """Every weekly chart row with lifetime figures, catalog facts, rating and
     crew names; catalog columns are NULL for unknown, unrated or adult films.
 
-    Both lookups are joined on the film id, so the chart is shuffled by film
-    id once and the second join reuses that partitioning.
+    Both lookups share one join key, so the chart is shuffled by film id once.
     """
-    with_lifetime = chart_with_lifetime(chart, lifetime)
     facts = details.select("filmid", *CATALOG_FACTS, *CREW_NAME_COLUMNS)
     spread = [F.col(c) for c in WEEKLY_COLUMNS]
-    joined = left_join_on_key(with_lifetime, facts, "filmid", spread_by=spread)
+    joined = left_join_on_key(chart, lifetime_by_film(lifetime), facts, key="filmid",
+                              spread_by=spread)
     return joined.select(*ENRICHED_COLUMNS)
 
 
@@ -74,7 +73,7 @@ def keyed_openings(openings: DataFrame, rated: DataFrame) -> DataFrame:
     """Openings with the film key formed from the chart title and the rated
     title's start year (NULL when no key can be formed)."""
     years = rated.select("filmid", "startyear")
-    joined = left_join_on_key(openings, years, "filmid", spread_by=["title"])
+    joined = left_join_on_key(openings, years, key="filmid", spread_by=["title"])
     return joined.select("title", "filmid", "yr_week",
                          film_key("title", "startyear").alias("film_key"))
 
@@ -157,7 +156,7 @@ def unmatched_chart_films(chart: DataFrame, titles: DataFrame,
     per_film = chart.groupBy("filmid").agg(F.count(F.lit(1)).alias("chart_rows"))
     t = titles.select("filmid", F.lit(True).alias("_in_catalog"), "adult")
     r = ratings.select("filmid", F.lit(True).alias("_rated")).distinct()
-    joined = (left_join_on_key(per_film, t, "filmid", spread_by=["chart_rows"])
+    joined = (left_join_on_key(per_film, t, key="filmid", spread_by=["chart_rows"])
               .join(r, "filmid", "left"))
     reason = (F.when(F.col("filmid").isNull(), "no_id")
               .when(F.col("_in_catalog").isNull(), "not_in_catalog")
@@ -197,7 +196,7 @@ def chart_run_gross(chart: DataFrame, lifetime: DataFrame) -> DataFrame:
         F.max(money(F.col("total_gross"))).alias("last_total_gross"))
     all_time = lifetime_by_film(lifetime).select(
         "filmid", money(F.col("lifetime_gross")).alias("lifetime_gross"))
-    joined = left_join_on_key(runs, all_time, "filmid", spread_by=["title"])
+    joined = left_join_on_key(runs, all_time, key="filmid", spread_by=["title"])
     share = F.round(F.col("charted_gross").cast("decimal(38,6)")
                     / F.nullif(F.col("lifetime_gross"), F.lit(0)).cast("decimal(38,6)"), 4)
     return joined.select("title", "filmid", "weeks_charted", "charted_gross",

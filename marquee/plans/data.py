@@ -2,8 +2,8 @@
 
 Each property is a plan, built once per ``FilmData`` and shared by the
 queries that use it.  Nothing is computed until an action runs, except the
-weekly chart, which is landed on first use so that plans reading it several
-times extract the pages once.
+weekly chart and the film keys of its openings, which are landed on first use
+so that plans reading them several times build them once.
 """
 
 from __future__ import annotations
@@ -120,7 +120,7 @@ class FilmData:
 
     @cached_property
     def keyed_openings(self) -> DataFrame:
-        return V.keyed_openings(self.openings, self.rated)
+        return materialize(V.keyed_openings(self.openings, self.rated), "keyed-openings")
 
     @cached_property
     def key_winners(self) -> DataFrame:

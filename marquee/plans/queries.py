@@ -200,7 +200,7 @@ def recovered_film_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def director_filmographies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every director's charted films in order of opening."""
     d = FilmData(spark, base_dir)
-    winners = materialize(d.key_winners, "key-winners")
+    winners = d.key_winners
     return V.director_filmographies(winners, d.crew, d.names, d.chart, d.lifetime)
 
 
@@ -224,7 +224,7 @@ def review_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def misnamed_review_films(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews that miss their film's key only by letter case or spaces."""
     d = FilmData(spark, base_dir)
-    return V.misnamed_review_films(d.review_totals, materialize(d.film_keys, "film-keys"))
+    return V.misnamed_review_films(d.review_totals, d.film_keys)
 
 
 def live_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -248,7 +248,7 @@ def chart_with_live_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 def opening_weekend_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Opening-weekend top-ten chart of every published film."""
     d = FilmData(spark, base_dir)
-    return RP.opening_weekend_report(d.film_keys, d.film_keys, d.enriched, d.live)
+    return RP.opening_weekend_report(d.film_keys, d.enriched, d.live)
 
 
 def first_film_key(d: FilmData):
@@ -264,14 +264,12 @@ def opening_weekend_report_for_film(spark: SparkSession, base_dir: str,
     The film's week comes first; only that week's chart rows are enriched, and
     only the counters of their films are added up."""
     d = FilmData(spark, base_dir)
-    winners = materialize(d.key_winners, "key-winners")
-    keys = V.film_keys(winners)
-    key = F.lit(film) if film is not None else keys.agg(F.min("film_key")).scalar()
-    request = keys.where(F.col("film_key") == key)
+    key = F.lit(film) if film is not None else first_film_key(d)
+    request = d.film_keys.where(F.col("film_key") == key)
     found = request.first()
     chart = materialize(d.week(F.lit(found.yr_week if found else None)), "week-chart")
-    live = RP.live_of(chart, V.rating_seed(winners, d.rated), d.review_totals)
-    return RP.opening_weekend_report(request, request, chart, live)
+    live = RP.live_of(chart, d.seed, d.review_totals)
+    return RP.opening_weekend_report(request, chart, live)
 
 
 def published_film_report(spark: SparkSession, base_dir: str,
@@ -380,10 +378,8 @@ def film_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     without a key are written aside as rejects."""
     d = FilmData(spark, base_dir)
     root = fresh_dir(spark, "film-keys")
-    keyed = materialize(d.keyed_openings, "keyed-openings", f"{root}/keyed_openings")
-    winners = V.key_winners(keyed)
-    V.film_key_rejects(keyed, winners).write.mode("overwrite").parquet(f"{root}/rejects")
-    return materialize(V.film_keys(winners), "film-keys", f"{root}/film_keys")
+    d.film_key_rejects.write.mode("overwrite").parquet(f"{root}/rejects")
+    return materialize(d.film_keys, "film-keys", f"{root}/film_keys")
 
 
 def rating_seed(spark: SparkSession, base_dir: str) -> DataFrame:

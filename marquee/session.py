@@ -15,10 +15,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job here is planned for: adaptive execution re-plans joins
 # from runtime sizes (broadcast only what measures small, split skewed
-# partitions) and coalesces small shuffle partitions.
+# partitions) and coalesces small shuffle partitions.  Pages compress to a small
+# part of the HTML that a task has to cut, so small partitions stay apart while
+# there are cores for them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

@@ -232,3 +232,14 @@ def test_markup_edge_cases(spark):
     cells = [(r.row_pos, r.cell_pos, r.text, r.href, r.classes)
              for r in X.page_cells(current_pages(df)).orderBy("cell_pos").collect()]
     assert cells == [(1, 1, "5 < 6 < 7", None, ["x"]), (1, 2, "T", "/release/rl9/", [])]
+
+
+def test_tables_within_cells_keep_the_cells_around_them(spark):
+    html = page(['<tr><td>a<table><tr><th>h</th><td class="x">b <a href="/n">c</a></td></tr>'
+                 "<tr><td>d</table></td><td>e</td></tr>", "<tr><td>f</td></tr>"])
+    df = spark.createDataFrame([("/p", T0, 200, html)],
+                               "url string, fetched_at timestamp, status int, html string")
+    got = [(r.row_pos, r.cell_pos, r.text, r.href, r.classes)
+           for r in X.page_cells(current_pages(df)).orderBy("row_pos", "cell_pos").collect()]
+    assert got == [(1, 1, "ahb cd", "/n", []), (1, 2, "e", None, []), (2, 1, "b c", "/n", ["x"]),
+                   (3, 1, "d", None, []), (4, 1, "f", None, [])]

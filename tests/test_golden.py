@@ -117,9 +117,8 @@ def test_enriched_chart_keeps_every_row(golden):
 
 
 def test_report_for_one_film(spark, golden):
-    requests = spark.createDataFrame([("Harbor Lights (1999)",)], "film_key string")
-    report = RP.opening_weekend_report(requests, V.film_keys(golden["winners"]),
-                                       golden["enriched"], golden["live"])
+    requests = V.film_keys(golden["winners"]).where("film_key = 'Harbor Lights (1999)'")
+    report = RP.opening_weekend_report(requests, golden["enriched"], golden["live"])
     got = sorted((r.rank, r.title, r.directors, r.writers, r.lifetime_gross, r.lifetime_rank,
                   r.avg_rating, r.num_votes, r.startyear, r.week, r.filmname)
                  for r in report.collect())
@@ -133,9 +132,8 @@ def test_report_for_one_film(spark, golden):
 
 
 def test_unknown_film_gives_no_rows(spark, golden):
-    requests = spark.createDataFrame([("Unlisted (1900)",)], "film_key string")
-    report = RP.opening_weekend_report(requests, V.film_keys(golden["winners"]),
-                                       golden["enriched"], golden["live"])
+    requests = V.film_keys(golden["winners"]).where("film_key = 'Unlisted (1900)'")
+    report = RP.opening_weekend_report(requests, golden["enriched"], golden["live"])
     assert report.count() == 0
 
 

@@ -1,10 +1,12 @@
 """Physical plans of every query: no Cartesian products or nested-loop joins,
-no row-at-a-time Python, and Python only where HTML text is decoded."""
+no row-at-a-time Python, and Python only where HTML text is decoded or tables
+within table cells are made flat."""
 
 import inspect
 
 import pytest
 
+from marquee.functions.html import CELL_PATTERN
 from marquee.plans import queries as Q
 
 QUERIES = sorted(name for name, fn in inspect.getmembers(Q, inspect.isfunction)
@@ -26,7 +28,22 @@ def test_plan_shape(spark, sf0001, name):
     assert "BatchEvalPython" not in plan
     for line in plan.splitlines():
         if "ArrowEvalPython" in line:
-            assert "decode_text" in line
+            assert "decode_text" in line or "flat_rows" in line
+
+
+def test_the_report_builds_its_inputs_once(spark, sf0001):
+    plan = executed_plan(Q.opening_weekend_report(spark, sf0001))
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") <= 16
+
+
+def test_chart_rows_are_parsed_once(spark, sf001):
+    from marquee.operators import extract as X
+    from marquee.plans.data import FilmData
+
+    rows = X.weekend_rows(FilmData(spark, sf001).pages)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(CELL_PATTERN) == 1
 
 
 def test_lookup_on_loaded_catalog_reaches_the_scan(spark, sf0001):

@@ -30,7 +30,7 @@ def test_published_keys_unique_and_present(films):
 
 
 def test_every_film_is_in_its_own_report(films):
-    report = RP.opening_weekend_report(films.film_keys, films.film_keys, films.enriched,
+    report = RP.opening_weekend_report(films.film_keys, films.enriched,
                                        films.live)
     winners = films.key_winners.select("film_key", "title")
     own = report.join(winners, (report.filmname == winners.film_key)
@@ -58,6 +58,6 @@ def test_spread_join_equals_left_join(spark, left, right):
     l_df = spark.createDataFrame(left, "k string, v int")
     r_df = spark.createDataFrame([(k, f"r{k}") for k in right if k is not None],
                                  "k string, w string")
-    got = left_join_on_key(l_df, r_df, "k", spread_by=["v"]).select("k", "v", "w")
+    got = left_join_on_key(l_df, r_df, key="k", spread_by=["v"]).select("k", "v", "w")
     expected = l_df.join(r_df, "k", "left").select("k", "v", "w")
     assert as_bag(got.collect()) == as_bag(expected.collect())

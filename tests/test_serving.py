@@ -39,7 +39,7 @@ def test_served_report_equals_computed_report(spark, served):
     film = d.film_keys.orderBy("film_key").first().film_key
     served_rows = RP.served_report_for_film(spark, root, film)
     requests = d.film_keys.where(d.film_keys.film_key == film)
-    computed = RP.opening_weekend_report(requests, d.film_keys, d.enriched, d.live)
+    computed = RP.opening_weekend_report(requests, d.enriched, d.live)
     assert served_rows.count() > 0
     assert as_bag(served_rows.collect()) == as_bag(computed.collect())
     assert as_bag(Q.opening_weekend_report_for_film(spark, d.base_dir, film).collect()) == as_bag(
