@@ -59,17 +59,22 @@ MORE_RULES = (
 def trigram_query(rule: Rule) -> list[set[frozenset[str]]]:
     """What every match holds: for each item of the list, all triples of one of its sets.
 
-    An empty list asks for nothing.  Triples are in lower case.
+    An empty list asks for nothing.  Triples are in lower case and ASCII.
     """
+    parsed = parser.parse(rule.pattern, rule.flags)
+    # Without regard to case, these also match letters outside ASCII, such as the long s.
+    folded = set("iks") if not parsed.state.flags & re.ASCII and (
+        parsed.state.flags & re.IGNORECASE or re.search(r"\(\?[a-z]*i", rule.pattern)) else set()
     clauses: list[set[frozenset[str]]] = []
     strings = {""}
 
     def close() -> None:
-        triples = {frozenset(s[i:i + 3] for i in range(len(s) - 2)) for s in strings}
+        triples = {frozenset(t for t in (s[i:i + 3] for i in range(len(s) - 2))
+                             if t.isascii() and not folded & set(t)) for s in strings}
         if frozenset() not in triples:
             clauses.append(triples)
 
-    for part in _strings(parser.parse(rule.pattern, rule.flags)):
+    for part in _strings(parsed):
         longer = part and {a + b for a in strings for b in part}
         if longer and len(longer) <= MOST_STRINGS:
             strings = longer
