@@ -71,6 +71,11 @@ def _page(data: np.ndarray, offsets: np.ndarray, tags: list[list]) -> np.ndarray
     return out
 
 
+def _even(weights: np.ndarray) -> np.ndarray:
+    """Weights with a mean of one, so that a penalty counts the same for any sample."""
+    return weights * (len(weights) / weights.sum())
+
+
 @dataclass
 class View:
     """One classifier: standardized inputs, coefficients and calibration."""
@@ -81,17 +86,18 @@ class View:
     calibration: tuple[float, float] = (1.0, 0.0)
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray) -> View:
-        mean, scale = x.mean(0), x.std(0) + 1e-3
+    def fit(cls, x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> View:
+        mean = np.average(x, 0, weights)
+        scale = np.sqrt(np.average((x - mean) ** 2, 0, weights)) + 1e-3
         inputs = np.append((x - mean) / scale, np.ones((len(x), 1)), 1)
-        return cls(mean, scale, logistic_fit(inputs, y, penalty=20.0))
+        return cls(mean, scale, logistic_fit(inputs, y, _even(weights), penalty=20.0))
 
     def raw(self, x: np.ndarray) -> np.ndarray:
         return (x - self.mean) / self.scale @ self.coefficients[:-1] + self.coefficients[-1]
 
-    def calibrate(self, x: np.ndarray, y: np.ndarray) -> None:
+    def calibrate(self, x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> None:
         inputs = np.stack([self.raw(x), np.ones(len(x))], 1)
-        self.calibration = tuple(logistic_fit(inputs, y))
+        self.calibration = tuple(logistic_fit(inputs, y, _even(weights)))
 
     def logit(self, x: np.ndarray) -> np.ndarray:
         return self.calibration[0] * self.raw(x) + self.calibration[1]
@@ -120,9 +126,10 @@ def _views(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, tags: in
             _page(data, offsets, [rows.column(2 + i).to_pylist() for i in range(tags)]))
 
 
-def cotrain(content: np.ndarray, page: np.ndarray, label: np.ndarray, rounds: int = 5,
-            share: float = 0.05) -> QualityModel:
-    """Fits both views; ``label`` is 0, 1 or -1 for unlabelled.
+def cotrain(content: np.ndarray, page: np.ndarray, label: np.ndarray, weights: np.ndarray,
+            rounds: int = 5, share: float = 0.05) -> QualityModel:
+    """Fits both views; ``label`` is 0, 1 or -1 for unlabelled, and ``weights`` says how
+    many documents each row stands for.
 
     In each round either view labels the ``share`` of unlabelled rows it is
     surest about, in the classes' known proportion, for the other view.
@@ -133,9 +140,9 @@ def cotrain(content: np.ndarray, page: np.ndarray, label: np.ndarray, rounds: in
     for t in taught:
         t[held] = -1
     free = np.flatnonzero(label < 0)
-    rate = label[learned].mean()
+    rate = np.average(label[learned], weights=weights[learned])
     for turn in range(rounds + 1):
-        fitted = [View.fit(x[t >= 0], t[t >= 0]) for x, t in zip(views, taught)]
+        fitted = [View.fit(x[t >= 0], t[t >= 0], weights[t >= 0]) for x, t in zip(views, taught)]
         if turn == rounds or not len(free):
             break
         for own, other in ((0, 1), (1, 0)):
@@ -145,14 +152,15 @@ def cotrain(content: np.ndarray, page: np.ndarray, label: np.ndarray, rounds: in
             taught[other][order[:low]] = 0
             taught[other][order[len(order) - min(high, len(order) - low):]] = 1
     for view, x in zip(fitted, views):
-        view.calibrate(x[held], label[held])
+        view.calibrate(x[held], label[held], weights[held])
     both = np.stack([v.logit(x[held]) for v, x in zip(fitted, views)] + [np.ones(len(held))], 1)
-    return QualityModel(*fitted, logistic_fit(both, label[held]))
+    return QualityModel(*fitted, logistic_fit(both, label[held], _even(weights[held])))
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 4000) -> QualityModel | None:
     """Learns from documents with ``labels`` (doc_id, quality 0 or 1) and unlabelled ones,
-    at most about ``rows_per_class`` of each kind; None without both classes."""
+    at most about ``rows_per_class`` of each kind, which count as often as their kind
+    occurs; None without both classes."""
     known = labels.filter("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(
         F.max("quality").cast("int").alias("label"))
     everyone = docs.select("doc_id").join(known, "doc_id", "left").select(
@@ -176,7 +184,11 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 4000) -> Quali
     rows = _inputs(sample, "label").mapInArrow(run, "doc_id long, label int, inputs binary")
     table = rows.toPandas().sort_values(["doc_id"], kind="stable")
     inputs = np.stack([np.frombuffer(r, np.float32) for r in table["inputs"]])
-    return cotrain(inputs[:, :CONTENT_SIZE], inputs[:, CONTENT_SIZE:], table["label"].to_numpy())
+    label = table["label"].to_numpy()
+    weights = np.ones(len(label))
+    for value, n in counts.items():
+        weights[label == value] = n / max(1, (label == value).sum())
+    return cotrain(inputs[:, :CONTENT_SIZE], inputs[:, CONTENT_SIZE:], label, weights)
 
 
 def score(docs: DataFrame, model: QualityModel | None) -> DataFrame:
