@@ -1,10 +1,9 @@
 """Joining texts whose sets of word n-grams are alike.
 
-Every distinct text gets one MinHash path for each tree of a forest.  Sorted
-paths are tries: texts with a long common prefix are likely alike.  Prefixes
-are shortened from the full depth until texts at the threshold share one in
-some tree with the wanted recall.  Texts that meet this way form groups, and
-within a group the sets of n-grams themselves decide.
+Every distinct text gets ``TREES`` keys, each a hash of several MinHash values.
+Their number is the same for all texts: the largest, up to ``DEPTH``, with which
+texts at the threshold share a key with the wanted recall.  Texts that share a
+key form groups, and within a group the sets of n-grams themselves decide.
 """
 
 from __future__ import annotations
