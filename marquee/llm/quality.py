@@ -2,9 +2,13 @@
 
 One sees only the text's words, the other only what is known about the page:
 its source, its language and the text's length and layout.  Starting from the
-labelled documents, each round lets either one label the unlabelled documents
-it is surest about, for the other to learn from.  Both scores are then
-calibrated on labelled documents held back from the rounds, and combined.
+labelled documents, each round lets either one score all unlabelled documents
+and label those it is surest about, for the other to learn from.  Both scores
+are then calibrated on labelled documents held back from the rounds, and
+combined.
+
+Models are fitted on bounded samples, of the labelled documents and of those
+that each round labels; sampled rows count as often as what they stand for.
 """
 
 from __future__ import annotations
@@ -19,11 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm import textblocks as tb
+from marquee.llm.landing import land
 from marquee.llm.sampling import logistic_fit, per_class, sigmoid
 
 CONTENT_SIZE = 512
 TAG_SIZE = 32
 LAYOUT_SIZE = 12
+STEPS = 1000  # scores are counted in steps of a thousandth
 
 
 def _content(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -93,7 +99,8 @@ class View:
         return cls(mean, scale, logistic_fit(inputs, y, _even(weights), penalty=20.0))
 
     def raw(self, x: np.ndarray) -> np.ndarray:
-        return (x - self.mean) / self.scale @ self.coefficients[:-1] + self.coefficients[-1]
+        slope = self.coefficients[:-1] / self.scale
+        return x @ slope + (self.coefficients[-1] - self.mean @ slope)
 
     def calibrate(self, x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> None:
         inputs = np.stack([self.raw(x), np.ones(len(x))], 1)
@@ -126,69 +133,170 @@ def _views(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, tags: in
             _page(data, offsets, [rows.column(2 + i).to_pylist() for i in range(tags)]))
 
 
-def cotrain(content: np.ndarray, page: np.ndarray, label: np.ndarray, weights: np.ndarray,
-            rounds: int = 5, share: float = 0.05) -> QualityModel:
-    """Fits both views; ``label`` is 0, 1 or -1 for unlabelled, and ``weights`` says how
-    many documents each row stands for.
+def _split(inputs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Both views' inputs from their stored bytes."""
+    rows = tb.string_bytes(inputs)[0].view(np.float32).reshape(-1, CONTENT_SIZE + LAYOUT_SIZE
+                                                               + TAG_SIZE)
+    return rows[:, :CONTENT_SIZE], rows[:, CONTENT_SIZE:]
+
+
+def _place(doc_id: np.ndarray, salt: int) -> np.ndarray:
+    """A number from 0 to 1 for each document, the same in every run."""
+    return (tb.mix(tb.mix(doc_id.astype(np.uint64)) + np.uint64(salt)) >> np.uint64(12)) / 2.0**52
+
+
+@dataclass
+class Lesson:
+    """What a round's views teach: each labels rows below its first cut-off 0 for the
+    other view, and rows from its second one on 1."""
+
+    views: list[View]
+    cuts: list[tuple[float, float]]
+
+
+def _taught(inputs: tuple, doc_id: np.ndarray, lessons: list[Lesson]) -> list[np.ndarray]:
+    """The labels that rows got in ``lessons`` for either view to learn from, -1 without."""
+    labels = [np.full(len(doc_id), -1) for _ in inputs]
+    for turn, lesson in enumerate(lessons):
+        # The fraction orders rows of one step, anew in each round.
+        fraction = _place(doc_id, turn + 1)
+        for own, (low, high) in enumerate(lesson.cuts):
+            sure = np.floor(lesson.views[own].raw(inputs[own]) * STEPS) + fraction
+            label = labels[1 - own]
+            new = label < 0
+            label[new & (sure < low)] = 0
+            label[new & (sure >= high)] = 1
+    return labels
+
+
+def _score_counts(rows: DataFrame, known: DataFrame, views: list[View],
+                  lessons: list[Lesson]) -> list[tuple]:
+    """For each view the steps of its scores, ascending, and how many rows have each,
+    among all unlabelled rows that it has not labelled yet."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs, doc_id = _split(batch.column(1)), batch.column(0).to_numpy()
+            labels = _taught(inputs, doc_id, lessons)
+            steps = [pa.array(np.floor(view.raw(inputs[own]) * STEPS).astype(np.int64),
+                              mask=labels[1 - own] >= 0) for own, view in enumerate(views)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *steps],
+                                             ["doc_id", "content", "page"])
+
+    counted = rows.mapInArrow(run, "doc_id long, content long, page long").join(
+        known, "doc_id", "left_anti").select(
+        F.posexplode(F.array("content", "page")).alias("own", "step")).filter(
+        "step is not null").groupBy("own", "step").agg(
+        F.count("*").alias("n")).toPandas().sort_values("step")
+    return [tuple(counted.loc[counted["own"] == own, c].to_numpy() for c in ("step", "n"))
+            for own in range(len(views))]
+
+
+def _cut(steps: np.ndarray, counts: np.ndarray, rows: int) -> float:
+    """The score in steps, with a fraction of the last one, below which ``rows`` rows lie."""
+    below = np.append(0, np.cumsum(counts))
+    at = min(int(np.searchsorted(below, rows, "right")) - 1, len(steps) - 1)
+    return float(steps[at] + (rows - below[at]) / counts[at])
+
+
+def _newly_taught(rows: DataFrame, known: DataFrame, lessons: list[Lesson],
+                  shares: tuple[float, float]) -> list:
+    """Inputs and labels of unlabelled rows that the last lesson labelled, for each view; ``shares``
+    says which part of the rows labelled 0 and 1 to take."""
 
-    In each round either view labels the ``share`` of unlabelled rows it is
-    surest about, in the classes' known proportion, for the other view.
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs, doc_id = _split(batch.column(1)), batch.column(0).to_numpy()
+            before = _taught(inputs, doc_id, lessons[:-1])
+            for view, label in enumerate(_taught(inputs, doc_id, lessons)):
+                taken = np.flatnonzero((before[view] < 0) & (label >= 0) & (
+                    _place(doc_id, 0) < np.array(shares)[label]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc_id[taken]), pa.array(np.full(len(taken), view)),
+                     pa.array(label[taken]),
+                     pa.array([r.tobytes() for r in inputs[view][taken]], pa.binary())],
+                    ["doc_id", "view", "label", "inputs"])
+
+    taught = rows.mapInArrow(run, "doc_id long, view long, label long, inputs binary").join(
+        known, "doc_id", "left_anti").toPandas().sort_values(["doc_id", "inputs"])
+    found = []
+    for view, width in enumerate((CONTENT_SIZE, LAYOUT_SIZE + TAG_SIZE)):
+        own = taught[taught["view"] == view]
+        found.append((np.frombuffer(b"".join(own["inputs"]), np.float32).reshape(-1, width),
+                      own["label"].to_numpy()))
+    return found
+
+
+def cotrain(views: tuple[np.ndarray, np.ndarray], label: np.ndarray, weights: np.ndarray,
+            rows: DataFrame, known: DataFrame, rows_per_class: int, rounds: int = 5,
+            share: float = 0.05) -> QualityModel:
+    """Fits both views on labelled rows, where ``weights`` says how many documents each
+    stands for, and on those of ``rows`` (doc_id, inputs) that are not in ``known``.
+
+    In each round either view labels the ``share`` of all unlabelled documents it
+    is surest about, in the classes' known proportion, for the other view.  Of
+    these the other view learns from at most about ``rows_per_class`` over all
+    rounds for each label, weighted to stand for the rest.
     """
-    known = np.flatnonzero(label >= 0)
-    held, learned = known[::4], np.setdiff1d(known, known[::4])
-    views, taught = (content, page), [label.copy(), label.copy()]
-    for t in taught:
-        t[held] = -1
-    free = np.flatnonzero(label < 0)
-    rate = np.average(label[learned], weights=weights[learned])
+    held = np.arange(len(label)) % 4 == 0
+    learned = [(x[~held], label[~held], weights[~held]) for x in views]
+    rate = np.average(label[~held], weights=weights[~held])
+    lessons: list[Lesson] = []
     for turn in range(rounds + 1):
-        fitted = [View.fit(x[t >= 0], t[t >= 0], weights[t >= 0]) for x, t in zip(views, taught)]
-        if turn == rounds or not len(free):
+        fitted = [View.fit(*part) for part in learned]
+        if turn == rounds:
             break
-        for own, other in ((0, 1), (1, 0)):
-            open_rows = free[taught[other][free] < 0]
-            order = open_rows[np.argsort(fitted[own].raw(views[own][open_rows]), kind="stable")]
-            low, high = int(len(free) * share * (1 - rate)), int(len(free) * share * rate)
-            taught[other][order[:low]] = 0
-            taught[other][order[len(order) - min(high, len(order) - low):]] = 1
+        counts = _score_counts(rows, known, fitted, lessons)
+        if not turn:
+            total = int(counts[0][1].sum())
+            low, high = int(total * share * (1 - rate)), int(total * share * rate)
+        if not low + high:
+            break
+        lessons.append(Lesson(fitted, [
+            (_cut(steps, n, min(low, n.sum())), _cut(steps, n, max(n.sum() - high, low)))
+            if len(n) else (-np.inf, np.inf) for steps, n in counts]))
+        shares = tuple(min(1.0, rows_per_class / rounds / max(1, n)) for n in (low, high))
+        learned = [tuple(map(np.concatenate, zip(part, (x, y, 1 / np.array(shares)[y]))))
+                   for part, (x, y) in zip(learned, _newly_taught(rows, known, lessons, shares))]
     for view, x in zip(fitted, views):
         view.calibrate(x[held], label[held], weights[held])
-    both = np.stack([v.logit(x[held]) for v, x in zip(fitted, views)] + [np.ones(len(held))], 1)
+    both = np.stack([v.logit(x[held]) for v, x in zip(fitted, views)] + [np.ones(held.sum())], 1)
     return QualityModel(*fitted, logistic_fit(both, label[held], _even(weights[held])))
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 4000) -> QualityModel | None:
-    """Learns from documents with ``labels`` (doc_id, quality 0 or 1) and unlabelled ones,
-    at most about ``rows_per_class`` of each kind, which count as often as their kind
-    occurs; None without both classes."""
-    known = labels.filter("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(
-        F.max("quality").cast("int").alias("label"))
-    everyone = docs.select("doc_id").join(known, "doc_id", "left").select(
-        "doc_id", F.coalesce("label", F.lit(-1)).alias("label")).distinct()
-    chosen, counts = per_class(everyone, "label", rows_per_class)
+    """Learns from documents with ``labels`` (doc_id, quality 0 or 1) and from all
+    unlabelled ones; None without both classes.
+
+    At most about ``rows_per_class`` labelled documents of each class are used, which
+    count as often as their class occurs, and as many that the views label.
+    """
+    known = land(labels.filter("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(
+        F.max("quality").cast("int").alias("label")), "labels")
+    chosen, counts = per_class(docs.select("doc_id").distinct().join(known, "doc_id"), "label",
+                               rows_per_class)
     if not counts.get(0) or not counts.get(1):
         return None
-    tags = [c for c in ("source", "lang") if c in docs.columns]
-    # Three bounded classes of two numbers each.
-    sample = docs.select("doc_id", "text", *tags).join(F.broadcast(chosen), "doc_id")
-    tags = len(tags)
+    tags = len([c for c in ("source", "lang") if c in docs.columns])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in tb.blocks(batches):
-            content, page = _views(rows, data, offsets, tags)
+            inputs = np.append(*_views(rows, data, offsets, tags), 1)
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), rows.column(2 + tags),
-                 pa.array([r.tobytes() for r in np.append(content, page, 1)], pa.binary())],
-                ["doc_id", "label", "inputs"])
-
-    rows = _inputs(sample, "label").mapInArrow(run, "doc_id long, label int, inputs binary")
-    table = rows.toPandas().sort_values(["doc_id"], kind="stable")
-    inputs = np.stack([np.frombuffer(r, np.float32) for r in table["inputs"]])
-    label = table["label"].to_numpy()
+                [rows.column(0), pa.array([r.tobytes() for r in inputs], pa.binary())],
+                ["doc_id", "inputs"])
+
+    # Landed, since every round reads them.
+    rows = land(_inputs(docs.filter("doc_id is not null")).mapInArrow(
+        run, "doc_id long, inputs binary"), "inputs")
+    # Two bounded classes of two numbers each.
+    table = rows.join(F.broadcast(chosen), "doc_id").toPandas().sort_values(["doc_id", "inputs"])
+    label = table["label"].to_numpy().astype(np.int64)
     weights = np.ones(len(label))
     for value, n in counts.items():
         weights[label == value] = n / max(1, (label == value).sum())
-    return cotrain(inputs[:, :CONTENT_SIZE], inputs[:, CONTENT_SIZE:], label, weights)
+    return cotrain(_split(pa.array(table["inputs"], pa.binary())), label, weights,
+                   rows, known, rows_per_class)
 
 
 def score(docs: DataFrame, model: QualityModel | None) -> DataFrame:
