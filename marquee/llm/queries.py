@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from marquee.llm import (
     bpe,
+    filter_audit,
     langid,
     near_duplicates,
     packing,
+    personal_data,
     quality,
     repeats,
     secrets,
     toxicity,
     vectors,
+    whitening,
 )
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, table_glob
 
 
 def tokenizer_path(name: str) -> str:
@@ -115,3 +118,37 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     rows = read_table(spark, sf_dir, "embeddings")
     return vectors.nearest(rows, rows.filter("vec_id % 100 = 0"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five filters removes from the documents, in every order of applying them."""
+    return filter_audit.audit(table_glob(sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data of every document: counts of the confirmed kinds, a digest and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, sf_dir, "documents"))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds) & (s["score"] == 1.0))
+
+    base = list(personal_data.STRICT)
+    return found.select(
+        "doc_id", *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in base),
+        F.sha2(secrets.spans_text(of(*base)), 256).alias("base_sha256"),
+        secrets.spans_text(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's first 16 whitened components, one row each."""
+    grid, size = whitening.on_grid(read_table(spark, sf_dir, "embeddings"))
+    model = whitening.fit(grid, size)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, "
+                                         "whitened double, explained double, identity_error double")
+    rows = whitening.whiten(grid, model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        "deviation", "whitened", F.get(F.lit(model.explained.tolist()), "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"))
