@@ -104,6 +104,8 @@ class Encoder:
         self.known = HashIndex(CACHED_WORDS)
         self.ids, self.begins, self.sizes = (np.empty(0, np.int32), np.empty(0, np.int64),
                                              np.empty(0, np.int64))
+        self.text, self.text_begins, self.lengths = (np.empty(0, np.uint8), np.empty(0, np.int64),
+                                                     np.empty(0, np.int64))
 
     def encode(self, data: np.ndarray, starts: np.ndarray,
                ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,13 +123,38 @@ class Encoder:
                 parts = [self.encode(data, starts[:half], ends[:half]),
                          self.encode(data, starts[half:], ends[half:])]
                 return tuple(np.concatenate(p) for p in zip(*parts))
-            ids, sizes = self._encode_new(data, starts[missing[at]], ends[missing[at]])
+            begins, lengths = starts[missing[at]], (ends - starts)[missing[at]]
+            ids, sizes = self._encode_new(data, begins, begins + lengths)
             self.known.put(new, np.arange(len(self.sizes), len(self.sizes) + len(new)))
             self.begins = np.append(self.begins, len(self.ids) + np.cumsum(sizes) - sizes)
             self.ids, self.sizes = np.append(self.ids, ids), np.append(self.sizes, sizes)
+            self.text_begins = np.append(self.text_begins,
+                                         len(self.text) + np.cumsum(lengths) - lengths)
+            self.text = np.append(self.text, data[tb.ranges(begins, lengths)])
+            self.lengths = np.append(self.lengths, lengths)
             entry[missing] = self.known.get(hashes[missing])
         sizes = self.sizes[entry]
-        return self.ids[tb.ranges(self.begins[entry], sizes)], sizes
+        other = self._different(data, starts, ends, entry)
+        if not len(other):
+            return self.ids[tb.ranges(self.begins[entry], sizes)], sizes
+        ids, sizes[other] = self._encode_new(data, starts[other], ends[other])
+        out, begins = np.empty(sizes.sum(), np.int32), np.cumsum(sizes) - sizes
+        out[tb.ranges(begins[other], sizes[other])] = ids
+        same = np.setdiff1d(np.arange(len(entry)), other)
+        out[tb.ranges(begins[same], sizes[same])] = self.ids[
+            tb.ranges(self.begins[entry[same]], sizes[same])]
+        return out, sizes
+
+    def _different(self, data, starts, ends, entry) -> np.ndarray:
+        """Pretokens that only share the hash of the known one that they were taken for."""
+        lengths = ends - starts
+        as_long = self.lengths[entry] == lengths
+        rows = np.flatnonzero(as_long)
+        unlike = (data[tb.ranges(starts[rows], lengths[rows])]
+                  != self.text[tb.ranges(self.text_begins[entry[rows]], lengths[rows])])
+        if unlike.any():
+            as_long[np.repeat(rows, lengths[rows])[unlike]] = False
+        return np.flatnonzero(~as_long)
 
     def _encode_new(self, data, starts, ends):
         lengths = ends - starts

@@ -18,6 +18,12 @@ TEXTS = [None, "", " ", "\n", "'s", "it's I'll 'self we've!'s  x 's", "  a   b\n
          "The same text.", "The same text.", "a long text of words " * 900]
 
 
+# Two different words of letters a and b for which hashes modulo a power of two are equal.
+PARITY = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+TEXTS += [PARITY, f"x {PARITY} {PARITY.translate({97: 98, 98: 97})} {PARITY} end",
+          PARITY.translate({97: 98, 98: 97})]
+
+
 def ids(value):
     return np.frombuffer(value, "<u4").tolist()
 
