@@ -66,8 +66,10 @@ CHART_KEY_RANK_OFFSET = 1000000
 
 
 def chart_key(yr_week: str | Column, rank: str | Column) -> Column:
-    """``yr_week`` followed by ``rank + 1000000``: sorts by week, then rank."""
-    shifted = F.try_add(col(rank), F.lit(CHART_KEY_RANK_OFFSET).cast("bigint"))
+    """``yr_week`` followed by ``rank + 1000000``: sorts by week, then rank.
+
+    The sum is a decimal, since that of the largest ranks exceeds 64 bits."""
+    shifted = col(rank).cast("decimal(20,0)") + F.lit(CHART_KEY_RANK_OFFSET)
     return F.concat(col(yr_week), shifted.cast("string"))
 
 

@@ -147,10 +147,10 @@ def test_rating_display_rounds_half_up(spark):
 
 
 def test_chart_key_sorts_by_week_then_rank(spark):
-    df = spark.createDataFrame([("1999W21", 3), ("1999W21", 101), ("1999W21", None)],
-                               "yr_week string, rank bigint")
+    df = spark.createDataFrame([("1999W21", 3), ("1999W21", 101), ("1999W21", None),
+                                ("1999W21", 2**63 - 1)], "yr_week string, rank bigint")
     keys = [r.k for r in df.select(chart_key("yr_week", "rank").alias("k")).collect()]
-    assert keys == ["1999W211000003", "1999W211000101", None]
+    assert keys == ["1999W211000003", "1999W211000101", None, "1999W219223372036855775807"]
 
 
 def test_distributor_weekly_share(spark):
