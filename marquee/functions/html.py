@@ -51,15 +51,20 @@ def content(html_col: str | Column) -> Column:
 
 
 def attribute(tag_attrs: str | Column, name: str) -> Column:
-    """Value of attribute ``name`` in the attribute text of one start tag, or
-    NULL when absent.  Double-, single- and unquoted values are read."""
+    """Value of attribute ``name`` in the text of one start tag, with or without
+    the tag's ``<name``, or NULL when absent.
+
+    Attributes are read one after another, so text that looks like an attribute
+    within another's quotes is never taken for one.  The first of that name counts.
+    """
     c = col(tag_attrs)
-    lead = rf"(?is)(?:^|[\s\"'])(?:{name})\s*=\s*"
-    double = F.regexp_extract(c, lead + r'"([^"]*)"', 1)
-    single = F.regexp_extract(c, lead + r"'([^']*)'", 1)
-    bare = F.regexp_extract(c, lead + r"([^\s\"'>]+)", 1)
-    return F.when(c.rlike(lead), F.when(c.rlike(lead + '"'), double)
-                  .when(c.rlike(lead + "'"), single).otherwise(bare))
+    value = r"""(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)"""
+    other = rf"(?!{name}[\s/>=]|{name}$)[^\s/>][^\s/>=]*+(?:\s*+=\s*+{value}?+)?+"
+    found = F.regexp_extract(
+        c, rf"(?is)^(?:<[a-z]++)?+(?:[\s/]*+{other})*+[\s/]*+{name}\s*+=\s*+({value})", 1)
+    quoted = F.substring(found, 1, 1).isin('"', "'")
+    return F.when(quoted, F.substring(found, F.lit(2), F.length(found) - 2)).otherwise(
+        F.nullif(found, F.lit("")))
 
 
 def table_rows(html_col: str | Column) -> Column:

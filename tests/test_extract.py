@@ -234,6 +234,19 @@ def test_markup_edge_cases(spark):
     assert cells == [(1, 1, "5 < 6 < 7", None, ["x"]), (1, 2, "T", "/release/rl9/", [])]
 
 
+def test_attributes_are_not_read_out_of_other_attributes(spark):
+    cells = ['<td title="the class= hidden row">a</td>', "<td data-class='x' CLASS = 'y  z'>b</td>",
+             '<td><a title="see href=/no" id=n href=/yes?a=1>c</a></td>', '<td class>d</td>',
+             '<td title=\'class="hidden"\'class="one"id=x class="two">e</td>', '<td class="">f</td>',
+             '<td><a name="href=\'/no\'">g</a><a href="/second">h</a></td>', "<td / class=i/>i</td>"]
+    df = spark.createDataFrame([("/p", T0, 200, page(["<tr>" + "".join(cells) + "</tr>"]))],
+                               "url string, fetched_at timestamp, status int, html string")
+    got = X.page_cells(current_pages(df)).orderBy("cell_pos").collect()
+    assert [(r.text, r.href, r.classes) for r in got] == [
+        ("a", None, []), ("b", None, ["y", "z"]), ("c", "/yes?a=1", []), ("d", None, []),
+        ("e", None, ["one"]), ("f", None, []), ("gh", None, []), ("i", None, ["i/"])]
+
+
 def test_tables_within_cells_keep_the_cells_around_them(spark):
     html = page(['<tr><td>a<table><tr><th>h</th><td class="x">b <a href="/n">c</a></td></tr>'
                  "<tr><td>d</table></td><td>e</td></tr>", "<tr><td>f</td></tr>"])
