@@ -15,7 +15,7 @@ from marquee.functions.columns import chart_key, film_key, name_list, week_label
 from marquee.operators.catalog import DIRECTOR_SLOTS, WRITER_SLOTS
 from marquee.operators.joins import left_join_on_key
 from marquee.operators.ratings import live_ratings, rating_display
-from marquee.sources.serving import read_published
+from marquee.sources.serving import Published
 from marquee.sources.store import materialize
 
 # The serving table of review totals, kept beside the published views.
@@ -108,18 +108,22 @@ def served_report_for_film(spark: SparkSession, serving_root: str, film: str,
     """The opening-weekend report of one film from published tables alone.
 
     A key lookup gives the film's week, a prefix scan that week's chart rows,
-    and only the counters of those rows' own film keys are added up: the
-    published seed and the review totals, which are the published ones unless
-    given.
+    and lookups of those rows' own film keys the counters to add up: the published
+    seed and the review totals, which are the published ones unless given.
     """
-    tables = read_published(spark, serving_root)
-    totals = tables.get(REVIEW_TOTALS) if totals is None else totals
-    week_rows = lookup(tables["film_keys"], "film_key", film).select("film_key", "yr_week")
+    tables = Published(spark, serving_root)
+    week_rows = tables.rows("film_keys", [film]).select("film_key", "yr_week")
     week = week_rows.first()
-    chart = tables["chart"].where(F.col("chart_key").startswith(week.yr_week) if week
-                                  else F.lit(False)).drop("chart_key")
+    if week is None:
+        return opening_weekend_report(week_rows, tables.read("chart").limit(0),
+                                      tables.read("ratings").limit(0))
+    chart = tables.rows_from("chart", week.yr_week).drop("chart_key")
+    # The films of one weekend's chart.
+    keys = [r[0] for r in chart.select(film_key("title", "startyear")).collect() if r[0]]
+    if totals is None and REVIEW_TOTALS in tables.layers:
+        totals = tables.rows(REVIEW_TOTALS, keys)
     return opening_weekend_report(week_rows, chart,
-                                  live_of(chart, tables["ratings"], totals))
+                                  live_of(chart, tables.rows("ratings", keys), totals))
 
 
 def live_of(chart: DataFrame, seed: DataFrame, totals: DataFrame | None) -> DataFrame:

@@ -22,7 +22,7 @@ from marquee.session import fresh_dir
 from marquee.sources.files import (DUMP_HEADERS, read_chart_csv, read_dump_tsv,
                                    write_chart_csv)
 from marquee.functions.columns import chart_key
-from marquee.sources.serving import Publication, publish_together, read_published
+from marquee.sources.serving import Publication, publish_changes, publish_together
 from marquee.sources.store import materialize
 
 CATALOG_TABLES = ("name_basics", "title_basics", "title_crew", "title_ratings")
@@ -212,26 +212,30 @@ def batch_build(spark: SparkSession, base_dir_tables: dict[str, DataFrame],
 
 # -- serving ---------------------------------------------------------------
 
-def publish_views(spark: SparkSession, views: dict[str, DataFrame], root: str,
-                  replace: bool = True) -> dict[str, DataFrame]:
-    """Publish (upsert) the three views as serving tables under ``root``, all at once."""
+def _view_publications(views: dict[str, DataFrame]) -> dict[str, Publication]:
     chart = views["box_office_combined"].withColumn(
         "chart_key", chart_key("yr_week", "rank")).select("chart_key", *V.ENRICHED_COLUMNS)
-    return publish_together(spark, {
+    return {
         "chart": Publication(chart, "chart_key", CHART_ROW_ORDER),
         "film_keys": Publication(views["film_keys"], "film_key"),
         "ratings": Publication(views["ratings"], "film_key"),
-    }, root, replace=replace)
+    }
+
+
+def publish_views(spark: SparkSession, views: dict[str, DataFrame],
+                  root: str) -> dict[str, DataFrame]:
+    """Publish (upsert) the three views as serving tables under ``root``, all at once."""
+    return publish_together(spark, _view_publications(views), root)
 
 
 def add_weekend(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                 week: str) -> DataFrame:
     """Add the chart of one newly stored weekend to the published serving tables.
 
-    Only that week's page and the releases it links are read as charts.  Keys
-    published before keep their rows: a film that charted earlier keeps its
-    opening week.  Returns the added keys as (table, key); adding a week again
-    adds none.
+    Only that week's page and the releases it links are read as charts, and only
+    new keys are written.  Keys published before keep their rows: a film that
+    charted earlier keeps its opening week.  Returns the added keys as (table,
+    key); adding a week again adds none.
     """
     pages = current_pages(tables["chart_pages"])
     work = fresh_dir(spark, "new-weekend")
@@ -242,12 +246,7 @@ def add_weekend(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                         "weekend-chart", f"{work}/chart")
     catalog = {n: TYPERS[n](tables[n]) for n in CATALOG_TABLES}
     build_views(spark, chart, X.lifetime_chart(X.lifetime_rows(pages)), catalog, f"{work}/views")
-    before = read_published(spark, root)
-    after = publish_views(spark, read_views(spark, f"{work}/views"), root, replace=False)
-    added = []
-    for table, key in (("chart", "chart_key"), ("film_keys", "film_key"), ("ratings", "film_key")):
-        keys = after[table].select(key)
-        if table in before:
-            keys = keys.join(before[table].select(key), key, "left_anti")
-        added.append(keys.select(F.lit(table).alias("table"), F.col(key).alias("key")))
-    return union_all(added)
+    new = _view_publications(read_views(spark, f"{work}/views"))
+    added = publish_changes(spark, new, root, replace=False)
+    return union_all([rows.select(F.lit(table).alias("table"), F.col(new[table].key).alias("key"))
+                      for table, rows in added.items()])

@@ -1,12 +1,15 @@
-"""Key-sorted serving tables with versioned upserts, and their cell form.
+"""Key-sorted serving tables that take upserts as small layers, and their cell form.
 
-A serving table holds one row per key, range-partitioned and sorted by key,
-so a lookup by key or key prefix reads few row groups.  Publishing upserts:
-incoming rows replace whole rows with equal keys and all other keys stay.
-Every publish writes complete new version folders and only then appends
-the versions to a small log; readers take the newest logged versions, so
-they never see a half-written table, nor new and old tables mixed, and the
-files being read are never overwritten.  Rows with a NULL key are written aside as rejects.
+A serving table holds one row per key.  Publishing writes only the incoming
+rows, sorted by key, as a new layer; in a table, the newest layer that holds a
+key gives its row.  ``fold`` merges all layers into one from time to time.
+A publish first writes complete new folders and then one small log entry for
+all its tables, so readers never see a half-written table, nor new and old
+tables mixed, and the files being read are never overwritten.  Rows with a
+NULL key are written aside as rejects.
+
+Each layer notes the lowest and the highest key of every file, so a lookup by
+key or key prefix opens only files that can hold it.
 
 The cell form is the sparse (key, family:column, value) layout of a wide
 key-value store: one cell per non-NULL field, text as UTF-8 bytes and
@@ -16,46 +19,25 @@ counters as 8-byte big-endian integers.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, DecimalType, LongType, StructType
 
 from marquee.functions.columns import chart_key_rank
-from marquee.sources.store import read_if_written
-
-LOG = "_versions"
-LOG_SCHEMA = "table string, version int, path string, published_at timestamp"
-
-
-def _log_path(root: str) -> str:
-    return f"{root.rstrip('/')}/{LOG}"
-
+from marquee.sources.store import create_text, read_if_written
 
-def published_paths(spark: SparkSession, root: str) -> dict[str, tuple[int, str]]:
-    """Newest version and its folder of every table published under ``root``.
-
-    All come from one reading of the log, so tables published together are
-    seen together.
-    """
-    log = read_if_written(spark, _log_path(root), LOG_SCHEMA)
-    if log is None:
-        return {}
-    newest = log.groupBy("table").agg(F.max("version").alias("version"),
-                                      F.max_by("path", "version").alias("path"))
-    return {r.table: (r.version, r.path) for r in newest.collect()}
-
-
-def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Every table published under ``root``, in its newest version."""
-    return {t: spark.read.parquet(path) for t, (_, path) in published_paths(spark, root).items()}
-
-
-def read_serving(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    newest = published_paths(spark, root).get(table)
-    return None if newest is None else spark.read.parquet(newest[1])
+LOG = "_log"
+LOG_SCHEMA = ("version int, published_at timestamp, layers array<struct<table string, path string, "
+              "key string, format string, folded array<int>>>")
+# Marks keys that a layer removes; only in layers that remove any.
+REMOVED = "_removed"
+LAYERS_PER_FOLD = 30
 
 
 def one_row_per_key(df: DataFrame, key: str, prefer: tuple[str, ...] = ()) -> DataFrame:
@@ -70,58 +52,213 @@ def one_row_per_key(df: DataFrame, key: str, prefer: tuple[str, ...] = ()) -> Da
     return best.select(*[key if c == key else F.col(f"_row.{c}").alias(c) for c in df.columns])
 
 
+class Published:
+    """The tables under one folder as one reading of the log shows them, so that
+    tables published together are seen together."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        # One row for each publish since the log began.
+        log = read_if_written(spark, f"{self.root}/{LOG}", LOG_SCHEMA, "json")
+        entries = [] if log is None else log.where("version is not null").select(
+            "version", "published_at", F.inline("layers")).collect()
+        self.last_version = max((e.version for e in entries), default=0)
+        self.layers: dict[str, list[Row]] = {}
+        for e in sorted(entries, key=lambda e: e.version):
+            # A folded layer comes first: what it doesn't hold was published later.
+            older = self.layers.get(e.table, [])
+            self.layers[e.table] = [*older, e] if e.folded is None else [
+                e, *(x for x in older if x.version not in e.folded)]
+
+    def _merged(self, table: str, parts: list[DataFrame]) -> DataFrame:
+        """Rows of several layers, oldest first, with the newest row of every key.
+
+        Only the keys of later layers meet the first one, which is by far the largest.
+        """
+        key = self.layers[table][0].key
+
+        def present(df: DataFrame) -> DataFrame:
+            return df.where(~F.coalesce(REMOVED, F.lit(False))).drop(REMOVED) \
+                if REMOVED in df.columns else df
+
+        first, *later = parts
+        if not later:
+            return present(first)
+        changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                         [df.withColumn("_layer", F.lit(n)) for n, df in enumerate(later)])
+        newest = changes.drop("_layer")
+        if len(later) > 1:
+            newest = changes.groupBy(key).agg(F.max_by(F.struct(*newest.columns), "_layer")
+                                              .alias("_row")).select("_row.*")
+        return present(first).join(changes.select(key), key, "left_anti").unionByName(
+            present(newest))
+
+    def read(self, table: str) -> DataFrame | None:
+        """The whole table, or None when it was never published."""
+        layers = self.layers.get(table)
+        return None if layers is None else self._merged(
+            table, [self.spark.read.format(e.format).load(e.path) for e in layers])
+
+    def _files(self, table: str, can_hold: Column) -> DataFrame:
+        layers = self.layers.get(table)
+        if layers is None:
+            raise ValueError(f"serving table {table} has not been published under {self.root}")
+        ranges = reduce(DataFrame.unionByName, [
+            self.spark.read.parquet(f"{e.path}/_ranges").withColumn("version", F.lit(e.version))
+            for e in layers])
+        files: dict[int, list[str]] = {}
+        for r in ranges.where(can_hold).select("version", "file").collect():
+            files.setdefault(r.version, []).append(r.file)
+        parts = []
+        for e in layers:
+            reader = self.spark.read.format(e.format)
+            if e.version in files:
+                parts.append(reader.load([f"{e.path}/{f}" for f in files[e.version]]))
+        # Without any file, an empty table of the first layer's columns.
+        return self._merged(table, parts or [
+            self.spark.createDataFrame([], self.spark.read.format(layers[0].format).load(
+                layers[0].path).schema)])
+
+    def rows(self, table: str, keys: Iterable[str]) -> DataFrame:
+        """Rows of a few keys, from the files that can hold one of them."""
+        keys = sorted(set(keys))
+        first, last = F.col("first"), F.col("last")
+        held = F.exists(F.lit(keys).cast("array<string>"), lambda k: (first <= k) & (k <= last))
+        column = F.col(self.layers[table][0].key) if table in self.layers else None
+        files = self._files(table, held)
+        return files.where(column == keys[0] if len(keys) == 1 else column.isin(keys))
+
+    def rows_from(self, table: str, prefix: str) -> DataFrame:
+        """Rows whose key starts with ``prefix``, from the files that can hold any."""
+        can_hold = (F.col("last") >= prefix) & (
+            (F.col("first") < prefix) | F.col("first").startswith(prefix))
+        return self._files(table, can_hold).where(
+            F.col(self.layers[table][0].key).startswith(prefix))
+
+
+def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Every table published under ``root``, all as of one moment."""
+    now = Published(spark, root)
+    return {table: now.read(table) for table in now.layers}
+
+
+def read_serving(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    return Published(spark, root).read(table)
+
+
 @dataclass
 class Publication:
-    """Rows for one serving table, its key, and the columns that choose among
-    rows with equal keys."""
+    """Rows for one serving table, its key, and the columns that choose among rows
+    with equal keys; ``removed`` holds keys (in a column of the key's name) whose rows go."""
     rows: DataFrame
     key: str
     prefer: tuple[str, ...] = ()
-
-
-def publish_together(spark: SparkSession, tables: dict[str, Publication], root: str,
-                     replace: bool = True, partitions: int | None = None) -> dict[str, DataFrame]:
+    removed: DataFrame | None = None
+    format: str = "parquet"
+
+
+def _write_layer(rows: DataFrame, key: str, path: str, fmt: str, partitions: int | None) -> int:
+    """Writes rows sorted by key with each file's range of keys; returns how many there are."""
+    spread = (partitions, key) if partitions else (key,)
+    rows.repartitionByRange(*spread).sortWithinPartitions(key).write.format(fmt).mode(
+        "errorifexists").save(path)
+    written = rows.sparkSession.read.format(fmt).load(path)
+    (written.groupBy(F.col("_metadata.file_name").alias("file"))
+     .agg(F.min(key).alias("first"), F.max(key).alias("last"), F.count(F.lit(1)).alias("rows"))
+     .coalesce(1).write.parquet(f"{path}/_ranges"))
+    return rows.sparkSession.read.parquet(f"{path}/_ranges").agg(F.sum("rows")).first()[0] or 0
+
+
+def _log_layers(spark: SparkSession, root: str, after: int, layers: list[dict]) -> int:
+    """Makes layers visible under the next free version, which is returned."""
+    version = after + 1
+    stamp = _dt.datetime.now(_dt.timezone.utc).isoformat()
+    while not create_text(spark, f"{root}/{LOG}/{version:09d}.json", json.dumps(
+            {"version": version, "published_at": stamp, "layers": layers})):
+        version += 1  # another publish took it meanwhile
+    return version
+
+
+def publish_changes(spark: SparkSession, tables: dict[str, Publication], root: str,
+                    replace: bool = True, partitions: int | None = None) -> dict[str, DataFrame]:
     """Upsert rows into several serving tables, which readers then see all at once.
 
     Incoming rows replace published rows with equal keys; with ``replace=False``
-    the published ones stay.  Returns the new versions.
+    the published ones stay.  Only the rows that this adds or replaces are
+    written, and returned by table.  A publish that changes nothing makes no version.
     """
-    before = published_paths(spark, root)
-    n = partitions or spark.sparkContext.defaultParallelism
-    stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    root = root.rstrip("/")
+    before = Published(spark, root)
     # A publish that stopped before it was logged leaves its folders; the next takes others.
     attempt = uuid.uuid4().hex[:12]
-    log = []
+    layers, written = [], {}
     for table, new in tables.items():
-        last, path = before.get(table, (0, None))
-        (new.rows.where(F.col(new.key).isNull())
-         .withColumn("reason", F.lit("null_key"))
-         .write.mode("append").parquet(f"{root}/_rejects/{table}/v={last + 1}"))
         rows = one_row_per_key(new.rows, new.key, new.prefer)
-        if path is not None:
-            current = spark.read.parquet(path)
-            if replace:
-                current = current.join(rows.select(new.key), new.key, "left_anti")
-            else:
-                rows = rows.join(current.select(new.key), new.key, "left_anti")
-            rows = current.unionByName(rows)
-        target = f"{root}/{table}/v={last + 1}-{attempt}"
-        (rows.repartitionByRange(n, new.key).sortWithinPartitions(new.key)
-         .write.mode("errorifexists").parquet(target))
-        log.append((table, last + 1, target, stamp))
-    # One file holds the entries of all tables, and it appears as a whole.
-    spark.createDataFrame(log, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
-    return {table: spark.read.parquet(target) for table, _, target, _ in log}
+        if not replace and table in before.layers:
+            taken = before.read(table).select(new.key).join(
+                rows.select(new.key), new.key, "left_semi")
+            rows = rows.join(taken, new.key, "left_anti")
+        if new.removed is not None:
+            gone = new.removed.select(new.key).distinct().withColumn(REMOVED, F.lit(True))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        path = f"{root}/{table}/{attempt}"
+        count = _write_layer(rows, new.key, path, new.format, partitions)
+        written[table] = spark.read.format(new.format).load(path)
+        if count or table not in before.layers:
+            layers.append({"table": table, "path": path, "key": new.key, "format": new.format})
+        (new.rows.where(F.col(new.key).isNull()).withColumn("reason", F.lit("null_key"))
+         .write.mode("append").parquet(f"{root}/_rejects/{table}/v={before.last_version + 1}"))
+    if layers:
+        _log_layers(spark, root, before.last_version, layers)
+    return written
+
+
+def publish_together(spark: SparkSession, tables: dict[str, Publication], root: str,
+                     replace: bool = True, partitions: int | None = None) -> dict[str, DataFrame]:
+    """``publish_changes``, returning the whole tables as they are afterwards."""
+    publish_changes(spark, tables, root, replace, partitions)
+    now = Published(spark, root)
+    for table in tables:
+        if len(now.layers[table]) > LAYERS_PER_FOLD:
+            fold(spark, root, table, partitions)
+            now = Published(spark, root)
+    return {table: now.read(table) for table in tables}
 
 
 def publish(spark: SparkSession, incoming: DataFrame, root: str, table: str, key: str,
             partitions: int | None = None) -> DataFrame:
-    """Upsert ``incoming`` into serving table ``table`` by ``key`` and return
-    the newly published version."""
+    """Upsert ``incoming`` into serving table ``table`` by ``key`` and return the table."""
     return publish_together(spark, {table: Publication(incoming, key)}, root,
                             partitions=partitions)[table]
 
 
+def fold(spark: SparkSession, root: str, table: str, partitions: int | None = None) -> None:
+    """Merge all layers of a table into one, so that reading it costs one scan again.
+
+    What is published meanwhile stays a layer on top of it.
+    """
+    root = root.rstrip("/")
+    now = Published(spark, root)
+    layers = now.layers[table]
+    path, key, fmt = f"{root}/{table}/{uuid.uuid4().hex[:12]}", layers[0].key, layers[0].format
+    _write_layer(now.read(table), key, path, fmt, partitions)
+    _log_layers(spark, root, now.last_version, [{
+        "table": table, "path": path, "key": key, "format": fmt,
+        "folded": sorted({v for e in layers for v in [e.version, *(e.folded or [])]})}])
+
+
+def replaced_folders(spark: SparkSession, root: str, before: _dt.datetime) -> DataFrame:
+    """(table, path) of layers that were folded before a moment (in UTC), for whoever
+    cleans up the store: no reader that started later opens them."""
+    log = read_if_written(spark, f"{root.rstrip('/')}/{LOG}", LOG_SCHEMA, "json")
+    if log is None:
+        return spark.createDataFrame([], "table string, path string")
+    layers = log.select("version", "published_at", F.inline("layers"))
+    folds = layers.where(F.col("published_at") < F.lit(before.replace(tzinfo=_dt.timezone.utc))
+                         ).select("table", F.explode("folded").alias("version")).distinct()
+    return layers.join(folds, ["table", "version"], "left_semi").select("table", "path")
+
+
 # -- cells -----------------------------------------------------------------
 
 def _cell_value(c: Column, dtype: DataType, as_counter: bool) -> Column:
@@ -180,20 +317,13 @@ def chart_cells_to_rows(cells: DataFrame, schema: StructType) -> DataFrame:
 
 # -- lookups ---------------------------------------------------------------
 
-def lookup_key(spark: SparkSession, root: str, table: str, key: str, value: str) -> DataFrame:
-    """Rows of the current serving table whose ``key`` equals ``value``.  The
-    equality reaches the Parquet scan, and the key-sorted files let it skip
-    row groups by their min/max statistics."""
-    current = read_serving(spark, root, table)
-    if current is None:
-        raise ValueError(f"serving table {table} has not been published under {root}")
-    return current.where(F.col(key) == F.lit(value))
-
-
-def scan_prefix(spark: SparkSession, root: str, table: str, key: str, prefix: str) -> DataFrame:
-    """Rows of the current serving table whose ``key`` starts with ``prefix``
-    (pushed to the scan as a string prefix filter)."""
-    current = read_serving(spark, root, table)
-    if current is None:
-        raise ValueError(f"serving table {table} has not been published under {root}")
-    return current.where(F.col(key).startswith(prefix))
+def lookup_key(spark: SparkSession, root: str, table: str, value: str) -> DataFrame:
+    """The row of the serving table whose key is ``value``.  The equality reaches the
+    scan too, where it skips row groups by their smallest and largest keys."""
+    return Published(spark, root).rows(table, [value])
+
+
+def scan_prefix(spark: SparkSession, root: str, table: str, prefix: str) -> DataFrame:
+    """Rows of the serving table whose key starts with ``prefix`` (pushed to the scan
+    as a string prefix filter)."""
+    return Published(spark, root).rows_from(table, prefix)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,17 +21,33 @@ def materialize(df: DataFrame, label: str, path: str | None = None) -> DataFrame
     return df.sparkSession.read.parquet(target)
 
 
-def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet.
+def read_if_written(spark: SparkSession, path: str, schema: str,
+                    fmt: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None when nothing was written there yet.
     Every other fault, such as missing rights, stays an error."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small new file; False if there is one of that name already."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        out = files.create(target, False)
+    except Py4JJavaError as e:
+        if e.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+            return False
+        raise
+    out.write(bytearray(text.encode()))
+    out.close()
+    return True
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller wrote itself in this run."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

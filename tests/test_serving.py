@@ -1,6 +1,7 @@
 """Published serving tables: key lookups reach the scan, and the report served
 from them equals the report computed from the input tables."""
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -9,7 +10,10 @@ from marquee.operators import report as RP
 from marquee.plans import jobs
 from marquee.plans import queries as Q
 from marquee.plans.data import FilmData
-from marquee.sources.serving import lookup_key, publish, read_published, scan_prefix
+from marquee.sources import serving
+from marquee.sources.serving import (Publication, Published, fold, lookup_key, publish,
+                                     publish_changes, publish_together, read_published,
+                                     read_serving, replaced_folders, scan_prefix)
 from tests.conftest import as_bag
 
 
@@ -25,11 +29,12 @@ def served(spark, sf0001):
 
 
 def test_lookups_are_pushed_to_the_scan(spark, served):
-    _, root = served
-    plan = lookup_key(spark, root, "film_keys", "film_key", "X (1999)")._jdf \
+    d, root = served
+    film = d.film_keys.agg({"film_key": "min"}).first()[0]
+    plan = lookup_key(spark, root, "film_keys", film)._jdf \
         .queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(film_key), EqualTo(film_key,X (1999))]" in plan
-    plan = scan_prefix(spark, root, "chart", "chart_key", "1977W01")._jdf \
+    assert f"PushedFilters: [IsNotNull(film_key), EqualTo(film_key,{film})]" in plan
+    plan = scan_prefix(spark, root, "chart", "1977W01")._jdf \
         .queryExecution().executedPlan().toString()
     assert "StringStartsWith(chart_key,1977W01)" in plan
 
@@ -49,7 +54,6 @@ def test_served_report_equals_computed_report(spark, served):
 
 def test_published_keys_are_unique_and_sorted(spark, served):
     _, root = served
-    from marquee.sources.serving import read_serving
     chart = read_serving(spark, root, "chart")
     keys = [r.chart_key for r in chart.select("chart_key").collect()]
     assert len(keys) == len(set(keys)) and None not in keys
@@ -69,3 +73,62 @@ def test_adding_the_newest_weekend_equals_publishing_all_pages(spark, served):
     expected = read_published(spark, whole)
     for name, table in read_published(spark, f"{root}/tables").items():
         assert as_bag(table.collect()) == as_bag(expected[name].collect())
+
+
+def table_of(spark, rows, columns="k string, v bigint"):
+    return spark.createDataFrame(rows, columns)
+
+
+def test_a_publish_writes_only_its_own_rows(spark, tmp_path):
+    root = str(tmp_path)
+    many = table_of(spark, [(f"key{i:04d}", i) for i in range(1000)])
+    publish(spark, many, root, "t", "k", partitions=8)
+    new = {"t": Publication(table_of(spark, [("key0005", -5), ("key2000", 1), ("key2000", 0)]), "k",
+                            removed=table_of(spark, [("key0007", 0)]))}
+    assert publish_changes(spark, new, root)["t"].count() == 3
+    expected = {f"key{i:04d}": i for i in range(1000)} | {"key0005": -5, "key2000": 0}
+    del expected["key0007"]
+    assert dict(map(tuple, read_serving(spark, root, "t").collect())) == expected
+    # One of eight files of the first layer, and the only one of the second at most.
+    assert len(lookup_key(spark, root, "t", "key0005").inputFiles()) == 2
+    assert len(lookup_key(spark, root, "t", "key0900").inputFiles()) <= 2
+    assert lookup_key(spark, root, "t", "a").inputFiles() == []
+    assert [tuple(r) for r in lookup_key(spark, root, "t", "key0005").collect()] == [("key0005", -5)]
+    assert lookup_key(spark, root, "t", "key0007").count() == 0
+    assert scan_prefix(spark, root, "t", "key000").count() == 9
+    # A removed key can come back, also when published rows are to stay.
+    publish_together(spark, {"t": Publication(table_of(spark, [("key0007", 70), ("key0001", 9)]),
+                                              "k")}, root, replace=False)
+    expected["key0007"] = 70
+    assert dict(map(tuple, read_serving(spark, root, "t").collect())) == expected
+
+
+def test_folding_keeps_the_rows_and_what_is_published_meanwhile(spark, tmp_path):
+    root = str(tmp_path)
+    for n in range(4):
+        publish(spark, table_of(spark, [("same", n), (f"k{n}", n)]), root, "t", "k")
+    earlier = Published(spark, root)
+    before = as_bag(earlier.read("t").collect())
+    assert before == [("k0", 0), ("k1", 1), ("k2", 2), ("k3", 3), ("same", 3)]
+    fold(spark, root, "t")
+    publish(spark, table_of(spark, [("same", 9)]), root, "t", "k")
+    assert len(Published(spark, root).layers["t"]) == 2
+    assert as_bag(read_serving(spark, root, "t").collect()) == [*before[:-1], ("same", 9)]
+    assert as_bag(earlier.read("t").collect()) == before  # a reader keeps what it saw
+    assert replaced_folders(spark, root, dt.datetime(2000, 1, 1)).count() == 0
+    assert replaced_folders(spark, root, dt.datetime(2100, 1, 1)).count() == 4
+
+
+def test_two_publishes_at_once_both_count(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    publish(spark, table_of(spark, [("a", 1)]), root, "t", "k")
+    write = serving._write_layer
+
+    def interrupted(*args):  # another publish is done while this one writes
+        monkeypatch.setattr(serving, "_write_layer", write)
+        publish(spark, table_of(spark, [("b", 2), ("c", 2)]), root, "t", "k")
+        return write(*args)
+
+    monkeypatch.setattr(serving, "_write_layer", interrupted)
+    publish(spark, table_of(spark, [("c", 3)]), root, "t", "k")
+    assert as_bag(read_serving(spark, root, "t").collect()) == [("a", 1), ("b", 2), ("c", 3)]
