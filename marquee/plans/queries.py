@@ -27,9 +27,9 @@ from marquee.sources.serving import chart_cells_to_rows, publish, rows_to_cells
 from marquee.sources.store import materialize
 from marquee.sources.tables import table_glob
 from marquee.streaming.reviews import (StreamFolders, message_file_stream, read_receipts,
-                                       read_review_totals, run_until_caught_up,
+                                       read_review_totals, run_until_caught_up, score_spread,
                                        start_review_quarantine, start_review_receipts,
-                                       start_review_totals)
+                                       start_review_totals, start_score_spread)
 from marquee.streaming.reviews import live_ratings as stream_live_ratings
 
 
@@ -475,6 +475,14 @@ def review_receipts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_receipts(spark, folders)
 
 
+def score_spread_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every film's votes for each score from 1 to 10 and the median score, kept as
+    the state of a checkpointed stream; as they are after all messages."""
+    folders = StreamFolders(fresh_dir(spark, "score-spread"))
+    run_until_caught_up([start_score_spread(_message_stream(spark, base_dir), folders)])
+    return score_spread(spark, folders)
+
+
 # -- added analyses --------------------------------------------------------
 
 def review_activity_daily(spark: SparkSession, base_dir: str) -> DataFrame:

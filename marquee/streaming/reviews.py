@@ -37,6 +37,7 @@ RECEIPT_SCHEMA = "msg_partition INT, msg_offset BIGINT, message STRING, batch_id
 SUM_COLUMNS = ("total_score", "num_votes", "rejected", "redelivered")
 TOTALS_SCHEMA = ("msg_partition INT, film_key STRING, total_score BIGINT, num_votes BIGINT, "
                  "rejected BIGINT, redelivered BIGINT, first_offset BIGINT, last_offset BIGINT")
+SCORES = range(R.MIN_SCORE, R.MAX_SCORE + 1)
 # Offsets that share one state row, of one bit each.
 BLOCK_OFFSETS = 1 << 14
 BATCHES_PER_SNAPSHOT = 500
@@ -162,6 +163,40 @@ def decoded_stream(messages: DataFrame) -> DataFrame:
                                "msg_offset": F.col("msg_offset").cast("bigint")})
 
 
+def start_score_spread(messages: DataFrame, folders: StreamFolders,
+                       interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Start counting how often each film got each score.
+
+    The counts are the stream's own state, one row a film, which ``score_spread``
+    reads.  Spark adds them up within a batch before it shuffles by film.
+    """
+    new = decoded_stream(messages).where(~F.col("is_copy") & F.col("reason").isNull())
+    votes = new.groupBy("film_key").agg(*[
+        F.count_if(F.col("review") == n).alias(f"score{n}") for n in SCORES])
+    return (votes.writeStream.format("noop").outputMode("update")
+            .option("checkpointLocation", folders.checkpoint("spread"))
+            .trigger(**_trigger(interval))
+            .start())
+
+
+def score_spread(spark: SparkSession, folders: StreamFolders,
+                 film: str | None = None) -> DataFrame:
+    """(film_key, votes, median_score) of every film, or of one, as of the last whole
+    batch; read from the stream's state, whether or not the stream runs."""
+    state = spark.read.format("statestore").load(folders.checkpoint("spread"))
+    # The state holds one count for each score, in order and all of the same name.
+    names = [f"score{n}" for n in SCORES]
+    counts = F.col("value").cast(f"struct<{','.join(f'{c}: bigint' for c in names)}>")
+    rows = state.select("key.film_key", counts.alias("counts")).select(
+        "film_key", F.array(*[f"counts.{c}" for c in names]).alias("votes"))
+    if film is not None:
+        rows = rows.where(F.col("film_key") == film)
+    upto = F.transform(F.sequence(F.lit(1), F.lit(len(SCORES))), lambda n: F.aggregate(
+        F.slice("votes", 1, n), F.lit(0).cast("bigint"), lambda a, b: a + b))
+    below_half = F.array_size(F.filter(upto, lambda n: 2 * n < F.element_at(upto, -1)))
+    return rows.select("film_key", "votes", (below_half + 1).cast("bigint").alias("median_score"))
+
+
 def batch_sums(decoded: DataFrame) -> DataFrame:
     """Scores, votes, rejects and copies per topic partition and film key."""
     new = ~F.col("is_copy")

@@ -258,3 +258,35 @@ def test_running_job_removes_folders_that_snapshots_cover(spark):
         ("Film (2000)", 71 * 5, 71)]
     assert [tuple(r) for r in read_topic_account(spark, folders).collect()] == [
         (0, 0, 140, 78, 63, 6, 71, 7)]
+
+
+def test_score_spread_matches_all_reviews_and_survives_a_restart(spark, sf001):
+    from collections import Counter, defaultdict
+
+    from marquee.streaming.reviews import score_spread, start_score_spread
+
+    messages = read_table(spark, sf001, "review_messages")
+    parts = messages.randomSplit([1.0, 1.0, 1.0], seed=3)
+    topic = tempfile.mkdtemp(prefix="topic-", dir="/tmp")
+    folders = StreamFolders(tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
+
+    def run(new):
+        new.coalesce(1).write.mode("append").parquet(topic)
+        run_until_caught_up([start_score_spread(
+            message_file_stream(spark, topic, max_files_per_trigger=1), folders, interval=None)])
+
+    run(parts[0])
+    run(parts[1].unionByName(parts[0].limit(500)))  # restarted, with copies of earlier messages
+    run(parts[2])
+    spread = defaultdict(Counter)
+    for r in R.parsed_reviews(messages).collect():
+        spread[r.film_key][r.review] += 1
+    expected = {}
+    for film, votes in spread.items():
+        scores = sorted(votes.elements())
+        expected[film] = ([votes[n] for n in range(1, 11)], scores[(len(scores) - 1) // 2])
+    got = {r.film_key: (r.votes, r.median_score) for r in score_spread(spark, folders).collect()}
+    assert got == expected
+    film = max(expected)
+    assert [(r.votes, r.median_score) for r in score_spread(spark, folders, film).collect()] == [
+        expected[film]]
