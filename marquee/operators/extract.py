@@ -101,14 +101,14 @@ def weekend_page_index(current: DataFrame, first_year: int = FIRST_YEAR,
         "yr_week", "url", "fetched_at", "status")
 
 
-def release_film_ids(current: DataFrame) -> DataFrame:
+def release_film_ids(current: DataFrame, *keep: str) -> DataFrame:
     """Film id named by each current release page: the id in the first link
-    to ``title/<id>/``; NULL when there is none."""
+    to ``title/<id>/``; NULL when there is none.  ``keep`` names page columns to keep."""
     pages = release_pages(current)
     title_link = r"title/([^/?]+)/"
     title_links = F.filter(anchor_hrefs("html"), lambda h: h.rlike(title_link))
     return pages.select(
-        "release_id",
+        *keep, "release_id",
         F.regexp_extract(F.get(title_links, 0), title_link, 1).alias("filmid"))
 
 

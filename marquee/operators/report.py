@@ -63,27 +63,31 @@ def opening_weekend_report(requests: DataFrame, enriched: DataFrame,
         "avg_rating", "num_votes", "startyear", "genres", "distributor")
 
 
-def film_list(film_keys: DataFrame) -> DataFrame:
-    """Every published film key with its 1-based position in byte order.
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """Rows with ``pos``, their 1-based position in the order of some columns.
 
-    Keys are range-sorted over all partitions, landed with an id that encodes
+    Rows are range-sorted over all partitions, landed with an id that encodes
     (sort partition, place in it), and numbered by adding the row counts of
-    earlier partitions.  No step pulls all keys into one task; only the
+    earlier partitions.  No step pulls all rows into one task; only the
     per-partition counts, one row per partition, are broadcast.
     """
-    sorted_keys = (film_keys.select("film_key").orderBy("film_key")
-                   .withColumn("_id", F.monotonically_increasing_id()))
-    landed = materialize(sorted_keys, "film-list")
+    landed = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()),
+                         "numbered")
     part = F.shiftright(F.col("_id"), 33)
     place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
-    indexed = landed.select("film_key", part.alias("_part"), place.alias("_place"))
+    indexed = landed.select(*rows.columns, part.alias("_part"), place.alias("_place"))
     sizes = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0))
                            .alias("_offset"))
     return (indexed.join(F.broadcast(offsets), "_part")
             .select((F.col("_offset") + F.col("_place") + 1).cast("bigint").alias("pos"),
-                    "film_key"))
+                    *rows.columns))
+
+
+def film_list(film_keys: DataFrame) -> DataFrame:
+    """Every published film key with its 1-based position in byte order."""
+    return numbered(film_keys.select("film_key"), "film_key")
 
 
 def lookup(df: DataFrame, column: str, value: str | Column) -> DataFrame:

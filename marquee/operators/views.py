@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import chart_key, film_key, integer_of, total_score
+from marquee.functions.columns import (chart_key, film_key, integer_of, total_score,
+                                       week_key)
 from marquee.operators.catalog import CREW_NAME_COLUMNS
 from marquee.operators.extract import WEEKLY_COLUMNS
 from marquee.operators.joins import left_join_on_key
@@ -277,6 +278,52 @@ def recovered_film_ids(chart: DataFrame, lifetime: DataFrame) -> DataFrame:
                          F.when(F.col("candidates") == 1, F.col("filmid")).alias("filmid"))
 
 
+def yearly_box_office(chart: DataFrame, lifetime: DataFrame) -> DataFrame:
+    """Films of every year ranked by what their weekends grossed: year, pos, filmid,
+    title, gross and weeks.
+
+    Rows without a film id take the recovered one; without that, a title is a film
+    of its own.  The window sorts the films of one year.
+    """
+    found = recovered_film_ids(chart, lifetime).select(
+        "yr_week", "title", F.col("filmid").alias("_found"))
+    rows = chart.join(found, ["yr_week", "title"], "left").withColumn(
+        "filmid", F.coalesce("filmid", "_found"))
+    dollars = F.regexp_replace("gross", r"[$,\s]", "").try_cast("bigint")
+    films = rows.groupBy(
+        F.substring("yr_week", 1, 4).cast("int").alias("year"), "filmid",
+        F.when(F.col("filmid").isNull(), F.col("title")).alias("_title")).agg(
+        F.min(F.struct("yr_week", "title")).alias("_first"),
+        F.coalesce(F.sum(dollars), F.lit(0)).alias("gross"),
+        F.countDistinct("yr_week").alias("weeks"))
+    place = F.rank().over(Window.partitionBy("year").orderBy(F.desc("gross")))
+    return films.select("year", place.cast("bigint").alias("pos"), "filmid", "_first.title",
+                        "gross", "weeks")
+
+
+def chart_continuity_faults(chart: DataFrame) -> DataFrame:
+    """Chart rows whose last-week rank the chart of the week before doesn't bear out:
+    yr_week, title, rank, last_week and found_rank, the title's best rank in that chart.
+
+    Rows are checked where the week before has any.  Before a year's first week
+    comes week 53 of the last year, or week 52 if that has no rows.
+    """
+    year, week = F.substring("yr_week", 1, 4).cast("int"), F.substring("yr_week", 6, 2).cast("int")
+    following = F.array(week_key(year, week + 1), F.when(week >= 52, week_key(year + 1, F.lit(1))))
+    weeks = chart.select("yr_week").distinct().select(
+        F.explode(following).alias("_next"), F.col("yr_week").alias("_before")).groupBy(
+        "_next").agg(F.max("_before").alias("_before"))
+    said = integer_of("last_week")
+    rows = chart.where(said.isNotNull()).select(
+        "yr_week", "title", "rank", said.alias("last_week")).distinct()
+    ranks = chart.groupBy(F.col("yr_week").alias("_before"), "title").agg(
+        F.collect_set("rank").alias("_ranks"), F.min("rank").alias("found_rank"))
+    checked = rows.join(weeks, rows["yr_week"] == weeks["_next"]).join(
+        ranks, ["_before", "title"], "left")
+    borne_out = F.coalesce(F.array_contains("_ranks", F.col("last_week")), F.lit(False))
+    return checked.where(~borne_out).select("yr_week", "title", "rank", "last_week", "found_rank")
+
+
 def director_filmographies(winners: DataFrame, crew: DataFrame, names: DataFrame,
                            chart: DataFrame, lifetime: DataFrame) -> DataFrame:
     """Every director's published films in order of opening, with opening rank

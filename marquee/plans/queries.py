@@ -18,7 +18,7 @@ from marquee.operators import ratings as R
 from marquee.operators import report as RP
 from marquee.operators import views as V
 from marquee.functions.columns import chart_key
-from marquee.plans import jobs
+from marquee.plans import jobs, updates
 from marquee.plans.data import FilmData
 from marquee.session import fresh_dir
 from marquee.sources.files import (DUMP_HEADERS, read_chart_csv, read_dump_tsv,
@@ -204,6 +204,22 @@ def director_filmographies(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.director_filmographies(winners, d.crew, d.names, d.chart, d.lifetime)
 
 
+def ordered_openings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every opening numbered in byte order of title and film id."""
+    return RP.numbered(FilmData(spark, base_dir).openings, "title", "filmid")
+
+
+def yearly_box_office(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Films of every year ranked by the gross of their weekends."""
+    d = FilmData(spark, base_dir, weekend_top_n=None)
+    return V.yearly_box_office(d.chart, d.lifetime)
+
+
+def chart_continuity_faults(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chart rows whose last-week rank the chart of the week before doesn't bear out."""
+    return V.chart_continuity_faults(FilmData(spark, base_dir, weekend_top_n=None).chart)
+
+
 # -- reviews and ratings ---------------------------------------------------
 
 def parsed_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -387,6 +403,15 @@ def rating_seed(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(FilmData(spark, base_dir).seed, "ratings")
 
 
+def daily_chart_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chart rows that each day of the crawl added, removed or changed, from applying
+    the stored pages day by day to a stored chart."""
+    pages, root = FilmData(spark, base_dir).raw("chart_pages"), fresh_dir(spark, "daily-chart")
+    for day in updates.days_of(pages, "fetched_at"):
+        updates.apply_day(spark, pages, root, day)
+    return updates.chart_changes(spark, root)
+
+
 def _chart_rows_for_cells(d: FilmData) -> DataFrame:
     return d.enriched.withColumn("chart_key", chart_key("yr_week", "rank")).select(
         "chart_key", *V.ENRICHED_COLUMNS)

@@ -34,7 +34,8 @@ from marquee.sources.store import create_text, read_if_written
 
 LOG = "_log"
 LOG_SCHEMA = ("version int, published_at timestamp, layers array<struct<table string, path string, "
-              "key string, format string, folded array<int>>>")
+              "key string, format string, columns string, folded array<int>>>")
+RANGES_SCHEMA = "file string, first string, last string"
 # Marks keys that a layer removes; only in layers that remove any.
 REMOVED = "_removed"
 LAYERS_PER_FOLD = 30
@@ -52,6 +53,15 @@ def one_row_per_key(df: DataFrame, key: str, prefer: tuple[str, ...] = ()) -> Da
     return best.select(*[key if c == key else F.col(f"_row.{c}").alias(c) for c in df.columns])
 
 
+def _schema(columns: str) -> StructType:
+    return StructType.fromJson(json.loads(columns))
+
+
+def _read_layer(spark: SparkSession, path: str | list[str], fmt: str, columns: str) -> DataFrame:
+    # With the schema at hand, no job has to read it from the files.
+    return spark.read.format(fmt).schema(_schema(columns)).load(path)
+
+
 class Published:
     """The tables under one folder as one reading of the log shows them, so that
     tables published together are seen together."""
@@ -97,27 +107,23 @@ class Published:
         """The whole table, or None when it was never published."""
         layers = self.layers.get(table)
         return None if layers is None else self._merged(
-            table, [self.spark.read.format(e.format).load(e.path) for e in layers])
+            table, [_read_layer(self.spark, e.path, e.format, e.columns) for e in layers])
 
     def _files(self, table: str, can_hold: Column) -> DataFrame:
         layers = self.layers.get(table)
         if layers is None:
             raise ValueError(f"serving table {table} has not been published under {self.root}")
         ranges = reduce(DataFrame.unionByName, [
-            self.spark.read.parquet(f"{e.path}/_ranges").withColumn("version", F.lit(e.version))
-            for e in layers])
+            self.spark.read.schema(RANGES_SCHEMA).parquet(f"{e.path}/_ranges").withColumn(
+                "version", F.lit(e.version)) for e in layers])
         files: dict[int, list[str]] = {}
         for r in ranges.where(can_hold).select("version", "file").collect():
             files.setdefault(r.version, []).append(r.file)
-        parts = []
-        for e in layers:
-            reader = self.spark.read.format(e.format)
-            if e.version in files:
-                parts.append(reader.load([f"{e.path}/{f}" for f in files[e.version]]))
+        parts = [_read_layer(self.spark, [f"{e.path}/{f}" for f in files[e.version]], e.format,
+                             e.columns) for e in layers if e.version in files]
         # Without any file, an empty table of the first layer's columns.
         return self._merged(table, parts or [
-            self.spark.createDataFrame([], self.spark.read.format(layers[0].format).load(
-                layers[0].path).schema)])
+            self.spark.createDataFrame([], _schema(layers[0].columns))])
 
     def rows(self, table: str, keys: Iterable[str]) -> DataFrame:
         """Rows of a few keys, from the files that can hold one of them."""
@@ -157,16 +163,17 @@ class Publication:
     format: str = "parquet"
 
 
-def _write_layer(rows: DataFrame, key: str, path: str, fmt: str, partitions: int | None) -> int:
-    """Writes rows sorted by key with each file's range of keys; returns how many there are."""
-    spread = (partitions, key) if partitions else (key,)
+def _write_layer(rows: DataFrame, key: str, path: str, fmt: str,
+                 partitions: int | None) -> dict:
+    """Writes rows sorted by key with each file's range of keys; returns the layer's log entry."""
+    spread, columns = ((partitions, key) if partitions else (key,)), rows.schema.json()
     rows.repartitionByRange(*spread).sortWithinPartitions(key).write.format(fmt).mode(
         "errorifexists").save(path)
-    written = rows.sparkSession.read.format(fmt).load(path)
-    (written.groupBy(F.col("_metadata.file_name").alias("file"))
-     .agg(F.min(key).alias("first"), F.max(key).alias("last"), F.count(F.lit(1)).alias("rows"))
+    (_read_layer(rows.sparkSession, path, fmt, columns)
+     .groupBy(F.col("_metadata.file_name").alias("file"))
+     .agg(F.min(key).alias("first"), F.max(key).alias("last"))
      .coalesce(1).write.parquet(f"{path}/_ranges"))
-    return rows.sparkSession.read.parquet(f"{path}/_ranges").agg(F.sum("rows")).first()[0] or 0
+    return {"path": path, "key": key, "format": fmt, "columns": columns}
 
 
 def _log_layers(spark: SparkSession, root: str, after: int, layers: list[dict]) -> int:
@@ -202,10 +209,10 @@ def publish_changes(spark: SparkSession, tables: dict[str, Publication], root: s
             gone = new.removed.select(new.key).distinct().withColumn(REMOVED, F.lit(True))
             rows = rows.unionByName(gone, allowMissingColumns=True)
         path = f"{root}/{table}/{attempt}"
-        count = _write_layer(rows, new.key, path, new.format, partitions)
-        written[table] = spark.read.format(new.format).load(path)
-        if count or table not in before.layers:
-            layers.append({"table": table, "path": path, "key": new.key, "format": new.format})
+        layer = _write_layer(rows, new.key, path, new.format, partitions)
+        written[table] = _read_layer(spark, path, new.format, layer["columns"])
+        if table not in before.layers or not written[table].isEmpty():
+            layers.append({"table": table} | layer)
         (new.rows.where(F.col(new.key).isNull()).withColumn("reason", F.lit("null_key"))
          .write.mode("append").parquet(f"{root}/_rejects/{table}/v={before.last_version + 1}"))
     if layers:
@@ -241,10 +248,9 @@ def fold(spark: SparkSession, root: str, table: str, partitions: int | None = No
     now = Published(spark, root)
     layers = now.layers[table]
     path, key, fmt = f"{root}/{table}/{uuid.uuid4().hex[:12]}", layers[0].key, layers[0].format
-    _write_layer(now.read(table), key, path, fmt, partitions)
-    _log_layers(spark, root, now.last_version, [{
-        "table": table, "path": path, "key": key, "format": fmt,
-        "folded": sorted({v for e in layers for v in [e.version, *(e.folded or [])]})}])
+    layer = _write_layer(now.read(table), key, path, fmt, partitions)
+    folded = sorted({v for e in layers for v in [e.version, *(e.folded or [])]})
+    _log_layers(spark, root, now.last_version, [{"table": table, "folded": folded} | layer])
 
 
 def replaced_folders(spark: SparkSession, root: str, before: _dt.datetime) -> DataFrame:

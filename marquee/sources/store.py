@@ -18,7 +18,8 @@ def materialize(df: DataFrame, label: str, path: str | None = None) -> DataFrame
     """
     target = path or fresh_dir(df.sparkSession, label)
     df.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.parquet(target)
+    # With the schema at hand, no job has to read it from the files.
+    return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
 def read_if_written(spark: SparkSession, path: str, schema: str,
