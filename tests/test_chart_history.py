@@ -1,8 +1,11 @@
 """Reigns, recovered ids, careers, stray review names and the crawl queue, on hand-built rows."""
 
 import datetime as dt
+import re
 
-from marquee.operators import extract, views
+from marquee.operators import extract, report, views
+from marquee.plans.data import FilmData
+from tests.conftest import as_bag
 
 SITE = "https://charts.example.com"
 CHART = "title string, filmid string, yr_week string, rank long"
@@ -94,3 +97,50 @@ def test_crawl_queue(spark):
     assert {p for p in got if p.startswith("/chart")} == {life + "400"}
     assert not any(p.startswith("/chart") for p in queue([(life + "400", 200, "<p>end</p>")]))
     assert queue([(life + "400", 503, "busy")])[life + "400"] == "failed"
+
+
+def films_by_year(rows, recovered):
+    """Yearly film totals by a plain loop over chart rows."""
+    films = {}
+    for r in rows:
+        filmid = r.filmid or recovered.get((r.yr_week, r.title))
+        key = (int(r.yr_week[:4]), filmid, None if filmid else r.title)
+        digits = re.sub(r"[$,\s]", "", r.gross or "")
+        gross, weeks = films.setdefault(key, [0, set()])
+        films[key][0] = gross + (int(digits) if re.fullmatch("[0-9]+", digits) else 0)
+        weeks.add((r.yr_week, r.title))
+    out = []
+    for (year, filmid, _), (gross, weeks) in films.items():
+        above = sum(g > gross for (y, *_), (g, _) in films.items() if y == year)
+        out.append((year, 1 + above, filmid, min(weeks)[1], gross, len({w for w, _ in weeks})))
+    return out
+
+
+def test_yearly_box_office_matches_a_plain_loop(spark, sf001):
+    d = FilmData(spark, sf001, weekend_top_n=None)
+    recovered = {(r.yr_week, r.title): r.filmid
+                 for r in views.recovered_film_ids(d.chart, d.lifetime).collect()}
+    expected = films_by_year(d.chart.collect(), recovered)
+    assert any(recovered.values())
+    assert as_bag(views.yearly_box_office(d.chart, d.lifetime).collect()) == as_bag(expected)
+
+
+def test_continuity_faults(spark):
+    rows = [("1999W51", 1, "-", "A"), ("1999W52", 1, "1", "A"), ("1999W52", 2, " 3 ", "B"),
+            ("2000W01", 2, "1", "A"), ("2000W01", 1, "2", "b"), ("2000W01", 3, "-", "C"),
+            ("2000W03", 1, "9", "A"), ("2004W52", 1, "-", "A"), ("2004W53", 2, "1", "A"),
+            ("2005W01", 1, "1", "A"), ("2005W01", 1, "1", "A"), ("2005W01", None, "2", "A")]
+    chart = spark.createDataFrame(rows, "yr_week string, rank bigint, last_week string, title string")
+    got = [tuple(r) for r in views.chart_continuity_faults(chart).collect()]
+    assert as_bag(got) == as_bag([("1999W52", "B", 2, 3, None), ("2000W01", "b", 1, 2, None),
+                                  ("2005W01", "A", 1, 1, 2)])
+
+
+def test_openings_are_numbered_in_byte_order(spark):
+    rows = [("b", "tt1"), ("B", "tt2"), ("é", None), ("b", None), ("a ", "tt1"), ("a", "tt9"),
+            ("\U0001f600", "x"), ("￮", "x")]
+    table = spark.createDataFrame([(*r, "1999W01") for r in rows],
+                                  "title string, filmid string, yr_week string").repartition(3)
+    got = sorted(report.numbered(table, "title", "filmid").collect())
+    order = sorted(rows, key=lambda r: (r[0].encode(), r[1] is not None, r[1] or ""))
+    assert [(r.pos, r.title, r.filmid) for r in got] == [(i, *r) for i, r in enumerate(order, 1)]
