@@ -17,6 +17,7 @@ from marquee.functions.html import (anchor_hrefs, decode_href, decode_text, deco
 from marquee.operators.joins import left_join_on_key
 from marquee.operators.pages import (LIFETIME_PATH, lifetime_pages, release_pages, url_path,
                                      weekend_pages)
+from marquee.sources.store import materialize
 
 # Fields of a weekend chart row, one per visible cell in page order.
 WEEKEND_FIELDS = ("rank", "last_week", "title", "gross", "change_lastweek", "theaters",
@@ -178,21 +179,27 @@ def lifetime_page_range(current: DataFrame) -> DataFrame:
 
 def lifetime_rows(current: DataFrame) -> DataFrame:
     """Rows of the used lifetime pages with all their cells: url, row_pos,
-    cells (count), filmid (from the first link of cell 2) and the four text fields."""
-    pages = lifetime_pages(current)
-    first_empty = (pages.where(F.size(table_rows("html")) == 0)
-                   .agg(F.min("offset")))
-    used = pages.where(F.coalesce(F.col("offset") < first_empty.scalar(), F.lit(True)))
-    rows = _exploded_rows(used, ["url"])
-    parsed = _parsed_once(rows, row_cells("tr"), "url", "row_pos").select(
-        "url", "row_pos",
+    cells (count), filmid (from the first link of cell 2) and the four text fields.
+
+    Every page is cut once: the rows are landed, with an empty row for a page that
+    has none, and then tell which pages are used.
+    """
+    rows = lifetime_pages(current).select(
+        "url", "offset", F.posexplode_outer(table_rows("html")).alias("_pos", "tr")).select(
+        "url", "offset", (F.col("_pos") + 1).cast("int").alias("row_pos"), "tr")
+    parsed = _parsed_once(rows, row_cells("tr"), "url", "offset", "row_pos").select(
+        "url", "offset", "row_pos",
         F.size("_cells").cast("int").alias("cells"),
         F.col("_cells.text").alias("_raw_texts"),
         link_segment(F.get("_cells", 1)["href"], "title/", "/").alias("filmid"),
     )
     decoded = parsed.withColumn("_texts", decode_texts("_raw_texts"))
     fields = [F.get(F.col("_texts"), i).alias(n) for i, n in enumerate(LIFETIME_FIELDS)]
-    return decoded.select("url", "row_pos", "cells", "filmid", *fields)
+    landed = materialize(decoded.select("url", "offset", "row_pos", "cells", "filmid", *fields),
+                         "lifetime-rows")
+    first_empty = landed.where(F.col("row_pos").isNull()).agg(F.min("offset"))
+    return landed.where(F.col("row_pos").isNotNull() & F.coalesce(
+        F.col("offset") < first_empty.scalar(), F.lit(True))).drop("offset")
 
 
 def lifetime_chart(rows: DataFrame) -> DataFrame:

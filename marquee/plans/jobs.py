@@ -118,10 +118,9 @@ def extract_weekend_chart(pages: DataFrame, target_dir: str,
 
 
 def extract_lifetime_chart(pages: DataFrame, target_dir: str) -> DataFrame:
-    """Parse the used lifetime pages once, write rows without four cells as
-    rejects, and return the readable rows as the lifetime chart."""
-    rows = materialize(X.lifetime_rows(current_pages(pages)), "lifetime-rows",
-                       f"{target_dir}/staging/lifetime_rows")
+    """Parse the lifetime pages once, write rows without four cells as rejects,
+    and return the readable rows as the lifetime chart."""
+    rows = X.lifetime_rows(current_pages(pages))
     X.lifetime_row_rejects(rows).write.mode("overwrite").parquet(
         f"{target_dir}/rejects/lifetime")
     return X.lifetime_chart(rows)
@@ -158,14 +157,26 @@ def read_charts(spark: SparkSession, target_dir: str,
 
 def register_tables(spark: SparkSession, tables: dict[str, str],
                     table_format: str = "parquet") -> None:
-    """Declare each written folder as a catalog table (dropping an earlier
-    declaration first), so loads can be repeated and queried by name."""
+    """Declare each written folder as a catalog table, so loads can be repeated and
+    queried by name.  A table declared before is pointed at the new folder, so
+    that it is there for readers all the time."""
     for name, path in tables.items():
-        # Dropping a declaration leaves its files; a table that owns its files is not ours.
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        columns = spark.read.format(table_format).load(path).schema
+        if not spark.catalog.tableExists(name):
+            spark.catalog.createTable(name, path=path, source=table_format)
+            continue
+        # A table that owns its files is not ours.
+        if spark.catalog.getTable(name).tableType == "MANAGED":
             raise ValueError(f"table {name} exists and was not declared by this job")
-        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-        spark.catalog.createTable(name, path=path, source=table_format)
+        about = {r.col_name: r.data_type for r in spark.sql(
+            f"DESCRIBE TABLE EXTENDED `{name}`").collect()}
+        if spark.table(name).schema == columns and about.get("Provider") == table_format:
+            location = path.replace("'", r"\'")
+            spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+        else:  # other columns or another format need a new declaration
+            spark.sql(f"DROP TABLE `{name}`")
+            spark.catalog.createTable(name, path=path, source=table_format)
 
 
 # -- views -----------------------------------------------------------------

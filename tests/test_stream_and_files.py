@@ -290,3 +290,28 @@ def test_score_spread_matches_all_reviews_and_survives_a_restart(spark, sf001):
     film = max(expected)
     assert [(r.votes, r.median_score) for r in score_spread(spark, folders, film).collect()] == [
         expected[film]]
+
+
+def test_tables_are_switched_without_a_gap(spark, sf0001, tmp_path, monkeypatch):
+    from marquee.plans import jobs
+
+    pages = read_table(spark, sf0001, "chart_pages")
+    expected = {}
+    for load in ("first", "second"):
+        some = pages if load == "second" else pages.where("url like '%release%' or url like '%1977%'")
+        jobs.land_charts(spark, some, f"{tmp_path}/{load}", "orc")
+        expected[load] = jobs.read_charts(spark, f"{tmp_path}/{load}", "orc")[0].collect()
+    seen, sql = [], spark.sql
+
+    def watched(text):  # what a reader finds after each step of the second load
+        result = sql(text)
+        seen.append(spark.catalog.tableExists("weekly_charts"))
+        return result
+
+    for load in ("first", "second"):
+        monkeypatch.setattr(spark, "sql", watched)
+        jobs.register_tables(spark, {"weekly_charts": f"{tmp_path}/{load}/weekly_box_office"}, "orc")
+        monkeypatch.undo()
+        assert as_bag(spark.table("weekly_charts").collect()) == as_bag(expected[load])
+    assert seen and all(seen) and len(expected["second"]) >= len(expected["first"]) > 0
+    assert as_bag(expected["second"]) == as_bag(Q.weekend_chart(spark, sf0001).collect())
