@@ -8,12 +8,15 @@ or changed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import left_join_on_key
 from marquee.functions.columns import (exact_decimal_of, flag_of, integer_of, list_slot,
                                        name_list, null_marker_to_null)
+from marquee.sources.store import materialize
 
 TITLE_BASICS_COLUMNS = ("filmid", "titletype", "primarytitle", "originaltitle", "adult",
                         "startyear", "endyear", "runtime_min", "genres")
@@ -128,3 +131,33 @@ def crew_credit_lists(details: DataFrame) -> DataFrame:
         "filmid",
         name_list(*DIRECTOR_SLOTS).alias("directors"),
         name_list(*WRITER_SLOTS).alias("writers"))
+
+
+def crew_distances(crew: DataFrame, names: DataFrame, person: str | None = None) -> DataFrame:
+    """How many shared titles separate each person from one: person_id, name and distance.
+
+    By default that one is in the crew of the most titles (the smallest id of
+    several).  Persons are reached step by step through the titles of those reached
+    last, so pairs of colleagues are never formed.  Who is met again was reached in
+    the last step or the one before, which is all that a step has to leave out.
+    """
+    ids = F.concat(*[F.coalesce(F.split(c, ",", -1), F.array().cast("array<string>"))
+                     for c in ("directors", "writers")])
+    credits = materialize(crew.select("filmid", F.explode(F.array_distinct(ids)).alias("person_id"))
+                          .where(F.col("person_id") != "").distinct(), "credits")
+    if person is None:
+        busiest = credits.groupBy("person_id").count().orderBy(F.desc("count"), "person_id").first()
+        person = busiest.person_id if busiest else None
+    last = materialize(credits.where(F.col("person_id") == F.lit(person)).select("person_id")
+                       .distinct(), "reached")
+    before, steps = last.limit(0), []
+    while not last.isEmpty():
+        steps.append(last.withColumn("distance", F.lit(len(steps)).cast("bigint")))
+        titles = credits.join(last, "person_id", "left_semi").select("filmid").distinct()
+        met = credits.join(titles, "filmid", "left_semi").select("person_id").distinct()
+        before, last = last, materialize(
+            met.join(last.unionByName(before), "person_id", "left_anti"), "reached")
+    reached = reduce(DataFrame.unionByName, steps or [last.withColumn(
+        "distance", F.lit(0).cast("bigint"))])
+    known = names.select(F.col("id").alias("person_id"), "name")
+    return reached.join(known, "person_id", "left").select("person_id", "name", "distance")

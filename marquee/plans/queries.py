@@ -86,6 +86,13 @@ def crew_credit_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.crew_credit_lists(FilmData(spark, base_dir).details)
 
 
+def crew_distances(spark: SparkSession, base_dir: str, person: str | None = None) -> DataFrame:
+    """How many shared titles separate every director and writer from one person
+    (default: the one with the most titles)."""
+    d = FilmData(spark, base_dir)
+    return C.crew_distances(d.crew, d.names, person)
+
+
 # -- pages and charts ------------------------------------------------------
 
 def page_cells(spark: SparkSession, base_dir: str) -> DataFrame:
