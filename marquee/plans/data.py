@@ -17,7 +17,7 @@ from marquee.operators import catalog as C
 from marquee.operators import extract as X
 from marquee.operators import ratings as R
 from marquee.operators import views as V
-from marquee.operators.pages import current_pages
+from marquee.operators.pages import pages_to_cut
 from marquee.sources.store import materialize
 from marquee.sources.tables import read_table
 
@@ -34,7 +34,7 @@ class FilmData:
     # -- pages and charts --------------------------------------------------
     @cached_property
     def pages(self) -> DataFrame:
-        return current_pages(self.raw("chart_pages"))
+        return pages_to_cut(self.raw("chart_pages"))
 
     @cached_property
     def weekend_rows(self) -> DataFrame:

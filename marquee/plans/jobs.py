@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marquee.operators import catalog as C
 from marquee.operators import extract as X
 from marquee.operators import views as V
-from marquee.operators.pages import current_pages, release_pages, weekend_pages
+from marquee.operators.pages import pages_to_cut, release_pages, weekend_pages
 from marquee.session import fresh_dir
 from marquee.sources.files import (DUMP_HEADERS, read_chart_csv, read_dump_tsv,
                                    write_chart_csv)
@@ -109,18 +109,18 @@ def extract_weekend_chart(pages: DataFrame, target_dir: str,
                           top_n: int | None = X.WEEKEND_TOP_N) -> DataFrame:
     """Parse the weekend pages once into staged rows, write the unreadable rows
     as rejects, and return the readable rows as the weekly chart."""
-    current = current_pages(pages)
-    rows = materialize(X.weekend_rows(current, top_n), "weekend-rows",
+    pages = pages_to_cut(pages)
+    rows = materialize(X.weekend_rows(pages, top_n), "weekend-rows",
                        f"{target_dir}/staging/weekend_rows")
     X.weekend_row_rejects(rows).write.mode("overwrite").parquet(
         f"{target_dir}/rejects/weekend")
-    return X.chart_columns(X.resolve_weekend_rows(rows, X.release_film_ids(current)))
+    return X.chart_columns(X.resolve_weekend_rows(rows, X.release_film_ids(pages)))
 
 
 def extract_lifetime_chart(pages: DataFrame, target_dir: str) -> DataFrame:
     """Parse the lifetime pages once, write rows without four cells as rejects,
     and return the readable rows as the lifetime chart."""
-    rows = X.lifetime_rows(current_pages(pages))
+    rows = X.lifetime_rows(pages_to_cut(pages))
     X.lifetime_row_rejects(rows).write.mode("overwrite").parquet(
         f"{target_dir}/rejects/lifetime")
     return X.lifetime_chart(rows)
@@ -248,7 +248,7 @@ def add_weekend(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     charted earlier keeps its opening week.  Returns the added keys as (table,
     key); adding a week again adds none.
     """
-    pages = current_pages(tables["chart_pages"])
+    pages = pages_to_cut(tables["chart_pages"])
     work = fresh_dir(spark, "new-weekend")
     rows = materialize(X.weekend_rows(weekend_pages(pages).where(F.col("yr_week") == week)),
                        "weekend-rows", f"{work}/rows")

@@ -18,7 +18,7 @@ from marquee.operators import extract as X
 from marquee.operators import ratings as R
 from marquee.operators import report as RP
 from marquee.operators.joins import left_join_on_key
-from marquee.operators.pages import current_pages, weekend_pages
+from marquee.operators.pages import current_pages, pages_to_cut, weekend_pages
 from marquee.sources.serving import Publication, Published, publish_changes, publish_together
 from marquee.sources.store import materialize
 
@@ -43,15 +43,17 @@ def days_of(rows: DataFrame, column: str) -> list[dt.date]:
 def _new_pages(fetched: DataFrame, known: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """The day's chart pages that are newer than the known fetch of their url (url,
     fetched_at, and the week or the release and film they are about), and the weekend rows."""
-    current = current_pages(fetched)
+    fetched = pages_to_cut(fetched)
+    weekends = weekend_pages(current_pages(fetched)).select("url", "fetched_at", "yr_week")
+    releases = X.release_film_ids(fetched, "url", "fetched_at")
+    pages = weekends.unionByName(releases, allowMissingColumns=True)
     if known is not None:
         seen = known.select("url", F.col("fetched_at").alias("_seen"))
-        current = current.join(seen, "url", "left").where(
+        pages = pages.join(seen, "url", "left").where(
             F.coalesce(F.col("_seen") < F.col("fetched_at"), F.lit(True))).drop("_seen")
-    weekends = weekend_pages(current).select("url", "fetched_at", "yr_week")
-    releases = X.release_film_ids(current, "url", "fetched_at")
-    pages = weekends.unionByName(releases, allowMissingColumns=True)
-    return materialize(pages, "new-pages"), materialize(X.weekend_rows(current), "new-rows")
+    pages = materialize(pages, "new-pages")
+    rows = X.weekend_rows(fetched).join(pages.select("url"), "url", "left_semi")
+    return pages, materialize(rows, "new-rows")
 
 
 def apply_day(spark: SparkSession, pages: DataFrame, root: str, day: dt.date) -> None:

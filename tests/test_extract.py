@@ -3,13 +3,14 @@ page_cells checked against a plain Python HTML parser over the stored pages."""
 
 import datetime as dt
 import os
+import re
 
 from html.parser import HTMLParser
 
 import pytest
 
 from marquee.operators import extract as X
-from marquee.operators.pages import current_pages
+from marquee.operators.pages import current_pages, pages_to_cut
 from marquee.sources.tables import read_table
 from tests.conftest import as_bag
 
@@ -170,7 +171,6 @@ class AnchorParser(HTMLParser):
 
 def python_weekly_chart(pages):
     """The weekly chart computed row by row in Python from current pages."""
-    import re
 
     def path(url):
         return re.sub(r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*", "", url).split("?")[0].split("#")[0]
@@ -256,3 +256,41 @@ def test_tables_within_cells_keep_the_cells_around_them(spark):
            for r in X.page_cells(current_pages(df)).orderBy("row_pos", "cell_pos").collect()]
     assert got == [(1, 1, "ahb cd", "/n", []), (1, 2, "e", None, []), (2, 1, "b c", "/n", ["x"]),
                    (3, 1, "d", None, []), (4, 1, "f", None, [])]
+
+
+EXTRACTIONS = [X.page_cells, X.visible_weekend_cells, X.weekend_page_index, X.release_film_ids,
+               X.weekend_rows, X.lifetime_page_range, X.lifetime_rows, X.missing_release_pages,
+               X.crawl_queue]
+
+
+@pytest.mark.parametrize("extract", EXTRACTIONS, ids=lambda f: f.__name__)
+def test_pages_are_cut_where_they_are_stored(spark, data_root, extract):
+    """Fetches cut before the latest is picked give what the latest fetches give."""
+    fetches = read_table(spark, os.path.join(data_root, "odd"), "chart_pages")
+    stored = pages_to_cut(fetches, small=0)
+    assert stored is fetches
+    got = extract(stored)
+    assert as_bag(got.collect()) == as_bag(extract(current_pages(fetches)).collect())
+    assert not html_in_shuffles(got)
+
+
+def test_small_stores_are_dealt_out_as_current_pages(spark, data_root):
+    fetches = read_table(spark, os.path.join(data_root, "odd"), "chart_pages")
+    assert html_in_shuffles(X.page_cells(pages_to_cut(fetches)))
+
+
+def test_an_older_fetch_with_rows_does_not_replace_the_latest_without(spark):
+    url, older = f"{SITE}/weekend/1999W21/", T0 - dt.timedelta(days=1)
+    df = spark.createDataFrame(
+        [(url, older, 200, page(["<tr><td>1</td></tr>"])), (url, T0, 200, page([])),
+         (f"{SITE}/weekend/1999W22/", T0, 200, None), (f"{SITE}/weekend/1999W23/", T0, 200, "")],
+        "url string, fetched_at timestamp, status int, html string")
+    assert X.page_cells(df).count() == X.weekend_rows(df).count() == 0
+
+
+def html_in_shuffles(df):
+    """Whether any shuffle of the plan has ``html`` among its columns."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(
+        df._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    return any("html#" in columns for columns in shuffled)
