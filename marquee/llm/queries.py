@@ -16,6 +16,7 @@ from marquee.llm import (
     filter_audit,
     langid,
     near_duplicates,
+    neighbours,
     packing,
     personal_data,
     quality,
@@ -117,7 +118,7 @@ def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     rows = read_table(spark, sf_dir, "embeddings")
-    return vectors.nearest(rows, rows.filter("vec_id % 100 = 0"))
+    return neighbours.nearest(rows, rows.filter("vec_id % 100 = 0"))
 
 
 def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:

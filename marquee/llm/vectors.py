@@ -1,4 +1,4 @@
-"""Embeddings: near-duplicate links and nearest neighbours.
+"""Embeddings: which vectors take part in comparisons, and near-duplicate links.
 
 Vectors that are NULL, zero, or hold NULL or non-finite numbers take no part,
 and vectors of different length are never compared.
@@ -6,13 +6,12 @@ and vectors of different length are never compared.
 
 from __future__ import annotations
 
-import heapq
 import math
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected
@@ -21,10 +20,6 @@ from marquee.llm.landing import land
 BLOCKS = 4
 GRID_AXES = 2
 TILE = 2000
-PROJECTED = 8
-LEAF = 64
-INDEX_ROWS = 20_000
-QUERY_ROWS = 2_000
 
 
 def usable(vectors: DataFrame, *keep: str) -> DataFrame:
@@ -174,97 +169,3 @@ def link_similar(vectors: DataFrame, least: float = 0.93) -> DataFrame:
         roots.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
         F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
-
-
-def chi_square(x: float, degrees: int) -> float:
-    """The distribution function for an even number of degrees of freedom."""
-    half, term, total = x / 2, 1.0, 1.0
-    if half > 700:
-        return 1.0
-    for i in range(1, degrees // 2):
-        term *= half / i
-        total += term
-    return 1 - math.exp(-half) * total
-
-
-class ProjectionTree:
-    """A kd-tree over a few random projections of the vectors.
-
-    Projected squared distances, over the true ones, follow a chi-square
-    distribution.  A search takes the tree's leaves by their distance from the
-    projected query and measures their vectors, until a vector nearer than the
-    worst one found would have shown up by now with probability ``certainty``.
-    """
-
-    def __init__(self, ids: np.ndarray, x: np.ndarray):
-        self.ids, self.x = ids, x
-        self.axes = np.random.default_rng(13).normal(size=(x.shape[1], PROJECTED))
-        points = x @ self.axes
-        self.leaves, todo = [], [np.arange(len(x))]
-        while todo:
-            rows = todo.pop()
-            if len(rows) <= LEAF:
-                self.leaves.append(rows)
-                continue
-            axis = np.ptp(points[rows], axis=0).argmax()
-            order = np.argpartition(points[rows, axis], len(rows) // 2)
-            todo += [rows[order[:len(rows) // 2]], rows[order[len(rows) // 2:]]]
-        self.low = np.array([points[r].min(0) for r in self.leaves])
-        self.high = np.array([points[r].max(0) for r in self.leaves])
-
-    def search(self, query: int, vector: np.ndarray, k: int,
-               certainty: float) -> list[tuple[float, int]]:
-        """The ``k`` nearest found, as (distance, id), without the query itself."""
-        at = vector @ self.axes
-        gap = np.maximum(np.maximum(self.low - at, at - self.high), 0)
-        gap = (gap * gap).sum(1)
-        order, best = np.argsort(gap, kind="stable"), []
-        for i in range(0, len(order), 8):
-            if len(best) == k and (best[-1][0] == 0 and gap[order[i]] > 0 or best[-1][0] > 0
-                                   and chi_square(gap[order[i]] / best[-1][0] ** 2,
-                                                  PROJECTED) >= certainty):
-                break
-            rows = np.concatenate([self.leaves[j] for j in order[i:i + 8]])
-            rows = rows[self.ids[rows] != query]
-            distance = np.sqrt(((self.x[rows] - vector) ** 2).sum(1))
-            if len(best) == k:
-                rows, distance = (v[distance <= best[-1][0]] for v in (rows, distance))
-            best = heapq.nsmallest(k, best + list(zip(distance.tolist(), self.ids[rows].tolist())))
-        return best
-
-
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10,
-            certainty: float = 0.98) -> DataFrame:
-    """(query_id, rank, vec_id, score): the ``k`` nearest of ``vectors`` to each of ``queries``
-    (both vec_id, embedding) by Euclidean distance, without the query's own row.
-
-    Ties go to the smaller id.  Each block of vectors is indexed and searched by
-    each block of queries on its own, and the blocks' results are merged.  A
-    true neighbour is found with a probability of at least about ``certainty``.
-    """
-    everyone = land(usable(vectors), "vectors")
-    asked = land(usable(queries), "queries")
-    parts = -(-everyone.count() // INDEX_ROWS) or 1
-    groups = -(-asked.count() // QUERY_ROWS) or 1
-
-    def deal(rows: DataFrame, own: str, number: int, other: str, others: int) -> DataFrame:
-        return rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(number))).withColumn(
-            other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))))
-
-    def search(index: pa.Table, asked: pa.Table) -> pa.Table:
-        found = []
-        if len(index) and len(asked):
-            size = index["size"][0].as_py()
-            tree = ProjectionTree(index["vec_id"].to_numpy(), matrix(index["embedding"], size))
-            for query, vector in zip(asked["vec_id"].to_pylist(), matrix(asked["embedding"], size)):
-                found += [(query, i, d) for d, i in tree.search(query, vector, k, certainty)]
-        query, near, score = zip(*found) if found else ((), (), ())
-        return pa.table({"query_id": pa.array(query, pa.int64()), "vec_id": pa.array(
-            near, pa.int64()), "score": pa.array(score, pa.float64())})
-
-    found = deal(everyone, "part", parts, "group", groups).groupBy("size", "part", "group").cogroup(
-        deal(asked, "group", groups, "part", parts).groupBy("size", "part", "group")).applyInArrow(
-        search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")

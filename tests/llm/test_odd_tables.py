@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marquee.llm import (bpe, langid, near_duplicates, packing, quality, repeats, secrets,
+from marquee.llm import (bpe, langid, near_duplicates, neighbours, packing, quality, repeats, secrets,
                          toxicity, vectors)
 
 # Names that the operators give their results or use on the way.
@@ -88,7 +88,7 @@ def test_vectors(spark):
                                  "vec_id long, embedding array<float>, label int")
     rows = rows.withColumns({c: F.lit("other") for c in OTHERS if c != "label"})
     assert {r.n_links for r in vectors.link_similar(rows).collect()} <= {3, 7}
-    assert vectors.nearest(rows, rows.where("vec_id = 0"), k=3).count() == 3
+    assert neighbours.nearest(rows, rows.where("vec_id = 0"), k=3).count() == 3
 
 
 def test_empty_tables(table, labels):

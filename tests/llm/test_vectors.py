@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from marquee.llm import vectors
+from marquee.llm import neighbours, vectors
 
 ODD = [None, [0.0] * 16, [float("nan")] * 16, [None] + [1.0] * 15, [float("inf")] * 16, [], [1.0]]
 
@@ -45,7 +45,7 @@ def test_links(table, rows):
 
 def test_neighbours(table, rows):
     x = np.array([r[1] for r in rows], np.float64)
-    got = vectors.nearest(table, table.filter("vec_id % 5 = 0"), k=4).collect()
+    got = neighbours.nearest(table, table.filter("vec_id % 5 = 0"), k=4).collect()
     found = total = 0
     for q in range(0, len(x), 5):
         distance = np.sqrt(((x - x[q]) ** 2).sum(1))
@@ -60,6 +60,42 @@ def test_neighbours(table, rows):
     assert {r.query_id for r in got} == set(range(0, len(x), 5))
 
 
+@pytest.fixture(scope="module")
+def clusters():
+    """Vectors near 60 centres, and one vector that a third of the rows hold."""
+    rng = np.random.default_rng(8)
+    x = np.repeat(rng.normal(size=(60, 32)) * 3, 60, 0) + rng.normal(size=(3600, 32)) * 0.3
+    return np.concatenate([x, np.repeat(x[:1], 1800, 0)])[rng.permutation(5400)]
+
+
+def test_neighbours_over_many_cells(spark, clusters, monkeypatch):
+    monkeypatch.setattr(neighbours, "INDEX_ROWS", 200)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(clusters)],
+                                  "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, table.filter("vec_id % 50 = 0")).collect()
+    found = {}
+    for r in sorted(got, key=lambda r: (r.query_id, r.rank)):
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    hits = 0
+    for q in range(0, len(clusters), 50):
+        distance = np.sqrt(((clusters - clusters[q]) ** 2).sum(1))
+        distance[q] = np.inf
+        want = np.lexsort((np.arange(len(clusters)), distance))[:10].tolist()
+        assert len(set(found[q])) == 10
+        if distance[want[-1]] == 0:  # equal vectors are never missed
+            assert found[q] == want
+        hits += len(set(found[q]) & set(want))
+    assert hits >= 0.95 * 10 * len(found)
+
+
+def test_search_stops_early(clusters):
+    tree = neighbours.ProjectionTree(np.arange(len(clusters)), clusters)
+    for q in range(0, len(clusters), 50):
+        assert len(tree.search(q, clusters[q], 10, neighbours.reach(0.98))) == 10
+    assert len(tree.leaves) > 80
+    assert tree.read < 0.25 * len(tree.leaves) * len(range(0, len(clusters), 50))
+
+
 def test_empty_table(table):
     assert vectors.link_similar(table.limit(0)).count() == 0
-    assert vectors.nearest(table.limit(0), table.limit(0)).count() == 0
+    assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
