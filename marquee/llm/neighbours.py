@@ -86,18 +86,24 @@ class ProjectionTree:
         """The ``k`` nearest found within ``bound``, as (distance, id), without the query
         itself.  ``limit`` is the ``reach`` of the wanted certainty."""
         gap = gaps(vector @ axes(len(vector)), self.low, self.high)
-        order, best = np.argsort(gap, kind="stable"), []
-        for leaf in order:
+        order = np.argsort(gap, kind="stable")
+        gap, best, taken, step = gap[order], [], 0, 1
+        while True:
             worst = best[-1][0] if len(best) == k else bound
-            if gap[leaf] > limit * worst * worst:
+            allowed = np.searchsorted(gap, limit * worst * worst, side="right")
+            if taken >= allowed:
                 break
-            self.read += 1
-            rows = self.leaves[leaf]
+            # One leaf settles most searches; for those that go on, larger steps cost less.
+            leaves = order[taken:min(taken + step, allowed)]
+            taken, step = taken + len(leaves), 2 * step
+            rows = np.concatenate([self.leaves[i] for i in leaves])
             distance = np.sqrt(((self.x[rows] - vector) ** 2).sum(1))
-            near = (distance <= worst) & (self.ids[rows] != query)
-            if near.any():
-                best = heapq.nsmallest(k, best + list(zip(
-                    distance[near].tolist(), self.ids[rows[near]].tolist())))
+            near = np.flatnonzero((distance <= worst) & (self.ids[rows] != query))
+            if len(near) > k:  # ties with the last one stay
+                near = near[distance[near] <= np.partition(distance[near], k - 1)[k - 1]]
+            best = heapq.nsmallest(k, best + list(zip(
+                distance[near].tolist(), self.ids[rows[near]].tolist())))
+        self.read += taken
         return best
 
 
@@ -249,7 +255,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10,
     depth = max(0, math.ceil(math.log2(max(count, 1) / INDEX_ROWS)))
     sampled = F.pmod(F.xxhash64("vec_id", F.lit("cells")), F.lit(max(1, count // SAMPLE_ROWS))) == 0
     sample = everyone.filter(sampled).mapInArrow(_project, "point array<double>").toArrow()
-    columns = f"vec_id long, embedding {everyone.schema['embedding'].dataType.simpleString()}, size int"
+    numbers = everyone.schema["embedding"].dataType.simpleString()
+    columns = f"vec_id long, embedding {numbers}, size int"
     placed = land(everyone.mapInArrow(
         _place(*cell_cuts(matrix(sample["point"], PROJECTED), depth), depth),
         f"{columns}, cell int, point array<double>"), "cells")
