@@ -69,11 +69,20 @@ def contexts(data: np.ndarray, offsets: np.ndarray,
     return (hashes[lowest[new]], inside[new], np.diff(np.append(new, len(inside))), text[new])
 
 
+def _new_contexts(records: np.ndarray) -> np.ndarray:
+    """Which of the sorted records differ from the one before.  Contexts are equal if both
+    their hash and that of their anchor are."""
+    new = np.ones(len(records), bool)
+    new[1:] = (records["context"][1:] != records["context"][:-1]) \
+        | (records["anchor"][1:] != records["anchor"][:-1])
+    return new
+
+
 def _earlier(records: np.ndarray) -> np.ndarray:
     """Which records have an equal context that starts earlier; ``records`` get sorted."""
-    order = np.lexsort((records["start"], records["doc"], records["context"]))
+    order = np.lexsort((records["start"], records["doc"], records["anchor"], records["context"]))
     records[:] = records[order]
-    new = np.append(True, records["context"][1:] != records["context"][:-1])
+    new = _new_contexts(records)
     first = np.flatnonzero(new)[np.cumsum(new) - 1]
     return (records["doc"] != records["doc"][first]) | (records["start"] != records["start"][first])
 
@@ -134,8 +143,7 @@ def _settle(parcels: DataFrame, partitions: int, length: int) -> DataFrame:
             for low in range(0, len(part), 50_000):
                 rows = part[low:low + 50_000]
                 yield spans(rows, pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.bool_()))
-        first = records[np.append(True, records["context"][1:] != records["context"][:-1])[
-            :len(records)]]
+        first = records[_new_contexts(records)]
         _, which, number = np.unique(first["anchor"], return_inverse=True, return_counts=True)
         number = number[which]
         first, number = first[number > 1], number[number > 1]

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from marquee.llm import repeats
 
 
@@ -62,3 +64,13 @@ def test_rows_without_id_and_repeated_rows(docs):
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [
         (0, 0), (1, 0), (1, 0), (2, len(text.encode()))]
     assert repeats.remove_repeats(docs([])).count() == 0
+
+
+def test_contexts_that_share_a_hash_are_told_apart_by_their_anchors():
+    records = np.zeros(4, repeats.RECORD)
+    records["context"] = 7
+    records["anchor"] = [1, 2, 1, 2]
+    records["doc"] = [5, 4, 6, 4]
+    records["start"] = [0, 0, 0, 9]
+    earlier = repeats._earlier(records)
+    assert [(r["anchor"], r["doc"], r["start"]) for r in records[earlier]] == [(1, 6, 0), (2, 4, 9)]
