@@ -10,7 +10,8 @@ neighbouring strings with one anchor form a context.
 1. Contexts that are equal as a whole are settled by their hashes: all but
    the first are repeats.
 2. The remaining different contexts of one anchor, which lie at the borders of
-   repeated passages, meet in a suffix array.  A stack scan over its common
+   repeated passages, are compared string by string.  Suffixes that begin with
+   a string found twice meet in a suffix array.  A stack scan over its common
    prefixes gives the tree of intervals; those whose occurrences differ in
    the byte before them are the maximal repeats, with all their occurrences.
 3. Anchors with very many different contexts, such as those in lines that
@@ -48,25 +49,24 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def contexts(data: np.ndarray, offsets: np.ndarray,
+def contexts(prefixes: np.ndarray, offsets: np.ndarray,
              length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first string, number of strings and text of every context."""
+    """Anchor hash, first string, number of strings and text of every context of the
+    texts with these prefix hashes."""
     none = np.empty(0, np.int64)
-    if len(data) < length:
+    if len(prefixes) <= length:
         return none.astype(np.uint64), none, none, none
-    prefixes = tb.prefix_hashes(data)
-    at = np.arange(len(data) - ANCHOR + 1)
-    hashes = tb.range_hashes(prefixes, at, at + ANCHOR)
+    hashes = tb.window_hashes(prefixes, ANCHOR)
     # Equal hashes: the first position, which equal strings agree on.
-    keys = hashes & ~np.uint64(0xFFFFFFFF) | at.astype(np.uint64)
+    keys = hashes & ~np.uint64(0xFFFFFFFF) | np.arange(len(hashes), dtype=np.uint64)
     lowest = (sliding_minimum(keys, length - ANCHOR + 1)
               & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(lowest)]
-    inside = np.flatnonzero(np.arange(len(lowest)) + length <= offsets[text + 1])
-    lowest, text = lowest[inside], text[inside]
-    new = np.flatnonzero(np.append(True, (lowest[1:] != lowest[:-1]) | (text[1:] != text[:-1]))) \
-        if len(inside) else none
-    return (hashes[lowest[new]], inside[new], np.diff(np.append(new, len(inside))), text[new])
+    inside = tb.ranges(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))
+    lowest = lowest[inside]
+    new = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1])) if len(inside) else none
+    first = inside[new]
+    return (hashes[lowest[new]], first, np.diff(np.append(new, len(inside))),
+            np.searchsorted(offsets, first, "right") - 1)
 
 
 def _new_contexts(records: np.ndarray) -> np.ndarray:
@@ -80,7 +80,13 @@ def _new_contexts(records: np.ndarray) -> np.ndarray:
 
 def _earlier(records: np.ndarray) -> np.ndarray:
     """Which records have an equal context that starts earlier; ``records`` get sorted."""
-    order = np.lexsort((records["start"], records["doc"], records["anchor"], records["context"]))
+    order = np.argsort(records["context"])
+    hashes = records["context"][order]
+    equal = hashes[1:] == hashes[:-1]
+    tied = np.append(equal, False) | np.append(False, equal)
+    among = records[order[tied]]
+    order[tied] = order[tied][np.lexsort((among["start"], among["doc"], among["anchor"],
+                                          among["context"]))]
     records[:] = records[order]
     new = _new_contexts(records)
     first = np.flatnonzero(new)[np.cumsum(new) - 1]
@@ -166,9 +172,9 @@ def maximal_repeats(text: np.ndarray, starts: np.ndarray, stops: np.ndarray, lea
     """
     sizes = stops - starts
     width = int(sizes.max())
-    cells = starts[:, None] + np.arange(width)
-    matrix = np.where(np.arange(width) < sizes[:, None], text[np.minimum(cells, len(text) - 1)],
-                      np.uint8(0))
+    padded = np.append(text, np.zeros(width, np.uint8))
+    matrix = np.lib.stride_tricks.sliding_window_view(padded, width)[starts]
+    matrix[np.arange(width) >= sizes[:, None]] = 0
     order = np.argsort(np.ascontiguousarray(matrix).view(f"S{width}").ravel(), kind="stable")
     matrix, sizes = matrix[order], sizes[order]
     differ = matrix[1:] != matrix[:-1]
@@ -220,6 +226,14 @@ def _border_repeats(length: int):
             each = np.diff(suffixes[at:to + 1])
             owner = np.repeat(np.arange(at, to), each)
             place = tb.ranges(ends[at:to], each)
+            # A suffix is in no repeat if its first string occurs once.
+            strings = tb.window_hashes(tb.prefix_hashes(text[ends[at]:ends[to]]), length)
+            _, which, number = np.unique(strings[place - ends[at]], return_inverse=True,
+                                         return_counts=True)
+            again = number[which] > 1
+            at, owner, place = to, owner[again], place[again]
+            if not len(place):
+                continue
             order, found = maximal_repeats(text, place, ends[owner + 1], length,
                                            place == ends[owner])
             size, low, high = found.T
@@ -234,7 +248,6 @@ def _border_repeats(length: int):
                 [pa.array(whose[later]), pa.array(version[owner[members]][later]),
                  pa.array(begin[later]), pa.array((begin + size[group])[later])],
                 ["doc_id", "version", "start", "stop"])
-            at = to
 
     return run
 
@@ -248,11 +261,11 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in tb.blocks(batches):
-            anchor, first, count, text = contexts(data, offsets, length)
+            prefixes = tb.prefix_hashes(data)
+            anchor, first, count, text = contexts(prefixes, offsets, length)
             records = np.zeros(len(anchor), RECORD)
             records["anchor"], records["count"] = anchor, count
-            records["context"] = tb.range_hashes(
-                tb.prefix_hashes(data), first, first + count + length - 1)
+            records["context"] = tb.range_hashes(prefixes, first, first + count + length - 1)
             records["doc"] = rows.column(0).to_numpy()[text]
             records["version"] = rows.column(1).to_numpy()[text]
             records["start"] = first - offsets[text]

@@ -99,6 +99,12 @@ def range_hashes(prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
                + (ends - starts).astype(np.uint64))
 
 
+def window_hashes(prefixes: np.ndarray, width: int) -> np.ndarray:
+    """``range_hashes`` of every substring of ``width``, in order."""
+    down = _powers(len(prefixes))[1]
+    return mix((prefixes[width:] - prefixes[:-width]) * down[:-width] + np.uint64(width))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spreads the bits of 64-bit values; one-to-one."""
     h = h ^ (h >> np.uint64(32))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from marquee.llm import repeats
 
@@ -74,3 +75,25 @@ def test_contexts_that_share_a_hash_are_told_apart_by_their_anchors():
     records["start"] = [0, 0, 0, 9]
     earlier = repeats._earlier(records)
     assert [(r["anchor"], r["doc"], r["start"]) for r in records[earlier]] == [(1, 6, 0), (2, 4, 9)]
+
+
+def test_suffix_arrays_hold_only_strings_found_twice(monkeypatch):
+    rng = random.Random(9)
+    anchor, passage = "".join(rng.choices("abcd", k=32)), "".join(rng.choices("abcd", k=36))
+    texts = ["".join(rng.choices("efgh", k=68)) + anchor + "".join(rng.choices("efgh", k=68))
+             for _ in range(50)]
+    texts += [t[:68] + anchor + passage + t[104 + 32:] for t in texts[:1]]
+    texts += [texts[-1][:30] + "z" + texts[-1][31:]]  # the last two share 137 bytes
+    seen, inner = [], repeats.maximal_repeats
+    monkeypatch.setattr(repeats, "maximal_repeats",
+                        lambda text, starts, *rest: seen.append(len(starts)) or inner(text, starts, *rest))
+    n = len(texts)
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(n), pa.int64()), pa.array([0] * n, pa.int32()), pa.array([0] * n, pa.int64()),
+         pa.array([t.encode() for t in texts], pa.binary()), pa.array([1] * n, pa.int64())],
+        ["doc_id", "version", "start", "context", "anchor"])
+    found = pa.Table.from_batches(repeats._border_repeats(100)([batch])).to_pylist()
+    strings = [{t[i:i + 100] for i in range(len(t) - 99)} for t in texts]
+    shared = sum(sum(s in other for other in strings) > 1 for own in strings for s in own)
+    assert sum(seen) == shared < 200
+    assert {"doc_id": n - 1, "version": 0, "start": 31, "stop": len(texts[-1])} in found
