@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.landing import land
-from marquee.llm.sampling import per_class
 
 # Possessive repeats (++, {n,}+) need no stack on long runs.  A run is only
 # tried from its first character, or from where the last match ended.
@@ -117,37 +116,35 @@ def _scored(spans: DataFrame, model: GBTClassificationModel) -> DataFrame:
         "features", "rawPrediction", "probability", "prediction")
 
 
-def fit(spans: DataFrame, spans_per_class: int = 20_000, precision: float = 0.9,
+def fit(spans: DataFrame, precision: float = 0.9,
         trees: int = 12) -> tuple[GBTClassificationModel, DataFrame] | None:
-    """Boosted trees and (kind, threshold), from at most about ``spans_per_class`` proposals
-    of each label; None unless there are both confirmed and other proposals.
+    """Boosted trees from three quarters of all proposals, and (kind, threshold) from the
+    rest; None unless there are both confirmed and other proposals to learn from.
 
     A threshold is the lowest score from which on at least ``precision`` of the
-    held-out proposals of a kind are confirmed ones.  Sampled proposals stand for all.
+    held-out proposals of a kind are confirmed ones.
     """
-    sample, counts = per_class(spans.withColumn("doc_id", F.xxhash64("row", "start", "kind")),
-                               "label", spans_per_class)
-    if len(counts) < 2:
-        return None
-    held = {y: max(n / spans_per_class, 1.0) for y, n in counts.items()}
-    sample = land(sample.withColumn("weight", F.when(F.col("label") == 1, held[1]).otherwise(
-        held[0])).withColumn("fold", F.pmod("doc_id", F.lit(4))), "proposals")
-    learnt = sample.filter("fold > 0")
+    fold = F.pmod(F.xxhash64("row", "start", "kind"), F.lit(4))
+    # Proposals that look alike are one row that weighs as much as all of them.
+    alike = land(spans.groupBy((fold == 0).alias("held_out"), "kind", "label", *FEATURES).agg(
+        F.count(F.lit(1)).cast("double").alias("weight")), "proposals")
+    learnt = alike.filter("not held_out")
     if learnt.select("label").distinct().count() < 2:
         return None
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(learnt)
     model = GBTClassifier(labelCol="label", weightCol="weight", maxIter=trees, maxDepth=3,
                           stepSize=0.3, seed=1).fit(assembled)
-    best = Window.partitionBy("kind").orderBy(F.desc("score")).rangeBetween(
+    # Few trees give few different scores.
+    scores = _scored(alike.filter("held_out"), model).groupBy("kind", "score").agg(
+        F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("right"))
+    best = Window.partitionBy("kind").orderBy(F.desc("score")).rowsBetween(
         Window.unboundedPreceding, 0)
-    right = (F.sum(F.col("weight") * F.col("label")).over(best) / F.sum("weight").over(best))
-    thresholds = _scored(sample.filter("fold = 0"), model).withColumn("right", right).filter(
-        F.col("right") >= precision).groupBy("kind").agg(F.min("score").alias("threshold"))
+    thresholds = scores.withColumn("share", F.sum("right").over(best) / F.sum("n").over(best)).filter(
+        F.col("share") >= precision).groupBy("kind").agg(F.min("score").alias("threshold"))
     return model, thresholds
 
 
-def find_personal_data(docs: DataFrame, spans_per_class: int = 20_000,
-                       precision: float = 0.9) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.9) -> DataFrame:
     """(doc_id, spans) for every row of ``docs`` (doc_id, text).
 
     ``spans`` holds (kind, start, end, score) in code points, the end exclusive,
@@ -164,7 +161,7 @@ def find_personal_data(docs: DataFrame, spans_per_class: int = 20_000,
           for k, p in (STRICT | WIDE).items())), "scanned")
     spans = land(proposals(scanned), "spans")
     chosen = spans.filter("confirmed").withColumn("score", F.lit(1.0))
-    learnt = fit(spans, spans_per_class, precision)
+    learnt = fit(spans, precision)
     if learnt is not None:
         model, thresholds = learnt
         # At most one threshold for each generator.

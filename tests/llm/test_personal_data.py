@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.llm import personal_data
 
@@ -59,3 +60,17 @@ def test_trees_add_spans_that_look_like_confirmed_ones(docs):
 def test_small_tables(docs, rows):
     found = personal_data.find_personal_data(docs(rows)).collect()
     assert [(r.doc_id, len(r.spans)) for r in found] == [(i, int(bool(t))) for i, t in rows]
+
+
+def test_thresholds_and_trees_come_from_all_proposals(spark, monkeypatch):
+    def some(label, n):
+        return spark.range(n).select(
+            F.col("id").alias("row"), F.lit("number").alias("kind"), F.col("id").alias("start"),
+            F.lit(label).alias("label"), *(F.lit(float(label)).alias(c) for c in personal_data.FEATURES))
+
+    learnt, inner = [], personal_data.land
+    monkeypatch.setattr(personal_data, "land", lambda df, name: learnt.append(inner(df, name)) or learnt[-1])
+    model, thresholds = personal_data.fit(some(0, 50_000).unionByName(some(1, 30_000)))
+    weights = learnt[0].groupBy("label").agg(F.sum("weight"), F.count("*")).collect()
+    assert {tuple(r) for r in weights} == {(0, 50_000.0, 2), (1, 30_000.0, 2)}
+    assert [r.kind for r in thresholds.collect()] == ["number"]
