@@ -79,7 +79,7 @@ def _combined(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     held = [c for c in chunks if len(c)]
     if not held:
         return
-    rows = pd.concat(held)
+    rows = pd.concat(held, ignore_index=True)
     copy = _is_copy(rows)
     copies = rows[copy].assign(flags=rows["flags"] | COPY)
     copies = copies.groupby(["part", "flags"], as_index=False)["n"].sum()

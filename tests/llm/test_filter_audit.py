@@ -62,6 +62,21 @@ def test_every_order_matches_filters_applied_in_turn(spark, tmp_path, files):
     assert len(found) == 600 * len({d[2] or "" for d in docs})
 
 
+def test_a_task_may_read_copies_in_several_record_batches(spark, tmp_path):
+    docs = [(i, f"text {i % 40}", "en") for i in range(60)]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string").coalesce(1).write.parquet(
+        f"{tmp_path}/documents")
+    marks = spark.createDataFrame([(3, 1, 0)], "doc_id long, quality int, toxic int")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "7")
+    try:
+        found = filter_audit.audit(f"{tmp_path}/documents", marks).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {tuple(r[:3]): tuple(r[3:]) for r in found} == by_hand(docs, {3: (1, 0)})
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(
         f"{tmp_path}/documents")
