@@ -8,7 +8,7 @@ batch jobs and the stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import average_rating, thousands
@@ -35,38 +35,47 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     digest = F.sha2("value", 256)
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(',"'), digest,
                                         F.lit('"]')))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    ends_well = F.try_variant_get(F.get(items, 1), "$", "string") == digest
-    obj = F.when((F.size(items) == 2) & ends_well, F.get(items, 0))
-    is_object = F.coalesce(F.schema_of_variant(obj).startswith("OBJECT<"), F.lit(False))
-
-    film_v = F.try_variant_get(obj, "$.film", "variant")
-    film = F.when(F.schema_of_variant(film_v) == "STRING",
-                  F.try_variant_get(film_v, "$", "string"))
-    has_film = F.coalesce(film != F.lit(""), F.lit(False))
-
-    review_v = F.try_variant_get(obj, "$.review", "variant")
-    review_type = F.schema_of_variant(review_v)
-    review_text = F.try_variant_get(review_v, "$", "string")
-    from_number = F.when(review_type.isin(*JSON_INTEGER_TYPES),
-                         F.try_variant_get(review_v, "$", "bigint"))
-    from_text = F.when((review_type == "STRING") & review_text.rlike(SCORE_TEXT),
-                       F.regexp_extract(review_text, SCORE_TEXT, 1).try_cast("bigint"))
-    score = F.coalesce(from_number, from_text)
-    good_score = F.coalesce(score.between(MIN_SCORE, MAX_SCORE), F.lit(False))
-
-    reason = (F.when(~is_object, "malformed")
+    parsed = _with_once(messages, _items=F.try_variant_get(wrapped, "$", "array<variant>"))
+    ends_well = F.try_variant_get(F.get("_items", 1), "$", "string") == digest
+    opened = _with_once(parsed, _object=F.when((F.size("_items") == 2) & ends_well,
+                                               F.get("_items", 0))).drop("_items")
+    members = _with_once(
+        opened,
+        _is_object=F.coalesce(F.schema_of_variant("_object").startswith("OBJECT<"), F.lit(False)),
+        _film=F.try_variant_get("_object", "$.film", "variant"),
+        _review=F.try_variant_get("_object", "$.review", "variant")).drop("_object")
+    texts = _with_once(
+        members,
+        _film_text=F.when(F.schema_of_variant("_film") == "STRING",
+                          F.try_variant_get("_film", "$", "string")),
+        _type=F.schema_of_variant("_review"),
+        _text=F.try_variant_get("_review", "$", "string"),
+        _number=F.try_variant_get("_review", "$", "bigint")).drop("_film", "_review")
+
+    from_number = F.when(F.col("_type").isin(*JSON_INTEGER_TYPES), F.col("_number"))
+    from_text = F.when((F.col("_type") == "STRING") & F.col("_text").rlike(SCORE_TEXT),
+                       F.regexp_extract("_text", SCORE_TEXT, 1).try_cast("bigint"))
+    scored = _with_once(texts, _score=F.coalesce(from_number, from_text))
+    has_film = F.coalesce(F.col("_film_text") != F.lit(""), F.lit(False))
+    good_score = F.coalesce(F.col("_score").between(MIN_SCORE, MAX_SCORE), F.lit(False))
+    reason = (F.when(~F.col("_is_object"), "malformed")
               .when(~has_film, "no_film")
               .when(~good_score, "bad_score"))
-    decoded = messages.select(
-        "*",
-        F.when(has_film, film).alias("film_key"),
-        F.when(good_score, score).alias("review"),
+    return scored.select(
+        *messages.columns,
+        F.when(has_film, F.col("_film_text")).alias("film_key"),
+        F.when(good_score, F.col("_score")).alias("review"),
         reason.alias("reason"))
-    # Passing the decoded row through a generator keeps later filters on
-    # reason from being rewritten into copies of the JSON parse; the parse
-    # runs once per message.
-    return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
+
+
+def _with_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Rows with more columns, each computed once a row.
+
+    A plain projection is merged into what uses it, which repeats an expression for
+    each use, and the JSON parse with it; a generator is not merged.
+    """
+    return rows.select(F.inline(F.array(F.struct(
+        *rows.columns, *[c.alias(name) for name, c in columns.items()]))))
 
 
 def unique_messages(messages: DataFrame) -> DataFrame:

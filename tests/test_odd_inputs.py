@@ -28,6 +28,12 @@ def test_review_json_is_read_exactly(spark):
     assert {r.msg_offset for r in ratings.parsed_reviews(table).collect()} == {0, 2}
 
 
+def test_the_json_of_a_message_is_parsed_once(spark):
+    messages = spark.createDataFrame([(0, 1, "{}")], "msg_partition int, msg_offset long, value string")
+    plan = ratings.decode_messages(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
 def test_ratings_are_divided_in_integers(spark):
     rows = spark.createDataFrame([(10575007, 1500001), (167, 20), (5, 0)], "t long, v long")
     assert [r[0] for r in rows.select(average_rating("t", "v")).collect()] == ["7.0", "8.4", None]
