@@ -18,7 +18,7 @@ from marquee.operators import catalog as C
 from marquee.operators import extract as X
 from marquee.operators import views as V
 from marquee.operators.pages import pages_to_cut, release_pages, weekend_pages
-from marquee.session import fresh_dir
+from marquee.session import fresh_dir, run_together
 from marquee.sources.files import (DUMP_HEADERS, read_chart_csv, read_dump_tsv,
                                    write_chart_csv)
 from marquee.functions.columns import chart_key
@@ -73,19 +73,17 @@ def load_dumps(spark: SparkSession, dump_paths: dict[str, str], target_dir: str,
     """Load (gzipped) dump files as named, typed tables and report their columns.
 
     A gzip file is read by one task, so its lines are spread over
-    ``partitions`` before they are typed.  Each load writes a new folder below
-    ``target_dir`` and then points the table's name at it, so loading again
-    replaces the rows.  Returns (table, column, pos, type, rows, filled).
+    ``partitions`` before they are typed, and the files are read at the same
+    time.  Each load writes a new folder below ``target_dir`` and then points
+    the table's name at it, so loading again replaces the rows.  Returns
+    (table, column, pos, type, rows, filled).
     """
-    n = partitions or spark.sparkContext.defaultParallelism
+    raw = read_dumps(spark, dump_paths, partitions or spark.sparkContext.defaultParallelism)
     load = uuid.uuid4().hex[:12]
-    report = []
-    for name, raw in read_dumps(spark, dump_paths, n).items():
-        path = f"{target_dir}/{name}/{load}"
-        TYPERS[name](raw).write.parquet(path)
-        register_tables(spark, {name: path})
-        report.append(_column_report(spark.table(name), name))
-    return union_all(report)
+    paths = {name: f"{target_dir}/{name}/{load}" for name in raw}
+    run_together(spark, lambda name: TYPERS[name](raw[name]).write.parquet(paths[name]), paths)
+    register_tables(spark, paths)
+    return union_all([_column_report(spark.table(name), name) for name in paths])
 
 
 def _column_report(table: DataFrame, name: str) -> DataFrame:

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings every job here is planned for: adaptive execution re-plans joins
@@ -66,3 +69,12 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared folder, for one run of one job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_together(spark: SparkSession, job: Callable[[str], None], names: Iterable[str]) -> None:
+    """Run ``job`` for each name at once.  For jobs that do not need each other and
+    have steps of a single task, which would leave the other cores idle."""
+    names = list(names)
+    if names:
+        with ThreadPool(len(names)) as pool:
+            pool.map(inheritable_thread_target(spark)(job), names, chunksize=1)

@@ -45,9 +45,13 @@ def read_dump_tsv(spark: SparkSession, path: str, n_columns: int,
     """
     lines = spark.read.option("lineSep", "\n").text(path)
     if partitions:
-        lines = lines.repartition(partitions)
-    fields = F.split("value", "\t", -1)
-    return lines.select([F.get(fields, i).alias(f"c{i}") for i in range(n_columns)])
+        # Dealt by line number: without a key, the task that reads a gzipped file
+        # would first sort all its lines, and equal lines would share one by value.
+        lines = lines.repartition(partitions, F.monotonically_increasing_id())
+    # A filter on a field would move a plain split to before the lines are dealt out,
+    # and so into the one task that reads; it does not pass a generator.
+    split = lines.select(F.explode(F.array(F.split("value", "\t", -1))).alias("fields"))
+    return split.select([F.get("fields", F.lit(i)).alias(f"c{i}") for i in range(n_columns)])
 
 
 def write_dump_tsv(df: DataFrame, path: str, header: tuple[str, ...]) -> None:

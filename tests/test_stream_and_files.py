@@ -148,6 +148,38 @@ def test_gzipped_dump_is_loaded_as_a_named_table(spark):
         ("tt1", "8.2", 100), ("tt2", "None", 7)]
 
 
+def test_gzipped_lines_are_dealt_out_before_they_are_split(spark):
+    import gzip
+
+    path = tempfile.mkdtemp(prefix="dumps-", dir="/tmp") + "/lines.tsv.gz"
+    # Equal catalog lines made up for the test.
+    with gzip.open(path, "wt", encoding="utf-8") as f:
+        f.write("tconst\taverageRating\n" + "tt1\t8.2\n" * 400)
+    rows = read_dump_tsv(spark, path, 2, partitions=4).where("c0 != 'tconst'")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    reading = plan[plan.index("Exchange"):]
+    assert "split(" not in reading and "RoundRobin" not in reading
+    shares = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) == 4 and sum(r["count"] for r in shares) == 400
+    assert {tuple(r) for r in rows.collect()} == {("tt1", "8.2")}
+
+
+def test_jobs_run_together_do_not_wait_for_each_other(spark):
+    from threading import Barrier
+
+    from marquee.session import run_together
+
+    met = Barrier(2, timeout=30)
+    counted = {}
+
+    def job(name):
+        met.wait()
+        counted[name] = spark.range(len(name)).count()
+
+    run_together(spark, job, ["a", "bc"])
+    assert counted == {"a": 1, "bc": 2}
+
+
 def test_replayed_batch_changes_nothing(spark):
     import os
 
