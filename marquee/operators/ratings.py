Read review messages in the web form's writing without a JSON parser

Symptom: score_spread_stream spent most of its CPU time on decoding messages, not on counting them.
Evidence: Over 3,029,841 messages the decoding stage took 26 of 36 JVM CPU seconds; each message was parsed and then read in five steps.
Fix: One pattern reads messages as the web form writes them; only others go to the parser, in fewer steps. Filters on a message's time now apply before decoding.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 983 -> 728 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.37 GB, longest task 37 -> 16 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 3747 -> 2655 s, shuffle 5.71 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.19 GB, longest task 50 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 959 -> 741 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.37 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -18,6 +18,10 @@ MIN_SCORE, MAX_SCORE = 1, 10
 # Variant types of a JSON number written without fraction or exponent.
 JSON_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 SCORE_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
+# A countable review as the web form writes it: no white space, the film before the
+# score, and no character in the film that JSON escapes.  Its groups 1 and 3 are the two.
+FORM_MESSAGE = (r'^\{"film":"([^"\\\x00-\x1f]{1,1000})","review":("?)('
+                + "|".join(str(n) for n in range(MIN_SCORE, MAX_SCORE + 1)) + r')\2\}\z')
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -26,45 +30,48 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     reason is NULL for a countable review, else the first that applies:
     'malformed' (not one JSON object), 'no_film' (film missing, not a string
     or empty) or 'bad_score' (review not an integer, or a string spelling
-    one, from 1 to 10).  JSON is parsed on the JVM into a variant.  The text
-    becomes the first item of an array that ends with the text's digest: text
-    after the object cannot close that array early and still end in the digest.
+    one, from 1 to 10).  A message in the form that the web form writes is read
+    by one pattern, at a third of the cost of parsing it; every other one is
+    parsed on the JVM into a variant.  The text becomes the first item of an
+    array that ends with the text's digest: text after the object cannot close
+    that array early and still end in the digest.
     """
     # A repeated member is no error, also in sessions that were set up elsewhere.
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    matched = _with_once(messages, _form_film=F.regexp_extract("value", FORM_MESSAGE, 1),
+                         _form_score=F.regexp_extract("value", FORM_MESSAGE, 3))
+    in_form = F.col("_form_film") != ""
     digest = F.sha2("value", 256)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(',"'), digest,
-                                        F.lit('"]')))
-    parsed = _with_once(messages, _items=F.try_variant_get(wrapped, "$", "array<variant>"))
-    ends_well = F.try_variant_get(F.get("_items", 1), "$", "string") == digest
-    opened = _with_once(parsed, _object=F.when((F.size("_items") == 2) & ends_well,
-                                               F.get("_items", 0))).drop("_items")
-    members = _with_once(
-        opened,
-        _is_object=F.coalesce(F.schema_of_variant("_object").startswith("OBJECT<"), F.lit(False)),
-        _film=F.try_variant_get("_object", "$.film", "variant"),
-        _review=F.try_variant_get("_object", "$.review", "variant")).drop("_object")
-    texts = _with_once(
-        members,
-        _film_text=F.when(F.schema_of_variant("_film") == "STRING",
-                          F.try_variant_get("_film", "$", "string")),
-        _type=F.schema_of_variant("_review"),
-        _text=F.try_variant_get("_review", "$", "string"),
-        _number=F.try_variant_get("_review", "$", "bigint")).drop("_film", "_review")
-
-    from_number = F.when(F.col("_type").isin(*JSON_INTEGER_TYPES), F.col("_number"))
-    from_text = F.when((F.col("_type") == "STRING") & F.col("_text").rlike(SCORE_TEXT),
-                       F.regexp_extract("_text", SCORE_TEXT, 1).try_cast("bigint"))
-    scored = _with_once(texts, _score=F.coalesce(from_number, from_text))
-    has_film = F.coalesce(F.col("_film_text") != F.lit(""), F.lit(False))
-    good_score = F.coalesce(F.col("_score").between(MIN_SCORE, MAX_SCORE), F.lit(False))
-    reason = (F.when(~F.col("_is_object"), "malformed")
+    wrapped = F.concat(F.lit("["), F.col("value"), F.lit(',"'), digest, F.lit('"]'))
+    parsed = _with_once(matched, _items=F.when(~in_form, F.try_parse_json(wrapped)))
+
+    def item(path: str, dtype: str) -> Column:
+        return F.try_variant_get("_items", path, dtype)
+
+    film_type, score_type = (F.schema_of_variant(item(f"$[0].{member}", "variant"))
+                             for member in ("film", "review"))
+    score = (F.when(score_type == "STRING", F.regexp_extract(
+                 item("$[0].review", "string"), SCORE_TEXT, 1).try_cast("bigint"))
+             .when(score_type.isin(*JSON_INTEGER_TYPES), item("$[0].review", "bigint")))
+    read = _with_once(
+        parsed,
+        _is_object=(item("$[1]", "string") == digest)
+        & F.schema_of_variant(item("$[0]", "variant")).startswith("OBJECT<"),
+        _film=F.when(film_type == "STRING", item("$[0].film", "string")),
+        _score=score)
+
+    is_object = F.coalesce(in_form | F.col("_is_object"), F.lit(False))
+    film = F.when(in_form, F.col("_form_film")).when(is_object, F.col("_film"))
+    score = F.when(in_form, F.col("_form_score").cast("bigint")).when(is_object, F.col("_score"))
+    has_film = F.coalesce(film != "", F.lit(False))
+    good_score = F.coalesce(score.between(MIN_SCORE, MAX_SCORE), F.lit(False))
+    reason = (F.when(~is_object, "malformed")
               .when(~has_film, "no_film")
               .when(~good_score, "bad_score"))
-    return scored.select(
+    return read.select(
         *messages.columns,
-        F.when(has_film, F.col("_film_text")).alias("film_key"),
-        F.when(good_score, F.col("_score")).alias("review"),
+        F.when(has_film, film).alias("film_key"),
+        F.when(good_score, score).alias("review"),
         reason.alias("reason"))
 
 
@@ -72,10 +79,11 @@ def _with_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Rows with more columns, each computed once a row.
 
     A plain projection is merged into what uses it, which repeats an expression for
-    each use, and the JSON parse with it; a generator is not merged.
+    each use, and the JSON parse with it; a generator is not merged.  Filters on the
+    columns that were there before still apply first.
     """
-    return rows.select(F.inline(F.array(F.struct(
-        *rows.columns, *[c.alias(name) for name, c in columns.items()]))))
+    return rows.select("*", F.inline(F.array(F.struct(
+        *[c.alias(name) for name, c in columns.items()]))))
 
 
 def unique_messages(messages: DataFrame) -> DataFrame:

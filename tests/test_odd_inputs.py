@@ -1,6 +1,7 @@
 """Inputs that are rare in the sample tables: line endings, trailing text, links with '&'."""
 
 import datetime as dt
+import itertools
 
 from marquee.functions.columns import average_rating
 from marquee.operators import extract, ratings, views
@@ -34,6 +35,36 @@ def test_the_json_of_a_message_is_parsed_once(spark):
     assert plan.count("parseJson") == 1
 
 
+def test_messages_read_alike_with_and_without_spaces(spark):
+    # Odd members made up for the test; only messages without spaces can have the web form's writing.
+    films = ['"A"', '""', '"é"', '"a\\"b"', '"a\tb"', '"}"', "5", "null", f'"{"L" * 1001}"',
+             '"A","review":"5"}']
+    scores = ['"5"', "5", '"10"', "11", '"0"', '"07"', "07", "7.0", '" 7"', '"+7"', "null", '5"']
+    rows = [(n, f'{{"film":{film},"review":{score}}}', f'{{ "film":{film},"review":{score}}}')
+            for n, (film, score) in enumerate(itertools.product(films, scores))]
+    table = spark.createDataFrame(rows, "n int, short string, spaced string")
+    short, spaced = (sorted(map(tuple, ratings.decode_messages(table.select(
+        "n", table[c].alias("value"))).drop("value").collect())) for c in ("short", "spaced"))
+    assert short == spaced
+    assert short[:4] == [(0, "A", 5, None), (1, "A", 5, None), (2, "A", 10, None),
+                         (3, "A", None, "bad_score")]
+
+
+def test_the_web_forms_messages_are_not_parsed(spark):
+    messages = spark.createDataFrame([("{}",)], "value string")
+    plan = ratings.decode_messages(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert "CASE WHEN (_form_film" in plan.split("parseJson")[0].rsplit("Generate", 1)[-1]
+
+
+def test_messages_of_other_days_are_not_decoded(spark):
+    messages = spark.createDataFrame([(dt.datetime(2020, 11, 1), "{}")],
+                                     "sent_at timestamp, value string")
+    day = ratings.decode_messages(messages).where("sent_at >= '2020-11-01'")
+    plan = day._jdf.queryExecution().optimizedPlan().toString()
+    # Plans list their last step first.
+    assert "Filter" not in plan[:plan.rindex("Generate")]
+
+
 def test_ratings_are_divided_in_integers(spark):
     rows = spark.createDataFrame([(10575007, 1500001), (167, 20), (5, 0)], "t long, v long")
     assert [r[0] for r in rows.select(average_rating("t", "v")).collect()] == ["7.0", "8.4", None]
