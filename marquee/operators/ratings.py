@@ -19,7 +19,7 @@ MIN_SCORE, MAX_SCORE = 1, 10
 JSON_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 SCORE_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 # A countable review as the web form writes it: no white space, the film before the
-# score, and no character in the film that JSON escapes.  Its groups 1 and 3 are the two.
+# score, and no character in the film that JSON escapes.  Its first group is the film.
 FORM_MESSAGE = (r'^\{"film":"([^"\\\x00-\x1f]{1,1000})","review":("?)('
                 + "|".join(str(n) for n in range(MIN_SCORE, MAX_SCORE + 1)) + r')\2\}\z')
 
@@ -38,8 +38,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     # A repeated member is no error, also in sessions that were set up elsewhere.
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # In that form the score is what follows the last colon, which costs less than another match.
     matched = _with_once(messages, _form_film=F.regexp_extract("value", FORM_MESSAGE, 1),
-                         _form_score=F.regexp_extract("value", FORM_MESSAGE, 3))
+                         _form_score=F.translate(F.substring_index("value", ":", -1), '"}', ""))
     in_form = F.col("_form_film") != ""
     digest = F.sha2("value", 256)
     wrapped = F.concat(F.lit("["), F.col("value"), F.lit(',"'), digest, F.lit('"]'))
@@ -62,7 +63,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     is_object = F.coalesce(in_form | F.col("_is_object"), F.lit(False))
     film = F.when(in_form, F.col("_form_film")).when(is_object, F.col("_film"))
-    score = F.when(in_form, F.col("_form_score").cast("bigint")).when(is_object, F.col("_score"))
+    score = F.when(in_form, F.col("_form_score").try_cast("bigint")).when(is_object, F.col("_score"))
     has_film = F.coalesce(film != "", F.lit(False))
     good_score = F.coalesce(score.between(MIN_SCORE, MAX_SCORE), F.lit(False))
     reason = (F.when(~is_object, "malformed")

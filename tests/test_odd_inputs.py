@@ -56,6 +56,12 @@ def test_the_web_forms_messages_are_not_parsed(spark):
     assert "CASE WHEN (_form_film" in plan.split("parseJson")[0].rsplit("Generate", 1)[-1]
 
 
+def test_the_web_forms_messages_are_matched_once(spark):
+    messages = spark.createDataFrame([("{}",)], "value string")
+    plan = ratings.decode_messages(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count('{"film"') == 1
+
+
 def test_messages_of_other_days_are_not_decoded(spark):
     messages = spark.createDataFrame([(dt.datetime(2020, 11, 1), "{}")],
                                      "sent_at timestamp, value string")
