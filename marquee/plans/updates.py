Add up the reviews once when reports and counters are stored together

Symptom: refresh_opening_reports read and decoded all review messages anew for the reports, for the counters, and for the check for rows without a key.
Evidence: Five stages each decoded 3,000,291 messages and took 370 of 519 CPU seconds in the event log.
Fix: The counters are kept on disk until both tables are written, and the reports are landed before they are published, since publishing reads its rows more than once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2476 -> 1470 s, shuffle 7.04 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.06 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 11104 -> 3144 s, shuffle 44.01 -> 21.90 GB, spill 0.00 -> 0.00 GB, read 23.36 -> 12.07 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2276 -> 853 s, shuffle 6.97 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.06 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,9 +136,19 @@ def _by_film(report: DataFrame) -> Publication:
 
 
 def store_reports(spark: SparkSession, report: DataFrame, live: DataFrame, root: str) -> None:
-    """Store the report of every film together with the counters its ratings show."""
-    publish_together(spark, {REPORTS: _by_film(report), COUNTERS: Publication(live, "film_key")},
-                     root)
+    """Store the report of every film together with the counters its ratings show.
+
+    The report is made from ``live`` too, so the counters are kept on disk until both
+    are written, and all reviews are added up once.
+    """
+    live.persist(StorageLevel.DISK_ONLY)
+    try:
+        reports = _by_film(report)
+        # Publishing reads its rows more than once.
+        reports.rows = materialize(reports.rows, "new-reports")
+        publish_together(spark, {REPORTS: reports, COUNTERS: Publication(live, "film_key")}, root)
+    finally:
+        live.unpersist()
 
 
 def stored_reports(spark: SparkSession, root: str) -> DataFrame:

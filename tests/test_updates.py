@@ -1,6 +1,7 @@
 """Results kept current day by day equal those computed anew."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -81,3 +82,16 @@ def test_refreshed_reports_equal_new_ones(spark, sf0001, tmp_path):
     version = Published(spark, root).last_version
     assert U.refresh_reports(spark, new, root, last).count() == 0
     assert Published(spark, root).last_version == version
+
+
+def test_stored_reports_show_the_stored_counters(spark, sf0001, tmp_path):
+    # Votes made up for the test, others each time they are computed.
+    votes = F.udf(lambda: random.randrange(1, 10**9), "bigint").asNondeterministic()
+    d, root = FilmData(spark, sf0001), str(tmp_path)
+    live = d.seed.select("film_key", "total_score", votes().alias("num_votes"))
+    U.store_reports(spark, RP.opening_weekend_report(d.film_keys, d.enriched, live), live, root)
+    stored = {r.film_key: f"{r.num_votes:,}"
+              for r in Published(spark, root).read(U.COUNTERS).collect()}
+    shown = {f"{r.title} ({r.startyear})": r.num_votes
+             for r in U.stored_reports(spark, root).collect() if r.num_votes is not None}
+    assert shown and shown.items() <= stored.items()
